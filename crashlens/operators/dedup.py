@@ -61,6 +61,7 @@ def least_row_per_key_where(
     keys: Sequence[str],
     variants: dict[str, Column | None],
     order: Sequence[str] | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Several de-duplications of `df` in one shuffle.
 
@@ -68,7 +69,8 @@ def least_row_per_key_where(
     no filter) the result holds a struct column of that name: the least row of
     the key among the rows passing the filter, or NULL when none passes.  This
     lets one aggregation serve reports that filter before de-duplicating in
-    different ways.  Use `expand_variant` to turn a variant back into rows.
+    different ways.  `extra` adds further aggregate columns to the same pass.
+    Use `expand_variant` to turn a variant back into rows.
     """
     keys = list(keys)
     order = [c for c in df.columns if c not in keys] if order is None else list(order)
@@ -78,7 +80,7 @@ def least_row_per_key_where(
         F.min(s if pred is None else F.when(pred, s)).alias(name)
         for name, pred in variants.items()
     ]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *extra)
 
 
 def expand_variant(

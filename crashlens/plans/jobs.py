@@ -86,7 +86,7 @@ def speeding_match_factors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def casualties_by_make_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.casualties_by_make_ranked(Extract(spark, root).units)
+    return reports.casualties_by_make(Extract(spark, root).units)
 
 
 def ethnicity_counts_by_body_style_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """The eight crash reports and the sub-queries they are built from.
 
-Every function takes the crash tables as DataFrames (declared schema, see
-`crashlens.sources.tables`) and returns a lazy DataFrame.  Literals of the
-original reports are keyword parameters with the same defaults.
+Every public function takes the crash tables as DataFrames (declared schema,
+see `crashlens.sources.tables`) and returns a lazy DataFrame.  Literals of the
+original reports are keyword parameters with the same defaults.  The `*_from`
+variants take a `KeptRows` instead, so a batch can serve many reports from one
+de-duplication per table.
 
 Where a report filters before de-duplicating, so do we: when duplicates of a
 key disagree, the side of the de-duplication a filter sits on decides the
-answer.
+answer.  Reference SQL for each query sits at the end of this module.
 """
 
 from __future__ import annotations
@@ -22,27 +24,28 @@ from crashlens.functions.predicates import (
     one_of,
 )
 from crashlens.operators.dedup import least_row_per_key
-from crashlens.operators.ranking import rank_all, rank_band, top_k, top_per_group
+from crashlens.operators.ranking import (
+    number_within_group,
+    rank_all,
+    rank_band,
+    top_k,
+    top_per_group,
+)
 from crashlens.plans import sql_text as q
+from crashlens.plans.kept import KeptRows
 from crashlens.schema import (
-    BODY_STYLE_PLACEHOLDERS,
     COLOR_PLACEHOLDERS,
-    ETHNICITY_PLACEHOLDERS,
     LICENCE_CLASS_PLACEHOLDERS,
-    MAKE_PLACEHOLDERS,
     PERSON_KEY,
     SEVERE_DAMAGE_LEVELS,
-    STATE_PLACEHOLDERS,
-    STATE_PLACEHOLDERS_TOP_FEMALE,
     TWO_WHEELER_STYLES,
     UNIT_KEY,
 )
 
-# Filtered de-duplications used by the reference SQL below.
-_KEPT_PERSONS_KNOWN_STATE = q.dedup('persons', where="DRVR_LIC_STATE_ID NOT IN ('NA', 'Unknown', 'Other')")
-_KEPT_PERSONS_STATE_NOT_NA = q.dedup('persons', where="DRVR_LIC_STATE_ID <> 'NA'")
-_KEPT_UNITS_KNOWN_MAKE = q.dedup('units', where="VEH_MAKE_ID <> 'NA'")
-_KEPT_UNITS_KNOWN_BODY_STYLE = q.dedup('units', where="VEH_BODY_STYL_ID NOT IN ('NA', 'NOT REPORTED', 'UNKNOWN')")
+
+def _count(name: str):
+    return F.count(F.lit(1)).alias(name)
+
 
 # --------------------------------------------------------------------------
 # De-duplicated tables
@@ -50,22 +53,22 @@ _KEPT_UNITS_KNOWN_BODY_STYLE = q.dedup('units', where="VEH_BODY_STYL_ID NOT IN (
 
 def dedup_persons(persons: DataFrame) -> DataFrame:
     """One row per person key, the least by the other columns."""
-    return least_row_per_key(persons, PERSON_KEY)
+    return KeptRows(persons=persons).persons()
 
 
 def dedup_units(units: DataFrame) -> DataFrame:
     """One row per unit key, the least by the other columns."""
-    return least_row_per_key(units, UNIT_KEY)
+    return KeptRows(units=units).units()
 
 
 def charge_per_person(charges: DataFrame) -> DataFrame:
     """One charge per person key: the least by CHARGE, CITATION_NBR, LOAD_TS."""
-    return least_row_per_key(charges, PERSON_KEY).select(*PERSON_KEY, "CHARGE")
+    return KeptRows(charges=charges).charges()
 
 
 def note_per_crash(damages: DataFrame) -> DataFrame:
     """One property-damage note per crash: the least by DAMAGED_PROPERTY, LOAD_TS."""
-    return least_row_per_key(damages, ["CRASH_ID"]).select("CRASH_ID", "DAMAGED_PROPERTY")
+    return KeptRows(damages=damages).notes()
 
 
 def person_per_unit(persons: DataFrame) -> DataFrame:
@@ -73,25 +76,23 @@ def person_per_unit(persons: DataFrame) -> DataFrame:
     return least_row_per_key(persons, UNIT_KEY)
 
 
-DEDUP_PERSONS_SQL = f"SELECT * FROM {q.dedup('persons')}"
-DEDUP_UNITS_SQL = f"SELECT * FROM {q.dedup('units')}"
-CHARGE_PER_PERSON_SQL = f"SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, CHARGE FROM {q.dedup('charges')}"
-NOTE_PER_CRASH_SQL = f"SELECT CRASH_ID, DAMAGED_PROPERTY FROM {q.dedup('damages')}"
-PERSON_PER_UNIT_SQL = f"SELECT * FROM {q.dedup('persons', keys=UNIT_KEY)}"
-
 # --------------------------------------------------------------------------
 # Sub-queries of reports 7 and 8
 
 
-def no_damage_crashes(damages: DataFrame, phrase: str = "NO DAMAGE") -> DataFrame:
-    """Crashes whose one kept note mentions `phrase`."""
-    return note_per_crash(damages).where(mentions("DAMAGED_PROPERTY", phrase))
-
-
 def _severe(levels=SEVERE_DAMAGE_LEVELS):
     return any_column_in(["VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"], levels)
 
 
+def no_damage_crashes_from(kept: KeptRows, phrase: str = "NO DAMAGE") -> DataFrame:
+    return kept.notes().where(mentions("DAMAGED_PROPERTY", phrase))
+
+
+def no_damage_crashes(damages: DataFrame, phrase: str = "NO DAMAGE") -> DataFrame:
+    """Crashes whose one kept note mentions `phrase`."""
+    return no_damage_crashes_from(KeptRows(damages=damages), phrase)
+
+
 def severely_damaged_units(units: DataFrame, levels=SEVERE_DAMAGE_LEVELS) -> DataFrame:
     """Kept units at a severe damage level on either scale."""
     return (
@@ -106,9 +107,13 @@ def insured_units(units: DataFrame, phrase: str = "INSURANCE") -> DataFrame:
     return dedup_units(units).where(mentions("FIN_RESP_TYPE_ID", phrase)).select(*UNIT_KEY)
 
 
+def severe_insured_units_from(kept: KeptRows) -> DataFrame:
+    return kept.units().where(_severe() & mentions("FIN_RESP_TYPE_ID", "INSURANCE")).select(*UNIT_KEY)
+
+
 def severe_insured_units(units: DataFrame) -> DataFrame:
     """Units both severely damaged and insured, tested on the same kept row."""
-    return dedup_units(units).where(_severe() & mentions("FIN_RESP_TYPE_ID", "INSURANCE")).select(*UNIT_KEY)
+    return severe_insured_units_from(KeptRows(units=units))
 
 
 def speeding_drivers(persons: DataFrame, charges: DataFrame, phrase: str = "SPEED") -> DataFrame:
@@ -117,8 +122,9 @@ def speeding_drivers(persons: DataFrame, charges: DataFrame, phrase: str = "SPEE
     Both sides come out of an aggregation on the person key, so the join needs
     no further shuffle.
     """
-    drivers = dedup_persons(persons).where(mentions("PRSN_TYPE_ID", "DRIVER")).select(*PERSON_KEY)
-    charged = charge_per_person(charges).where(mentions("CHARGE", phrase))
+    kept = KeptRows(persons=persons, charges=charges)
+    drivers = kept.persons().where(mentions("PRSN_TYPE_ID", "DRIVER")).select(*PERSON_KEY)
+    charged = kept.charges().where(mentions("CHARGE", phrase))
     return drivers.join(charged, list(PERSON_KEY), "inner").select("CRASH_ID", "UNIT_NBR", "CHARGE")
 
 
@@ -131,38 +137,42 @@ def licensed_persons(persons: DataFrame) -> DataFrame:
     )
 
 
-def color_counts(units: DataFrame) -> DataFrame:
+def color_counts_from(kept: KeptRows) -> DataFrame:
     """Kept units per colour, placeholder colour and NULL left out."""
     return (
-        dedup_units(units)
+        kept.units()
         .where(not_placeholder("VEH_COLOR_ID", COLOR_PLACEHOLDERS))
         .groupBy("VEH_COLOR_ID")
-        .agg(F.count(F.lit(1)).alias("unit_count"))
+        .agg(_count("unit_count"))
     )
 
 
+def top_colors_from(kept: KeptRows, n: int = 10) -> DataFrame:
+    return top_k(color_counts_from(kept), "unit_count", "VEH_COLOR_ID", n)
+
+
 def top_colors(units: DataFrame, n: int = 10) -> DataFrame:
     """The n colours with the most kept units."""
-    return top_k(color_counts(units), "unit_count", "VEH_COLOR_ID", n)
+    return top_colors_from(KeptRows(units=units), n)
 
 
-def state_counts(persons: DataFrame) -> DataFrame:
+def state_counts_from(kept: KeptRows) -> DataFrame:
     """Persons per licence state; placeholders dropped before de-duplicating."""
-    return (
-        dedup_persons(persons.where(not_placeholder("DRVR_LIC_STATE_ID", STATE_PLACEHOLDERS)))
-        .groupBy("DRVR_LIC_STATE_ID")
-        .agg(F.count(F.lit(1)).alias("person_count"))
-    )
+    return kept.persons("known_state").groupBy("DRVR_LIC_STATE_ID").agg(_count("person_count"))
+
+
+def top_states_from(kept: KeptRows, n: int = 25) -> DataFrame:
+    return top_k(state_counts_from(kept), "person_count", "DRVR_LIC_STATE_ID", n)
 
 
 def top_states(persons: DataFrame, n: int = 25) -> DataFrame:
     """The n licence states with the most persons."""
-    return top_k(state_counts(persons), "person_count", "DRVR_LIC_STATE_ID", n)
+    return top_states_from(KeptRows(persons=persons), n)
 
 
 def state_person_ranking(persons: DataFrame) -> DataFrame:
     """Every licence state numbered by person count, without ties."""
-    return rank_all(state_counts(persons), "person_count", "DRVR_LIC_STATE_ID")
+    return rank_all(state_counts_from(KeptRows(persons=persons)), "person_count", "DRVR_LIC_STATE_ID")
 
 
 def units_in_top_colors(units: DataFrame, n: int = 10) -> DataFrame:
@@ -170,174 +180,148 @@ def units_in_top_colors(units: DataFrame, n: int = 10) -> DataFrame:
 
     The top list has at most n rows, so it is broadcast.
     """
-    top = top_colors(units, n).select("VEH_COLOR_ID")
+    kept = KeptRows(units=units)
+    top = top_colors_from(kept, n).select("VEH_COLOR_ID")
     return (
-        dedup_units(units)
+        kept.units()
         .join(F.broadcast(top), "VEH_COLOR_ID", "left_semi")
         .select("CRASH_ID", "UNIT_NBR", "VEH_COLOR_ID")
     )
 
 
-NO_DAMAGE_CRASHES_SQL = (
-    f"SELECT CRASH_ID, DAMAGED_PROPERTY FROM {q.dedup('damages')} "
-    "WHERE contains(DAMAGED_PROPERTY, 'NO DAMAGE')"
-)
-SEVERELY_DAMAGED_UNITS_SQL = (
-    f"SELECT CRASH_ID, UNIT_NBR, VEH_DMAG_SCL_1_ID, VEH_DMAG_SCL_2_ID FROM {q.dedup('units')} "
-    "WHERE VEH_DMAG_SCL_1_ID IN ('DAMAGED 5', 'DAMAGED 6', 'DAMAGED 7 HIGHEST') "
-    "OR VEH_DMAG_SCL_2_ID IN ('DAMAGED 5', 'DAMAGED 6', 'DAMAGED 7 HIGHEST')"
-)
-INSURED_UNITS_SQL = f"SELECT CRASH_ID, UNIT_NBR FROM {q.dedup('units')} WHERE contains(FIN_RESP_TYPE_ID, 'INSURANCE')"
-SEVERE_INSURED_UNITS_SQL = f"SELECT * FROM ({SEVERELY_DAMAGED_UNITS_SQL.replace('VEH_DMAG_SCL_1_ID, VEH_DMAG_SCL_2_ID FROM', 'FROM', 1)}) INTERSECT SELECT * FROM ({INSURED_UNITS_SQL})"
-SPEEDING_DRIVERS_SQL = (
-    f"SELECT p.CRASH_ID, p.UNIT_NBR, c.CHARGE FROM {q.dedup('persons')} p "
-    f"JOIN {q.dedup('charges')} c ON p.CRASH_ID = c.CRASH_ID AND p.UNIT_NBR = c.UNIT_NBR AND p.PRSN_NBR = c.PRSN_NBR "
-    "WHERE contains(p.PRSN_TYPE_ID, 'DRIVER') AND contains(c.CHARGE, 'SPEED')"
-)
-LICENSED_PERSONS_SQL = (
-    f"SELECT CRASH_ID, UNIT_NBR, DRVR_LIC_CLS_ID FROM {q.dedup('persons')} "
-    "WHERE DRVR_LIC_CLS_ID NOT IN ('NA', 'UNKNOWN', 'UNLICENSED')"
-)
-TOP_COLORS_SQL = (
-    "SELECT * FROM (SELECT VEH_COLOR_ID, count(*) AS unit_count, "
-    f"{q.top('count(*)', 'VEH_COLOR_ID')} AS rank FROM {q.dedup('units')} "
-    "WHERE VEH_COLOR_ID <> 'NA' GROUP BY VEH_COLOR_ID) WHERE rank <= 10"
-)
-_STATE_COUNTS_SQL = (
-    f"SELECT DRVR_LIC_STATE_ID, count(*) AS person_count, {q.top('count(*)', 'DRVR_LIC_STATE_ID')} AS rank "
-    f"FROM {_KEPT_PERSONS_KNOWN_STATE} "
-    "GROUP BY DRVR_LIC_STATE_ID"
-)
-TOP_STATES_SQL = f"SELECT * FROM ({_STATE_COUNTS_SQL}) WHERE rank <= 25"
-STATE_PERSON_RANKING_SQL = _STATE_COUNTS_SQL
-UNITS_IN_TOP_COLORS_SQL = (
-    f"SELECT CRASH_ID, UNIT_NBR, VEH_COLOR_ID FROM {q.dedup('units')} "
-    f"WHERE VEH_COLOR_ID IN (SELECT VEH_COLOR_ID FROM ({TOP_COLORS_SQL}))"
-)
-
 # --------------------------------------------------------------------------
 # Reports 1 to 8
 
 
+def male_fatality_crashes_from(kept: KeptRows) -> DataFrame:
+    killed_males = kept.persons().where(equals("PRSN_INJRY_SEV_ID", "KILLED") & equals("PRSN_GNDR_ID", "MALE"))
+    return killed_males.select("CRASH_ID").distinct().agg(_count("crash_count"))
+
+
 def male_fatality_crashes(persons: DataFrame) -> DataFrame:
     """Report 1: crashes with at least one kept person who is a killed male."""
-    killed_males = dedup_persons(persons).where(
-        equals("PRSN_INJRY_SEV_ID", "KILLED") & equals("PRSN_GNDR_ID", "MALE")
-    )
-    return killed_males.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("crash_count"))
+    return male_fatality_crashes_from(KeptRows(persons=persons))
+
+
+def two_wheeler_count_from(kept: KeptRows, styles=TWO_WHEELER_STYLES) -> DataFrame:
+    return kept.units().where(one_of("VEH_BODY_STYL_ID", styles)).agg(_count("unit_count"))
 
 
 def two_wheeler_count(units: DataFrame, styles=TWO_WHEELER_STYLES) -> DataFrame:
     """Report 2: kept units that are motorcycles, police motorcycles included."""
-    return dedup_units(units).where(one_of("VEH_BODY_STYL_ID", styles)).agg(
-        F.count(F.lit(1)).alias("unit_count")
-    )
+    return two_wheeler_count_from(KeptRows(units=units), styles)
 
 
-def top_female_state(persons: DataFrame, gender: str = "FEMALE", n: int = 1) -> DataFrame:
-    """Report 3: the licence state with the most female persons."""
+def top_female_state_from(kept: KeptRows, gender: str = "FEMALE", n: int = 1) -> DataFrame:
     counts = (
-        dedup_persons(persons.where(not_placeholder("DRVR_LIC_STATE_ID", STATE_PLACEHOLDERS_TOP_FEMALE)))
+        kept.persons("state_not_na")
         .where(equals("PRSN_GNDR_ID", gender))
         .groupBy("DRVR_LIC_STATE_ID")
-        .agg(F.count(F.lit(1)).alias("person_count"))
+        .agg(_count("person_count"))
     )
     return top_k(counts, "person_count", "DRVR_LIC_STATE_ID", n)
 
 
-def casualties_by_make(units: DataFrame) -> DataFrame:
-    """Summed injuries, deaths and casualties of every make, placeholders dropped first."""
-    kept = dedup_units(units.where(not_placeholder("VEH_MAKE_ID", MAKE_PLACEHOLDERS)))
-    sums = kept.groupBy("VEH_MAKE_ID").agg(
+def top_female_state(persons: DataFrame, gender: str = "FEMALE", n: int = 1) -> DataFrame:
+    """Report 3: the licence state with the most female persons."""
+    return top_female_state_from(KeptRows(persons=persons), gender, n)
+
+
+def casualties_by_make_from(kept: KeptRows) -> DataFrame:
+    sums = kept.units("known_make").groupBy("VEH_MAKE_ID").agg(
         F.sum("TOT_INJRY_CNT").cast("bigint").alias("injuries"),
         F.sum("DEATH_CNT").cast("bigint").alias("deaths"),
     )
     return sums.withColumn("casualties", F.col("injuries") + F.col("deaths"))
 
 
-def casualties_by_make_ranked(units: DataFrame) -> DataFrame:
-    return rank_all(casualties_by_make(units), "casualties", "VEH_MAKE_ID")
+def casualties_by_make(units: DataFrame) -> DataFrame:
+    """Summed injuries, deaths and casualties of every make, numbered by casualties."""
+    return rank_all(casualties_by_make_from(KeptRows(units=units)), "casualties", "VEH_MAKE_ID")
+
+
+def casualty_makes_band_from(kept: KeptRows, lo: int = 5, hi: int = 15) -> DataFrame:
+    sums = casualties_by_make_from(kept).select("VEH_MAKE_ID", "casualties")
+    return rank_band(sums, "casualties", "VEH_MAKE_ID", lo, hi)
 
 
 def casualty_makes_band(units: DataFrame, lo: int = 5, hi: int = 15) -> DataFrame:
     """Report 4: makes ranked lo to hi by injuries plus deaths."""
-    sums = casualties_by_make(units).select("VEH_MAKE_ID", "casualties")
-    return rank_band(sums, "casualties", "VEH_MAKE_ID", lo, hi)
+    return casualty_makes_band_from(KeptRows(units=units), lo, hi)
 
 
-def _ethnicity_unit_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+def ethnicity_unit_counts_from(kept: KeptRows) -> DataFrame:
     """Units per (body style, ethnicity), each unit counted through one person.
 
-    The representative person (lowest PRSN_NBR, NULL last, then lowest
-    ethnicity) is chosen per unit key before the join; both sides then come out
-    of aggregations on the unit key and join without another shuffle.
+    The representative person is chosen per unit key before the join; both
+    sides then come out of aggregations on the unit key and join 1:1 without
+    another shuffle.
     """
-    styled = dedup_units(units.where(not_placeholder("VEH_BODY_STYL_ID", BODY_STYLE_PLACEHOLDERS))).select(
-        *UNIT_KEY, "VEH_BODY_STYL_ID"
-    )
-    known = persons.where(not_placeholder("PRSN_ETHNICITY_ID", ETHNICITY_PLACEHOLDERS)).select(
-        *UNIT_KEY, "PRSN_NBR", "PRSN_ETHNICITY_ID"
-    )
-    one_person = least_row_per_key(known, UNIT_KEY, order=["PRSN_NBR", "PRSN_ETHNICITY_ID"])
-    joined = styled.join(one_person, list(UNIT_KEY), "inner")
-    return joined.groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("unit_count"))
+    styled = kept.units("known_body_style").select(*UNIT_KEY, "VEH_BODY_STYL_ID")
+    joined = styled.join(kept.unit_ethnicity(), list(UNIT_KEY), "inner")
+    return joined.groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(_count("unit_count"))
 
 
-def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Report 5: the commonest ethnic group of every body style."""
-    counts = _ethnicity_unit_counts(units, persons)
+def top_ethnicity_by_body_style_from(kept: KeptRows) -> DataFrame:
+    counts = ethnicity_unit_counts_from(kept)
     return top_per_group(counts, "VEH_BODY_STYL_ID", "unit_count", "PRSN_ETHNICITY_ID", 1).select(
         "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "unit_count"
     )
 
 
+def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Report 5: the commonest ethnic group of every body style."""
+    return top_ethnicity_by_body_style_from(KeptRows(persons=persons, units=units))
+
+
 def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Every (body style, ethnicity) unit count, numbered within its body style."""
-    from crashlens.operators.ranking import number_within_group
-
     return number_within_group(
-        _ethnicity_unit_counts(units, persons), "VEH_BODY_STYL_ID", "unit_count", "PRSN_ETHNICITY_ID"
+        ethnicity_unit_counts_from(KeptRows(persons=persons, units=units)),
+        "VEH_BODY_STYL_ID", "unit_count", "PRSN_ETHNICITY_ID",
     )
 
 
-def top_alcohol_zips(persons: DataFrame, result: str = "Positive", n: int = 5) -> DataFrame:
-    """Report 6: the n driver ZIP codes with the most persons testing positive."""
+def top_alcohol_zips_from(kept: KeptRows, result: str = "Positive", n: int = 5) -> DataFrame:
     counts = (
-        dedup_persons(persons.where(F.col("DRVR_ZIP").isNotNull()))
+        kept.persons("with_zip")
         .where(equals("PRSN_ALC_RSLT_ID", result))
         .groupBy("DRVR_ZIP")
-        .agg(F.count(F.lit(1)).alias("person_count"))
+        .agg(_count("person_count"))
     )
     return top_k(counts, "person_count", "DRVR_ZIP", n)
 
 
+def top_alcohol_zips(persons: DataFrame, result: str = "Positive", n: int = 5) -> DataFrame:
+    """Report 6: the n driver ZIP codes with the most persons testing positive."""
+    return top_alcohol_zips_from(KeptRows(persons=persons), result, n)
+
+
+def insured_severe_no_damage_from(kept: KeptRows) -> DataFrame:
+    qualifying = severe_insured_units_from(kept)
+    crashes = no_damage_crashes_from(kept).select("CRASH_ID")
+    return qualifying.join(crashes, "CRASH_ID", "left_semi").select("CRASH_ID")
+
+
 def insured_severe_no_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Report 7: crash id of every insured, severely damaged unit in a NO DAMAGE crash.
 
     The kept unit rows are tested once for both conditions (one scan, one
-    de-duplication); the crash test is a semi-join to crashes whose kept note
-    qualifies, which are unique per crash.
+    de-duplication); the crash test is a semi-join to the crashes whose kept
+    note qualifies, which are unique per crash.
     """
-    qualifying = severe_insured_units(units)
-    crashes = no_damage_crashes(damages).select("CRASH_ID")
-    return qualifying.join(crashes, "CRASH_ID", "left_semi").select("CRASH_ID")
+    return insured_severe_no_damage_from(KeptRows(units=units, damages=damages))
 
 
-def speeding_match_factors(units: DataFrame, persons: DataFrame, charges: DataFrame,
-                           n_colors: int = 10, n_states: int = 25) -> DataFrame:
-    """Per kept unit with a VIN and a top colour, the three match factors of report 8.
-
-    Instead of joining units to persons, speeding drivers and licensed persons
-    row by row (which multiplies rows), each factor is counted per unit key
-    from the kept persons in one pass, and units join those counts 1:1.
-    """
-    kept_persons = dedup_persons(persons)
-    states = F.broadcast(top_states(persons, n_states).select("DRVR_LIC_STATE_ID", F.lit(1).alias("_top_state")))
-    charged = charge_per_person(charges).where(mentions("CHARGE", "SPEED")).select(
-        *PERSON_KEY, F.lit(1).alias("_speeding")
+def speeding_match_factors_from(kept: KeptRows, n_colors: int = 10, n_states: int = 25) -> DataFrame:
+    kept_persons = kept.persons()
+    states = F.broadcast(
+        top_states_from(kept, n_states).select("DRVR_LIC_STATE_ID", F.lit(1).alias("_top_state"))
     )
+    charged = kept.charges().where(mentions("CHARGE", "SPEED")).select(*PERSON_KEY, F.lit(1).alias("_speeding"))
     flags = (
-        kept_persons.join(charged, list(PERSON_KEY), "left")
+        kept_persons.where(F.col("UNIT_NBR").isNotNull())
+        .join(charged, list(PERSON_KEY), "left")
         .join(states, "DRVR_LIC_STATE_ID", "left")
         .select(
             *UNIT_KEY,
@@ -347,8 +331,7 @@ def speeding_match_factors(units: DataFrame, persons: DataFrame, charges: DataFr
         )
     )
     per_unit = (
-        flags.where(F.col("UNIT_NBR").isNotNull())
-        .groupBy(*UNIT_KEY)
+        flags.groupBy(*UNIT_KEY)
         .agg(
             F.sum("s").cast("bigint").alias("state_matches"),
             F.sum("d").cast("bigint").alias("speeding_matches"),
@@ -356,9 +339,9 @@ def speeding_match_factors(units: DataFrame, persons: DataFrame, charges: DataFr
         )
         .where("state_matches > 0 AND speeding_matches > 0 AND licensed_matches > 0")
     )
-    colors = F.broadcast(top_colors(units, n_colors).select("VEH_COLOR_ID"))
+    colors = F.broadcast(top_colors_from(kept, n_colors).select("VEH_COLOR_ID"))
     kept_units = (
-        dedup_units(units.where(F.col("VIN").isNotNull()))
+        kept.units("with_vin")
         .join(colors, "VEH_COLOR_ID", "left_semi")
         .select(*UNIT_KEY, "VEH_MAKE_ID")
     )
@@ -372,41 +355,132 @@ def speeding_match_factors(units: DataFrame, persons: DataFrame, charges: DataFr
     )
 
 
-def top_speeding_makes(units: DataFrame, persons: DataFrame, charges: DataFrame, n: int = 5) -> DataFrame:
-    """Report 8: top makes by speeding-driver, licence, colour and state matches."""
+def speeding_match_factors(units: DataFrame, persons: DataFrame, charges: DataFrame,
+                           n_colors: int = 10, n_states: int = 25) -> DataFrame:
+    """Per kept unit with a VIN and a top colour, the three match factors of report 8.
+
+    Rather than joining units to persons, speeding drivers and licensed persons
+    row by row (which multiplies rows), each factor is counted per unit key
+    from the kept persons in one pass, and units join those counts 1:1.  The
+    top-colour and top-state lists have at most 10 and 25 rows and are
+    broadcast.
+    """
+    return speeding_match_factors_from(KeptRows(persons=persons, units=units, charges=charges), n_colors, n_states)
+
+
+def top_speeding_makes_from(kept: KeptRows, n: int = 5) -> DataFrame:
     per_make = (
-        speeding_match_factors(units, persons, charges)
+        speeding_match_factors_from(kept)
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum("match_count").cast("bigint").alias("match_count"))
     )
     return top_k(per_make, "match_count", "VEH_MAKE_ID", n)
 
 
+def top_speeding_makes(units: DataFrame, persons: DataFrame, charges: DataFrame, n: int = 5) -> DataFrame:
+    """Report 8: top makes by speeding-driver, licence, colour and state matches."""
+    return top_speeding_makes_from(KeptRows(persons=persons, units=units, charges=charges), n)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+
+_KEPT_PERSONS_KNOWN_STATE = q.dedup('persons', where="DRVR_LIC_STATE_ID NOT IN ('NA', 'Unknown', 'Other')")
+
+_KEPT_PERSONS_STATE_NOT_NA = q.dedup('persons', where="DRVR_LIC_STATE_ID <> 'NA'")
+
+_KEPT_UNITS_KNOWN_MAKE = q.dedup('units', where="VEH_MAKE_ID <> 'NA'")
+
+_KEPT_UNITS_KNOWN_BODY_STYLE = q.dedup('units', where="VEH_BODY_STYL_ID NOT IN ('NA', 'NOT REPORTED', 'UNKNOWN')")
+
+DEDUP_PERSONS_SQL = f"SELECT * FROM {q.dedup('persons')}"
+
+DEDUP_UNITS_SQL = f"SELECT * FROM {q.dedup('units')}"
+
+CHARGE_PER_PERSON_SQL = f"SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, CHARGE FROM {q.dedup('charges')}"
+
+NOTE_PER_CRASH_SQL = f"SELECT CRASH_ID, DAMAGED_PROPERTY FROM {q.dedup('damages')}"
+
+PERSON_PER_UNIT_SQL = f"SELECT * FROM {q.dedup('persons', keys=UNIT_KEY)}"
+
+NO_DAMAGE_CRASHES_SQL = (
+    f"SELECT CRASH_ID, DAMAGED_PROPERTY FROM {q.dedup('damages')} "
+    "WHERE contains(DAMAGED_PROPERTY, 'NO DAMAGE')"
+)
+
+SEVERELY_DAMAGED_UNITS_SQL = (
+    f"SELECT CRASH_ID, UNIT_NBR, VEH_DMAG_SCL_1_ID, VEH_DMAG_SCL_2_ID FROM {q.dedup('units')} "
+    "WHERE VEH_DMAG_SCL_1_ID IN ('DAMAGED 5', 'DAMAGED 6', 'DAMAGED 7 HIGHEST') "
+    "OR VEH_DMAG_SCL_2_ID IN ('DAMAGED 5', 'DAMAGED 6', 'DAMAGED 7 HIGHEST')"
+)
+
+INSURED_UNITS_SQL = f"SELECT CRASH_ID, UNIT_NBR FROM {q.dedup('units')} WHERE contains(FIN_RESP_TYPE_ID, 'INSURANCE')"
+
+SEVERE_INSURED_UNITS_SQL = f"SELECT * FROM ({SEVERELY_DAMAGED_UNITS_SQL.replace('VEH_DMAG_SCL_1_ID, VEH_DMAG_SCL_2_ID FROM', 'FROM', 1)}) INTERSECT SELECT * FROM ({INSURED_UNITS_SQL})"
+
+SPEEDING_DRIVERS_SQL = (
+    f"SELECT p.CRASH_ID, p.UNIT_NBR, c.CHARGE FROM {q.dedup('persons')} p "
+    f"JOIN {q.dedup('charges')} c ON p.CRASH_ID = c.CRASH_ID AND p.UNIT_NBR = c.UNIT_NBR AND p.PRSN_NBR = c.PRSN_NBR "
+    "WHERE contains(p.PRSN_TYPE_ID, 'DRIVER') AND contains(c.CHARGE, 'SPEED')"
+)
+
+LICENSED_PERSONS_SQL = (
+    f"SELECT CRASH_ID, UNIT_NBR, DRVR_LIC_CLS_ID FROM {q.dedup('persons')} "
+    "WHERE DRVR_LIC_CLS_ID NOT IN ('NA', 'UNKNOWN', 'UNLICENSED')"
+)
+
+TOP_COLORS_SQL = (
+    "SELECT * FROM (SELECT VEH_COLOR_ID, count(*) AS unit_count, "
+    f"{q.top('count(*)', 'VEH_COLOR_ID')} AS rank FROM {q.dedup('units')} "
+    "WHERE VEH_COLOR_ID <> 'NA' GROUP BY VEH_COLOR_ID) WHERE rank <= 10"
+)
+
+_STATE_COUNTS_SQL = (
+    f"SELECT DRVR_LIC_STATE_ID, count(*) AS person_count, {q.top('count(*)', 'DRVR_LIC_STATE_ID')} AS rank "
+    f"FROM {_KEPT_PERSONS_KNOWN_STATE} "
+    "GROUP BY DRVR_LIC_STATE_ID"
+)
+
+TOP_STATES_SQL = f"SELECT * FROM ({_STATE_COUNTS_SQL}) WHERE rank <= 25"
+
+STATE_PERSON_RANKING_SQL = _STATE_COUNTS_SQL
+
+UNITS_IN_TOP_COLORS_SQL = (
+    f"SELECT CRASH_ID, UNIT_NBR, VEH_COLOR_ID FROM {q.dedup('units')} "
+    f"WHERE VEH_COLOR_ID IN (SELECT VEH_COLOR_ID FROM ({TOP_COLORS_SQL}))"
+)
+
 MALE_FATALITY_CRASHES_SQL = (
     f"SELECT count(*) AS crash_count FROM (SELECT DISTINCT CRASH_ID FROM {q.dedup('persons')} "
     "WHERE PRSN_INJRY_SEV_ID = 'KILLED' AND PRSN_GNDR_ID = 'MALE')"
 )
+
 TWO_WHEELER_COUNT_SQL = (
     f"SELECT count(*) AS unit_count FROM {q.dedup('units')} "
     "WHERE VEH_BODY_STYL_ID IN ('MOTORCYCLE', 'POLICE MOTORCYCLE')"
 )
+
 TOP_FEMALE_STATE_SQL = (
     "SELECT * FROM (SELECT DRVR_LIC_STATE_ID, count(*) AS person_count, "
     f"{q.top('count(*)', 'DRVR_LIC_STATE_ID')} AS rank "
     f"FROM {_KEPT_PERSONS_STATE_NOT_NA} "
     "WHERE PRSN_GNDR_ID = 'FEMALE' GROUP BY DRVR_LIC_STATE_ID) WHERE rank <= 1"
 )
+
 _CASUALTIES_BY_MAKE_SQL = (
     "SELECT VEH_MAKE_ID, CAST(sum(TOT_INJRY_CNT) AS BIGINT) AS injuries, CAST(sum(DEATH_CNT) AS BIGINT) AS deaths, "
     "CAST(sum(TOT_INJRY_CNT) + sum(DEATH_CNT) AS BIGINT) AS casualties "
     f"FROM {_KEPT_UNITS_KNOWN_MAKE} GROUP BY VEH_MAKE_ID"
 )
+
 CASUALTIES_BY_MAKE_SQL = (
     f"SELECT *, {q.top('casualties', 'VEH_MAKE_ID')} AS rank FROM ({_CASUALTIES_BY_MAKE_SQL})"
 )
+
 CASUALTY_MAKES_BAND_SQL = (
     f"SELECT VEH_MAKE_ID, casualties, rank FROM ({CASUALTIES_BY_MAKE_SQL}) WHERE rank BETWEEN 5 AND 15"
 )
+
 _ETHNICITY_COUNTS_SQL = (
     "SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, count(*) AS unit_count FROM ("
     "SELECT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, row_number() OVER (PARTITION BY p.CRASH_ID, p.UNIT_NBR "
@@ -415,25 +489,30 @@ _ETHNICITY_COUNTS_SQL = (
     "ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR WHERE p.PRSN_ETHNICITY_ID <> 'UNKNOWN') "
     "WHERE pick = 1 GROUP BY VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID"
 )
+
 ETHNICITY_COUNTS_BY_BODY_STYLE_SQL = (
     "SELECT *, CAST(row_number() OVER (PARTITION BY VEH_BODY_STYL_ID ORDER BY unit_count DESC, "
     f"PRSN_ETHNICITY_ID ASC NULLS LAST) AS INTEGER) AS position FROM ({_ETHNICITY_COUNTS_SQL})"
 )
+
 TOP_ETHNICITY_BY_BODY_STYLE_SQL = (
     "SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, unit_count "
     f"FROM ({ETHNICITY_COUNTS_BY_BODY_STYLE_SQL}) WHERE position = 1"
 )
+
 TOP_ALCOHOL_ZIPS_SQL = (
     "SELECT * FROM (SELECT DRVR_ZIP, count(*) AS person_count, "
     f"{q.top('count(*)', 'DRVR_ZIP')} AS rank FROM {q.dedup('persons', where='DRVR_ZIP IS NOT NULL')} "
     "WHERE PRSN_ALC_RSLT_ID = 'Positive' GROUP BY DRVR_ZIP) WHERE rank <= 5"
 )
+
 INSURED_SEVERE_NO_DAMAGE_SQL = (
     f"SELECT u.CRASH_ID FROM {q.dedup('units')} u "
     f"JOIN ({NO_DAMAGE_CRASHES_SQL}) d ON u.CRASH_ID = d.CRASH_ID "
     f"JOIN ({SEVERELY_DAMAGED_UNITS_SQL}) s ON u.CRASH_ID = s.CRASH_ID AND u.UNIT_NBR = s.UNIT_NBR "
     f"JOIN ({INSURED_UNITS_SQL}) i ON u.CRASH_ID = i.CRASH_ID AND u.UNIT_NBR = i.UNIT_NBR"
 )
+
 _SPEEDING_JOINED_SQL = (
     f"SELECT u.CRASH_ID, u.UNIT_NBR, u.VEH_MAKE_ID FROM {q.dedup('units', where='VIN IS NOT NULL')} u "
     f"JOIN {q.dedup('persons')} p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR "
@@ -442,11 +521,13 @@ _SPEEDING_JOINED_SQL = (
     f"JOIN ({TOP_COLORS_SQL}) c ON u.VEH_COLOR_ID = c.VEH_COLOR_ID "
     f"JOIN ({TOP_STATES_SQL}) t ON p.DRVR_LIC_STATE_ID = t.DRVR_LIC_STATE_ID"
 )
+
 TOP_SPEEDING_MAKES_SQL = (
     "SELECT * FROM (SELECT VEH_MAKE_ID, count(*) AS match_count, "
     f"{q.top('count(*)', 'VEH_MAKE_ID')} AS rank FROM ({_SPEEDING_JOINED_SQL}) GROUP BY VEH_MAKE_ID) "
     "WHERE rank <= 5"
 )
+
 SPEEDING_MATCH_FACTORS_SQL = (
     "WITH ku AS (SELECT CRASH_ID, UNIT_NBR, VEH_MAKE_ID FROM "
     f"{q.dedup('units', where='VIN IS NOT NULL')} WHERE VEH_COLOR_ID IN (SELECT VEH_COLOR_ID FROM ({TOP_COLORS_SQL}))), "
