@@ -212,3 +212,112 @@ def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_named_table_job(spark: SparkSession, root: str, name: str = "units") -> DataFrame:
     return load_named_table(spark, root, name)
+
+
+# Files -------------------------------------------------------------------------
+
+def csv_roundtrip_units_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write units as headed CSV under the output folder and read them back."""
+    from crashlens.sources.csv import csv_roundtrip
+    from crashlens.sources.sink import output_path
+
+    return csv_roundtrip(Extract(spark, root).units, output_path(spark, "units_csv"), "units")
+
+
+# Data quality ---------------------------------------------------------------------
+
+def _crash_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from crashlens.schema import CRASH_TABLES
+
+    x = Extract(spark, root)
+    return {n: x.table(n) for n in CRASH_TABLES}
+
+
+def column_quality_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.quality import column_quality_profile
+
+    return column_quality_profile(_crash_tables(spark, root))
+
+
+def conflicting_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """List disagreeing keys, and write their raw rows to review tables."""
+    from crashlens.plans.quality import conflicting_duplicates, conflicting_rows
+    from crashlens.schema import PERSON_KEY, UNIT_KEY
+    from crashlens.sources.sink import output_path, write_table
+
+    x = Extract(spark, root)
+    listed = publish(conflicting_duplicates(x.units, x.persons), "conflicting_duplicates")
+    for name, keys in (("units", UNIT_KEY), ("persons", PERSON_KEY)):
+        mine = listed.where(listed.table_name == name)
+        write_table(conflicting_rows(x.table(name), list(keys), mine), output_path(spark, "conflicting_rows", name))
+    return listed
+
+
+def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count orphan rows per child table, and write them to a quarantine table."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from crashlens.plans.quality import orphan_flags, orphan_rows
+    from crashlens.sources.sink import output_path, write_table
+
+    tables = _crash_tables(spark, root)
+    flagged = orphan_flags(tables)
+    rows = [
+        df.where("_orphan").select(
+            F.lit(name).alias("table_name"),
+            F.col("CRASH_ID"),
+            (F.col("UNIT_NBR") if "UNIT_NBR" in df.columns else F.lit(None)).cast("int").alias("UNIT_NBR"),
+            (F.col("PRSN_NBR") if "PRSN_NBR" in df.columns else F.lit(None)).cast("int").alias("PRSN_NBR"),
+            F.to_json(F.struct(*[c for c in df.columns if c != "_orphan"])).alias("row"),
+        )
+        for name, df in flagged.items()
+    ]
+    write_table(reduce(DataFrame.unionByName, rows), output_path(spark, "orphan_rows_quarantine"))
+    return orphan_rows(tables)
+
+
+def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.quality import late_arrivals
+
+    return late_arrivals(_crash_tables(spark, root))
+
+
+def crash_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.quality import crash_summary
+
+    x = Extract(spark, root)
+    return crash_summary(x.units, x.persons, x.charges, x.damages)
+
+
+def repeat_vins_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.vehicles import repeat_vins
+
+    return repeat_vins(Extract(spark, root).units)
+
+
+def vin_crash_components_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.vehicles import vin_crash_components
+
+    return vin_crash_components(Extract(spark, root).units)
+
+
+# Estimates ---------------------------------------------------------------------------
+
+def approx_distinct_crashes_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.estimates import approx_distinct_crashes
+
+    return approx_distinct_crashes(Extract(spark, root).persons)
+
+
+def approx_distinct_crashes_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.estimates import approx_distinct_crashes_by_state
+
+    return approx_distinct_crashes_by_state(Extract(spark, root).persons)
+
+
+def approx_top_colors_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.estimates import approx_top_colors
+
+    return approx_top_colors(Extract(spark, root).units)
