@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 _KEPT = "_kept"
 
 
-def _order_struct(order: Sequence[str], carry: Sequence[str]) -> Column:
+def order_struct(order: Sequence[str], carry: Sequence[str]) -> Column:
     fields: list[Column] = []
     for i, c in enumerate(order):
         fields.append(F.col(c).isNull().alias(f"_n{i}"))
@@ -47,7 +47,7 @@ def least_row_per_key(
     keys = list(keys)
     order = [c for c in df.columns if c not in keys] if order is None else list(order)
     carry = [c for c in df.columns if c not in keys and c not in order]
-    picked = df.groupBy(*keys).agg(F.min(_order_struct(order, carry)).alias(_KEPT))
+    picked = df.groupBy(*keys).agg(F.min(order_struct(order, carry)).alias(_KEPT))
     out: dict[str, Column] = {k: F.col(k) for k in keys}
     for i, c in enumerate(order):
         out[c] = F.col(f"{_KEPT}._v{i}").alias(c)
@@ -75,7 +75,7 @@ def least_row_per_key_where(
     keys = list(keys)
     order = [c for c in df.columns if c not in keys] if order is None else list(order)
     carry = [c for c in df.columns if c not in keys and c not in order]
-    s = _order_struct(order, carry)
+    s = order_struct(order, carry)
     aggs = [
         F.min(s if pred is None else F.when(pred, s)).alias(name)
         for name, pred in variants.items()

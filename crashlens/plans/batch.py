@@ -193,7 +193,7 @@ SPLIT_REQUEST_TOKENS_SQL = (
     "unnest(generate_series(1, len(parts))) AS i FROM (SELECT REQUEST_ID, string_split(REQUESTED, ',') AS parts "
     "FROM report_requests WHERE REQUESTED IS NOT NULL AND length(REQUESTED) > 0)))"
 )
-_REPORT_ROWS_SQL = " UNION ALL ".join([
+REPORT_ROWS_SQL = " UNION ALL ".join([
     f"SELECT 1 AS report_id, NULL::INTEGER AS rank, NULL::VARCHAR AS group_key, NULL::VARCHAR AS item, "
     f"CAST(crash_count AS BIGINT) AS value FROM ({reports.MALE_FATALITY_CRASHES_SQL})",
     f"SELECT 2, NULL, NULL, NULL, unit_count FROM ({reports.TWO_WHEELER_COUNT_SQL})",
@@ -207,7 +207,7 @@ _REPORT_ROWS_SQL = " UNION ALL ".join([
 REPORT_BATCH_SQL = (
     f"WITH t AS ({SPLIT_REQUEST_TOKENS_SQL}), "
     "v AS (SELECT REQUEST_ID FROM t GROUP BY REQUEST_ID HAVING count(*) = count(report_id)), "
-    f"r AS ({_REPORT_ROWS_SQL}) "
+    f"r AS ({REPORT_ROWS_SQL}) "
     "SELECT t.REQUEST_ID, t.position, t.report_id, r.rank, r.group_key, r.item, r.value "
     "FROM t JOIN v ON t.REQUEST_ID = v.REQUEST_ID JOIN r ON t.report_id = r.report_id"
 )

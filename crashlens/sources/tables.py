@@ -74,6 +74,14 @@ class Extract:
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
+    @staticmethod
+    def source_tag(root: str) -> str:
+        """A short stable name for an extract folder, for per-source output folders."""
+        import hashlib
+
+        norm = os.path.abspath(root).rstrip("/")
+        return f"{os.path.basename(norm)}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
