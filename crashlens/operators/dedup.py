@@ -61,7 +61,7 @@ def least_row_per_key_where(
     keys: Sequence[str],
     variants: dict[str, Column | None],
     order: Sequence[str] | None = None,
-    extra: Sequence[Column] = (),
+    extra_min: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Several de-duplications of `df` in one shuffle.
 
@@ -69,18 +69,29 @@ def least_row_per_key_where(
     no filter) the result holds a struct column of that name: the least row of
     the key among the rows passing the filter, or NULL when none passes.  This
     lets one aggregation serve reports that filter before de-duplicating in
-    different ways.  `extra` adds further aggregate columns to the same pass.
+    different ways.  `extra_min` adds, per named expression, its per-key
+    minimum (NULLs skipped) to the same pass.
     Use `expand_variant` to turn a variant back into rows.
     """
     keys = list(keys)
     order = [c for c in df.columns if c not in keys] if order is None else list(order)
     carry = [c for c in df.columns if c not in keys and c not in order]
-    s = order_struct(order, carry)
+    # Build the row struct and the filter flags once per row, then aggregate;
+    # the sort-based aggregation does not share sub-expressions between the
+    # variants by itself.
+    extra_min = extra_min or {}
+    staged = df.select(
+        *keys,
+        *[e.alias(name) for name, e in extra_min.items()],
+        order_struct(order, carry).alias("_row"),
+        *[(F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))).alias(f"_keep_{name}")
+          for name, pred in variants.items()],
+    )
     aggs = [
-        F.min(s if pred is None else F.when(pred, s)).alias(name)
-        for name, pred in variants.items()
+        F.min(F.when(F.col(f"_keep_{name}"), F.col("_row"))).alias(name)
+        for name in variants
     ]
-    return df.groupBy(*keys).agg(*aggs, *extra)
+    return staged.groupBy(*keys).agg(*aggs, *[F.min(name).alias(name) for name in extra_min])
 
 
 def expand_variant(

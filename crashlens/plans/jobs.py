@@ -321,3 +321,18 @@ def approx_top_colors_job(spark: SparkSession, root: str) -> DataFrame:
     from crashlens.plans.estimates import approx_top_colors
 
     return approx_top_colors(Extract(spark, root).units)
+
+
+# Driver profiles ------------------------------------------------------------------------
+
+def driver_age_severity_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.driver_profiles import driver_age_severity
+
+    return driver_age_severity(Extract(spark, root).persons)
+
+
+def licence_label_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    from crashlens.plans.driver_profiles import licence_label_outcomes
+
+    x = Extract(spark, root)
+    return licence_label_outcomes(x.units, x.endorsements, x.restrictions)

@@ -113,8 +113,8 @@ class SharedKeptRows(KeptRows):
         def build():
             variants: dict[str, Column | None] = {"all": None, **person_filters()}
             # Lowest known ethnicity of each person key, for the unit pick below.
-            eth = F.min(F.when(_known_ethnicity(), F.col("PRSN_ETHNICITY_ID"))).alias("_eth")
-            return least_row_per_key_where(self._persons, PERSON_KEY, variants, extra=[eth])
+            eth = F.when(_known_ethnicity(), F.col("PRSN_ETHNICITY_ID"))
+            return least_row_per_key_where(self._persons, PERSON_KEY, variants, extra_min={"_eth": eth})
 
         return self._table("persons", build)
 

@@ -154,12 +154,15 @@ def late_arrivals(tables: dict[str, DataFrame], hours: int = LATE_AFTER_HOURS) -
     stamped = reduce(DataFrame.unionByName, [
         tables[n].select(F.lit(n).alias("table_name"), "CRASH_ID", "LOAD_TS") for n in names
     ])
-    first = stamped.groupBy("CRASH_ID").agg(F.min("LOAD_TS").alias("first_load"))
-    late = stamped.join(first, "CRASH_ID", "inner").where(
+    # Repeated (table, crash, load time) rows are counted once before any join,
+    # so a crash with very many copies sends one row per distinct load time.
+    stamps = stamped.groupBy("table_name", "CRASH_ID", "LOAD_TS").agg(F.count(F.lit(1)).alias("n"))
+    first = stamps.groupBy("CRASH_ID").agg(F.min("LOAD_TS").alias("first_load"))
+    late = stamps.join(first, "CRASH_ID", "inner").where(
         F.col("LOAD_TS") > F.col("first_load") + F.make_dt_interval(hours=F.lit(hours))
     )
     counts = late.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("late_rows"), F.count_distinct("CRASH_ID").alias("late_crashes")
+        F.sum("n").alias("late_rows"), F.count_distinct("CRASH_ID").alias("late_crashes")
     )
     listed = late.sparkSession.createDataFrame([(n,) for n in names], "table_name string")
     return listed.join(counts, "table_name", "left").select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import basic, batch, ingest, jobs, quality, reports, upsert, vehicles
+from crashlens.plans import basic, batch, driver_profiles, ingest, jobs, quality, reports, upsert, vehicles
 from crashlens.streaming import jobs as streams
 from tests.conftest import assert_same_rows
 
@@ -77,6 +77,8 @@ CASES = [
     ("stream_male_fatality_count", streams.stream_male_fatality_count_job, reports.MALE_FATALITY_CRASHES_SQL),
     ("stream_report_refresh", streams.stream_report_refresh_job,
      "SELECT report_id AS position, report_id, rank, group_key, item, value FROM (" + batch.REPORT_ROWS_SQL + ")"),
+    ("driver_age_severity", jobs.driver_age_severity_job, driver_profiles.DRIVER_AGE_SEVERITY_SQL),
+    ("licence_label_outcomes", jobs.licence_label_outcomes_job, driver_profiles.LICENCE_LABEL_OUTCOMES_SQL),
 ]
 
 # Jobs slow enough to run on the smallest folder only.
