@@ -1,7 +1,8 @@
 """Repeatable de-duplication: keep the least row of every key.
 
-The reference behaviour keeps an arbitrary row per key.  Here the kept row is
-the least one when the non-key columns are compared in a fixed order,
+Keeping "any" row per key would make answers change from run to run when
+copies of a key disagree.  Here the kept row is the least one when the non-key
+columns are compared in a fixed order,
 ascending, NULL last, text by code point (Spark compares strings by their UTF-8
 bytes, which orders them by code point).  The choice is therefore the same on
 every run, for every input order and partitioning.

@@ -1,8 +1,8 @@
 """The eight crash reports and the sub-queries they are built from.
 
 Every public function takes the crash tables as DataFrames (declared schema,
-see `crashlens.sources.tables`) and returns a lazy DataFrame.  Literals of the
-original reports are keyword parameters with the same defaults.  The `*_from`
+see `crashlens.sources.tables`) and returns a lazy DataFrame.  Report literals
+(matched phrases, list sizes, rank bands) are keyword parameters with defaults.  The `*_from`
 variants take a `KeptRows` instead, so a batch can serve many reports from one
 de-duplication per table.
 

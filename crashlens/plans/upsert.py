@@ -3,21 +3,19 @@
 Rows arrive in batches by UTC load day.  A merge keeps, per key, the row with
 the greatest LOAD_TS, ties going to the least row by the other columns; that
 rule is associative and idempotent, so the result does not depend on how rows
-are split into batches, on their order, or on a batch being replayed.
+are split into batches, on their order, or on a batch being merged twice.
 
 Layout under the target folder:
 
-* `changes/batch_date=D/`: the rows of day D that have a full key.  A batch is
-  written with dynamic partition overwrite, so replaying day D rewrites the
-  same partition instead of adding rows.
-* `quarantine/batch_date=D/`: the rows of day D with a NULL key column.
 * `snapshots/v=N/`: the merged table after merge N.
-* `progress/`: one row per merged day with the snapshot that holds it.
-
-`merge_pending` folds every logged day not yet merged into the latest snapshot
-in one aggregation (so catching up after a stop costs one pass, not one per
-day) and records the days in `progress`; a stop before the progress write
-leaves the old snapshot current and the same days pending.
+* `progress/`: one row per merged day with the snapshot that first holds it.
+* `quarantine/batch_date=D/`: rows of day D with a NULL key column.
+
+`merge` takes arriving rows, skips the days already merged (so replaying a
+batch changes nothing), and folds all remaining days into the latest snapshot
+in one aggregation: catching up after a stop costs one pass, not one per day.
+The progress table is written only after the new snapshot, so a stop in
+between leaves those days pending and the next run rebuilds the same snapshot.
 """
 
 from __future__ import annotations
@@ -31,7 +29,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.predicates import utc_date
 from crashlens.operators.dedup import first_per_key_by
 from crashlens.schema import PERSONS, UNITS, TableSpec
-from crashlens.sources.sink import output_path
+from crashlens.sources.sink import output_path, path_exists
 from crashlens.sources.tables import Extract
 
 
@@ -41,12 +39,6 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return first_per_key_by(df, keys, [-F.unix_micros("LOAD_TS")], order=rest)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class UpsertTable:
     """A keyed table kept current by merging daily batches."""
 
@@ -59,63 +51,50 @@ class UpsertTable:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.folder, *parts)
 
-    def log_batches(self, rows: DataFrame) -> None:
-        """Append rows to the change log, one partition per UTC load day.
-
-        Only the days present in `rows` are replaced, so replaying a day is a no-op.
-        """
-        # Range-partitioning on (day, key) gives every task a contiguous run of
-        # days, so a backfill of many days writes few files per day, while a
-        # large day is still split across tasks.
-        dated = (
-            rows.select(*self.table.names)
-            .withColumn("batch_date", utc_date("LOAD_TS"))
-            .repartitionByRange("batch_date", *self.keys)
-        )
-        bad = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.keys])
-        for name, part in (("changes", dated.where(~bad)), ("quarantine", dated.where(bad))):
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_date").parquet(self._path(name)))
-
     def merged_days(self) -> DataFrame:
-        if not _exists(self.spark, self._path("progress")):
+        """batch_date, version of every day merged so far (one row per day)."""
+        if not path_exists(self.spark, self._path("progress")):
             return self.spark.createDataFrame([], "batch_date date, version int")
         return self.spark.read.parquet(self._path("progress"))
 
+    def _last_version(self):
+        return self.merged_days().agg(F.max("version")).first()[0]
+
     def current(self) -> DataFrame:
         """The target table as of the last completed merge."""
-        days = self.merged_days()
-        last = days.agg(F.max("version")).first()[0]
+        last = self._last_version()
         if last is None:
             return self.spark.createDataFrame([], self.table.struct)
         return self.spark.read.schema(self.table.struct).parquet(self._path("snapshots", f"v={last}"))
 
-    def merge_pending(self) -> DataFrame:
-        """Merge every logged day not merged yet; return the current table."""
-        if not _exists(self.spark, self._path("changes")):
-            return self.current()
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Merge the days of `rows` not merged yet; return the current table."""
         days = self.merged_days()
         last = days.agg(F.max("version")).first()[0]
-        changes = self.spark.read.parquet(self._path("changes"))
-        pending = changes.join(days.select("batch_date"), "batch_date", "left_anti")
+        dated = rows.select(*self.table.names).withColumn("batch_date", utc_date("LOAD_TS"))
+        # The merged-day list is bounded by the calendar, so it is broadcast.
+        pending = dated.join(F.broadcast(days.select("batch_date")), "batch_date", "left_anti")
         pending_days = pending.select("batch_date").distinct()
         if pending_days.limit(1).count() == 0:
             return self.current()
+        bad = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.keys])
+        (pending.where(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date").parquet(self._path("quarantine")))
         version = 0 if last is None else last + 1
-        merged = latest_per_key(self.current().unionByName(pending.select(*self.table.names)), self.keys)
+        fresh = pending.where(~bad).select(*self.table.names)
+        merged = latest_per_key(self.current().unionByName(fresh), self.keys)
         merged.write.mode("overwrite").parquet(self._path("snapshots", f"v={version}"))
-        # Progress is written last: a stop before this line leaves the days pending.
+        # Progress is written last: a stop before this point leaves the days pending.
         record = days.unionByName(pending_days.select("batch_date", F.lit(version).alias("version")))
-        record.write.mode("overwrite").parquet(self._path("progress_next"))
-        self.spark.read.parquet(self._path("progress_next")).write.mode("overwrite").parquet(self._path("progress"))
+        staged = self._path("progress_staged", f"v={version}")
+        record.write.mode("overwrite").parquet(staged)
+        self.spark.read.parquet(staged).write.mode("overwrite").parquet(self._path("progress"))
         return self.current()
 
 
 def upsert_latest(spark: SparkSession, rows: DataFrame, table: TableSpec, folder: str) -> DataFrame:
-    """Log `rows` as daily batches into the table at `folder`, merge, return the current table."""
-    target = UpsertTable(spark, folder, table)
-    target.log_batches(rows)
-    return target.merge_pending()
+    """Merge `rows` as daily batches into the table at `folder`; return the current table."""
+    return UpsertTable(spark, folder, table).merge(rows)
 
 
 def upsert_latest_units_job(spark: SparkSession, root: str) -> DataFrame:

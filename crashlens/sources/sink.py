@@ -31,6 +31,24 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on whatever file system the cluster uses."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file (rather than a folder of files)."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def output_root(spark: SparkSession) -> str:
     d = spark.conf.get(OUTPUT_DIR_SETTING, None)
     return d if d else os.path.join(shared_dir(spark), "crashlens")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens.schema import spec
+from crashlens.sources.sink import path_is_file
 from crashlens.sources.tables import table_path
 
 
@@ -23,8 +22,9 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(t.struct).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    if path_is_file(spark, path):
+        folder, file_name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", file_name).load(folder)
     return reader.load(path)
 
 

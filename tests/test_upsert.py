@@ -20,12 +20,10 @@ def test_batches_replays_and_restarts_give_the_one_shot_answer(spark, sf_small):
     day = utc_date("LOAD_TS")
     early = units.where(day < F.lit("2022-01-01").cast("date"))
     late = units.where(day >= F.lit("2022-01-01").cast("date"))
-    target.log_batches(early)
-    target.merge_pending()
-    # A replay of an already merged period, then the rest, merged after a "stop".
-    target.log_batches(early)
-    target.log_batches(late)
-    target.merge_pending()
-    assert bag(target.current().collect()) == want
-    # Merging again with nothing new changes nothing.
-    assert bag(target.merge_pending().collect()) == want
+    first = bag(target.merge(early).collect())
+    # Replaying an already merged period changes nothing.
+    assert bag(target.merge(early).collect()) == first
+    # After a stop, the whole input again: only the unmerged days are folded in.
+    assert bag(target.merge(units).collect()) == want
+    assert bag(target.merge(late).collect()) == want
+    assert target.merged_days().count() == units.select(day.alias("d")).distinct().count()
