@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.predicates import well_formed_vin
 from crashlens.plans import sql_text as q
 from crashlens.plans.reports import dedup_units
+from crashlens.sources.sink import shared_dir
 
 MAX_ROUNDS = 10_000
 
@@ -38,6 +39,7 @@ def repeat_vins(units: DataFrame) -> DataFrame:
 def vin_crash_components(units: DataFrame) -> DataFrame:
     """CRASH_ID, component_id (smallest crash id of its group), component_size,
     for every crash in a group of two or more linked crashes."""
+    shared_dir(units.sparkSession)  # checkpoint() below needs the session's checkpoint folder
     links = vin_links(units)
     # Only VINs seen in two or more crashes can link anything.
     shared = links.groupBy("VIN").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("VIN")

@@ -10,6 +10,7 @@ which also cuts the lineage of the plan that produced them.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,11 @@ OUTPUT_DIR_SETTING = "spark.crashlens.outputDir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the cluster names, as set on the session."""
+    """The checkpoint folder the cluster names, as set on the session.
+
+    A session running in local mode without one gets a fresh temporary folder
+    (everything runs on one machine there); on a cluster the setting is required.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if d:
@@ -25,6 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
     d = sc.getConf().get("spark.checkpoint.dir", None)
     if d:
         return d
+    if sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="crashlens-checkpoints-")
+        sc.setCheckpointDir(d)
+        return sc.getCheckpointDir() or d
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or call setCheckpointDir) "
         "to a folder all executors can reach"
