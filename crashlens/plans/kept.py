@@ -109,27 +109,54 @@ class SharedKeptRows(KeptRows):
             self._tables[name] = self._persons.sparkSession.read.parquet(path)
         return self._tables[name]
 
+    @staticmethod
+    def _compact(picked: DataFrame, keys, filters, extra=()) -> DataFrame:
+        """Store a filtered variant only where it differs from the unfiltered row.
+
+        Usually the least row passes a report's filter, so the variant equals it;
+        keeping a flag plus the differing rows writes about one row per key
+        instead of one per variant.
+        """
+        cols = [*keys, "all", *extra]
+        for name in filters:
+            cols.append(F.col(name).isNotNull().alias(f"_has_{name}"))
+            cols.append(F.when(~F.col(name).eqNullSafe(F.col("all")), F.col(name)).alias(name))
+        return picked.select(*cols)
+
     def _person_variants(self) -> DataFrame:
         def build():
-            variants: dict[str, Column | None] = {"all": None, **person_filters()}
+            filters = person_filters()
             # Lowest known ethnicity of each person key, for the unit pick below.
             eth = F.when(_known_ethnicity(), F.col("PRSN_ETHNICITY_ID"))
-            return least_row_per_key_where(self._persons, PERSON_KEY, variants, extra_min={"_eth": eth})
+            picked = least_row_per_key_where(
+                self._persons, PERSON_KEY, {"all": None, **filters}, extra_min={"_eth": eth}
+            )
+            return self._compact(picked, PERSON_KEY, filters, extra=["_eth"])
 
         return self._table("persons", build)
 
     def _unit_variants(self) -> DataFrame:
         def build():
-            variants: dict[str, Column | None] = {"all": None, **unit_filters()}
-            return least_row_per_key_where(self._units, UNIT_KEY, variants)
+            filters = unit_filters()
+            picked = least_row_per_key_where(self._units, UNIT_KEY, {"all": None, **filters})
+            return self._compact(picked, UNIT_KEY, filters)
 
         return self._table("units", build)
 
+    @staticmethod
+    def _expand(table: DataFrame, variant: str | None, columns, keys) -> DataFrame:
+        if variant is None:
+            return expand_variant(table, "all", columns, keys)
+        chosen = table.where(F.col(f"_has_{variant}")).select(
+            *keys, F.coalesce(F.col(variant), F.col("all")).alias("_chosen")
+        )
+        return expand_variant(chosen, "_chosen", columns, keys)
+
     def persons(self, variant: str | None = None) -> DataFrame:
-        return expand_variant(self._person_variants(), variant or "all", PERSONS.names, PERSON_KEY)
+        return self._expand(self._person_variants(), variant, PERSONS.names, PERSON_KEY)
 
     def units(self, variant: str | None = None) -> DataFrame:
-        return expand_variant(self._unit_variants(), variant or "all", UNITS.names, UNIT_KEY)
+        return self._expand(self._unit_variants(), variant, UNITS.names, UNIT_KEY)
 
     def charges(self) -> DataFrame:
         return self._table("charges", super().charges)
