@@ -108,30 +108,36 @@ def stream_hourly_speed_charges_job(spark: SparkSession, root: str) -> DataFrame
 # First version of every person
 
 
-_FIRST_ORDER_COLUMNS = ["LOAD_TS"] + [c for c in PERSONS.names if c not in PERSON_KEY and c != "LOAD_TS"]
+def _first_version_fn(order_columns: list[str]):
+    """The per-key function of `dedup_persons_stream`.
 
+    Built as a closure so it is shipped to Python workers by value and needs
+    nothing from this package there.
+    """
+
+    def first_version(key, batches, state):
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            # NULL last in every column; Python compares text by code point.
+            rows = rows.sort_values(by=order_columns, na_position="last", kind="mergesort")
+        state.update((True,))
+        yield rows.iloc[:1]
 
-def _first_version(key, batches, state):
-    """Emit the earliest version of a person key the first time the key is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(rows) > 1:
-        # NULL last in every column; Python compares text by code point.
-        rows = rows.sort_values(by=_FIRST_ORDER_COLUMNS, na_position="last", kind="mergesort")
-    state.update((True,))
-    yield rows.iloc[:1]
+    return first_version
 
 
 def dedup_persons_stream(spark: SparkSession, persons: DataFrame, folder: str) -> DataFrame:
     """Write each person key once, as first received (earliest LOAD_TS, then the
     least row), to `folder/table`.  The set of keys already written is Spark
     streaming state, looked up per key; nothing rescans the output."""
+    order = ["LOAD_TS"] + [c for c in PERSONS.names if c not in PERSON_KEY and c != "LOAD_TS"]
     firsts = persons.groupBy(*PERSON_KEY).applyInPandasWithState(
-        _first_version,
+        _first_version_fn(order),
         outputStructType=PERSONS.struct,
         stateStructType="seen boolean",
         outputMode="append",
