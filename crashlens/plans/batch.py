@@ -133,12 +133,12 @@ def report_batch(spark: SparkSession, extract: Extract) -> DataFrame:
     Writes the verdicts (`report_requests_checked`) before any report runs,
     then the result table (`report_batch`), and returns the written result.
     """
-    checks = publish(request_checks(extract.report_requests), "report_requests_checked", spark)
+    checks = publish(request_checks(extract.report_requests), "report_requests_checked", spark, extract.tag)
     valid = checks.where("valid").select("REQUEST_ID")
     wanted = split_request_tokens(extract.report_requests).join(valid, "REQUEST_ID", "left_semi").select(
         "REQUEST_ID", "position", "report_id"
     )
-    wanted_path = output_path(spark, "report_batch_wanted")
+    wanted_path = output_path(spark, "report_batch_wanted", extract.tag)
     write_table(wanted, wanted_path)
     wanted = spark.read.parquet(wanted_path)
     # At most eight distinct ids: a bounded collect decides which reports run.
@@ -149,14 +149,14 @@ def report_batch(spark: SparkSession, extract: Extract) -> DataFrame:
             F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("group_key"),
             F.lit(None).cast("string").alias("item"), F.lit(None).cast("bigint").alias("value"),
         ).limit(0)
-        return publish(empty, "report_batch", spark)
+        return publish(empty, "report_batch", spark, extract.tag)
     rows = all_report_rows(shared_kept_rows(extract), ids)
     n_wanted = wanted.count()
     side = F.broadcast(wanted) if n_wanted <= BROADCAST_TOKEN_LIMIT else wanted
     result = side.join(rows, "report_id", "inner").select(
         "REQUEST_ID", "position", "report_id", "rank", "group_key", "item", "value"
     )
-    return publish(result, "report_batch", spark)
+    return publish(result, "report_batch", spark, extract.tag)
 
 
 def publish_report_tables(spark: SparkSession, extract: Extract) -> DataFrame:
@@ -165,7 +165,7 @@ def publish_report_tables(spark: SparkSession, extract: Extract) -> DataFrame:
     kept = shared_kept_rows(extract)
     summary = []
     for rid, name in REPORT_NAMES.items():
-        written = publish(REPORT_BUILDERS[rid](kept), name, spark)
+        written = publish(REPORT_BUILDERS[rid](kept), name, spark, extract.tag)
         summary.append((rid, name, written.count()))
     return spark.createDataFrame(summary, "report_id int, report_name string, row_count bigint")
 

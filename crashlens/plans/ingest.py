@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens.schema import CRASH_TABLES
 from crashlens.sources.sink import output_path, write_table
-from crashlens.sources.tables import bind_declared, table_path
+from crashlens.sources.tables import Extract, bind_declared, table_path
 
 
 def quarantine_condition(name: str):
@@ -33,9 +33,9 @@ def ingest_crash_extract(spark: SparkSession, root: str, fmt: str = "parquet",
     `quarantine`), so the clean table is `out/tables/<table>/_status=clean`.
     The quarantined rows of all tables are then gathered into `out/quarantine`
     (table_name, CRASH_ID, UNIT_NBR, PRSN_NBR and the whole row as JSON).
-    `out` defaults to `ingest` under the output folder; a rerun replaces it.
+    `out` defaults to `ingest/<extract>` under the output folder; a rerun replaces it.
     """
-    out = out or output_path(spark, "ingest")
+    out = out or output_path(spark, "ingest", Extract.source_tag(root))
     bound = {}
     for name in CRASH_TABLES:
         if fmt == "csv":

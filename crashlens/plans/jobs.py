@@ -14,15 +14,17 @@ from crashlens.plans import basic, reports
 from crashlens.sources.sink import publish
 from crashlens.sources.tables import Extract, load_named_table
 
+_tag = Extract.source_tag
+
 
 # De-duplicated tables -------------------------------------------------------
 
 def dedup_persons_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.dedup_persons(Extract(spark, root).persons), "dedup_persons")
+    return publish(reports.dedup_persons(Extract(spark, root).persons), "dedup_persons", source=_tag(root))
 
 
 def dedup_units_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.dedup_units(Extract(spark, root).units), "dedup_units")
+    return publish(reports.dedup_units(Extract(spark, root).units), "dedup_units", source=_tag(root))
 
 
 def charge_per_person_job(spark: SparkSession, root: str) -> DataFrame:
@@ -97,38 +99,38 @@ def ethnicity_counts_by_body_style_job(spark: SparkSession, root: str) -> DataFr
 # Reports ----------------------------------------------------------------------
 
 def male_fatality_crashes_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.male_fatality_crashes(Extract(spark, root).persons), "male_fatality_crashes")
+    return publish(reports.male_fatality_crashes(Extract(spark, root).persons), "male_fatality_crashes", source=_tag(root))
 
 
 def two_wheeler_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.two_wheeler_count(Extract(spark, root).units), "two_wheeler_count")
+    return publish(reports.two_wheeler_count(Extract(spark, root).units), "two_wheeler_count", source=_tag(root))
 
 
 def top_female_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.top_female_state(Extract(spark, root).persons), "top_female_state")
+    return publish(reports.top_female_state(Extract(spark, root).persons), "top_female_state", source=_tag(root))
 
 
 def casualty_makes_band_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.casualty_makes_band(Extract(spark, root).units), "casualty_makes_band")
+    return publish(reports.casualty_makes_band(Extract(spark, root).units), "casualty_makes_band", source=_tag(root))
 
 
 def top_ethnicity_by_body_style_job(spark: SparkSession, root: str) -> DataFrame:
     x = Extract(spark, root)
-    return publish(reports.top_ethnicity_by_body_style(x.units, x.persons), "top_ethnicity_by_body_style")
+    return publish(reports.top_ethnicity_by_body_style(x.units, x.persons), "top_ethnicity_by_body_style", source=_tag(root))
 
 
 def top_alcohol_zips_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.top_alcohol_zips(Extract(spark, root).persons), "top_alcohol_zips")
+    return publish(reports.top_alcohol_zips(Extract(spark, root).persons), "top_alcohol_zips", source=_tag(root))
 
 
 def insured_severe_no_damage_job(spark: SparkSession, root: str) -> DataFrame:
     x = Extract(spark, root)
-    return publish(reports.insured_severe_no_damage(x.units, x.damages), "insured_severe_no_damage")
+    return publish(reports.insured_severe_no_damage(x.units, x.damages), "insured_severe_no_damage", source=_tag(root))
 
 
 def top_speeding_makes_job(spark: SparkSession, root: str) -> DataFrame:
     x = Extract(spark, root)
-    return publish(reports.top_speeding_makes(x.units, x.persons, x.charges), "top_speeding_makes")
+    return publish(reports.top_speeding_makes(x.units, x.persons, x.charges), "top_speeding_makes", source=_tag(root))
 
 
 # Selections, projections, joins and counts --------------------------------------
@@ -221,7 +223,8 @@ def csv_roundtrip_units_job(spark: SparkSession, root: str) -> DataFrame:
     from crashlens.sources.csv import csv_roundtrip
     from crashlens.sources.sink import output_path
 
-    return csv_roundtrip(Extract(spark, root).units, output_path(spark, "units_csv"), "units")
+    x = Extract(spark, root)
+    return csv_roundtrip(x.units, output_path(spark, "units_csv", x.tag), "units")
 
 
 # Data quality ---------------------------------------------------------------------
@@ -246,10 +249,10 @@ def conflicting_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     from crashlens.sources.sink import output_path, write_table
 
     x = Extract(spark, root)
-    listed = publish(conflicting_duplicates(x.units, x.persons), "conflicting_duplicates")
+    listed = publish(conflicting_duplicates(x.units, x.persons), "conflicting_duplicates", source=x.tag)
     for name, keys in (("units", UNIT_KEY), ("persons", PERSON_KEY)):
         mine = listed.where(listed.table_name == name)
-        write_table(conflicting_rows(x.table(name), list(keys), mine), output_path(spark, "conflicting_rows", name))
+        write_table(conflicting_rows(x.table(name), list(keys), mine), output_path(spark, "conflicting_rows", x.tag, name))
     return listed
 
 
@@ -274,7 +277,8 @@ def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
         )
         for name, df in flagged.items()
     ]
-    write_table(reduce(DataFrame.unionByName, rows), output_path(spark, "orphan_rows_quarantine"))
+    write_table(reduce(DataFrame.unionByName, rows),
+                output_path(spark, "orphan_rows_quarantine", _tag(root)))
     return orphan_rows(tables)
 
 

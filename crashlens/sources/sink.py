@@ -75,9 +75,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.save(path)
 
 
-def publish(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write a job's result as table `name` and return the table as written."""
+def publish(df: DataFrame, name: str, spark: SparkSession | None = None, source: str | None = None) -> DataFrame:
+    """Write a job's result as table `name` and return the table as written.
+
+    `source` names the extract the result came from (see `Extract.tag`), so
+    results of different extracts live side by side; a rerun on the same
+    extract replaces its table.
+    """
     spark = spark or df.sparkSession
-    path = output_path(spark, name)
+    path = output_path(spark, name, source) if source else output_path(spark, name)
     write_table(df, path)
     return spark.read.parquet(path)

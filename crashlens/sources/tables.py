@@ -82,6 +82,11 @@ class Extract:
         norm = os.path.abspath(root).rstrip("/")
         return f"{os.path.basename(norm)}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
 
+    @property
+    def tag(self) -> str:
+        """Short stable name of this extract's folder, used to keep outputs apart."""
+        return self.source_tag(self.root)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
