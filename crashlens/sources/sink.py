@@ -58,6 +58,14 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under `path` (empty when it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def output_root(spark: SparkSession) -> str:
     d = spark.conf.get(OUTPUT_DIR_SETTING, None)
     return d if d else os.path.join(shared_dir(spark), "crashlens")

@@ -19,7 +19,7 @@ from crashlens.operators.dedup import order_struct
 from crashlens.plans.batch import all_report_rows
 from crashlens.plans.kept import SharedKeptRows
 from crashlens.schema import PERSON_KEY, PERSONS, UNITS, spec
-from crashlens.sources.sink import output_path, shared_dir, write_table
+from crashlens.sources.sink import list_children, output_path, shared_dir, write_table
 from crashlens.sources.tables import Extract
 from crashlens.streaming.sources import read_stream, run_to_end
 
@@ -156,28 +156,46 @@ def stream_dedup_persons_job(spark: SparkSession, root: str) -> DataFrame:
 # Killed-male crash count kept current
 
 
+def _latest_version_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    versions = [int(n.split("=", 1)[1]) for n in list_children(spark, folder) if n.startswith("batch=")]
+    earlier = [v for v in versions if v < batch_id]
+    return f"{folder}/batch={max(earlier)}" if earlier else None
+
+
 def male_fatality_count_stream(spark: SparkSession, persons: DataFrame, folder: str) -> DataFrame:
     """Count of crashes with a killed male among kept persons, after every batch.
 
     The least row of every person key is Spark streaming state (a grouped
     minimum over the ordering struct), so an amended row replaces the kept one
-    only when it sorts lower.  After each batch the count is recomputed from
-    the kept rows and the one-row table rewritten.
+    only when it sorts lower.  In update mode each batch yields just the keys it
+    touched, with their kept row.  A small versioned table holds the keys whose
+    kept row is a killed male: each batch drops its touched keys from the
+    previous version, adds back those that qualify, writes the next version
+    (`killed_males/batch=N`, so a replayed batch rewrites the same version) and
+    the one-row count of their crashes.
     """
     order = [c for c in PERSONS.names if c not in PERSON_KEY]
     kept = persons.groupBy(*PERSON_KEY).agg(F.min(order_struct(order, [])).alias("_kept"))
     gender_i = order.index("PRSN_GNDR_ID")
     injury_i = order.index("PRSN_INJRY_SEV_ID")
+    flags = f"{folder}/killed_males"
     out = f"{folder}/table"
+    key_schema = "CRASH_ID bigint, UNIT_NBR int, PRSN_NBR int"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.where(
-            (F.col(f"_kept._v{injury_i}") == "KILLED") & (F.col(f"_kept._v{gender_i}") == "MALE")
-        )
-        count = flagged.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("crash_count"))
+        killed_male = (F.col(f"_kept._v{injury_i}") == "KILLED") & (F.col(f"_kept._v{gender_i}") == "MALE")
+        touched = batch.select(*PERSON_KEY, F.coalesce(killed_male, F.lit(False)).alias("_km"))
+        previous = _latest_version_before(spark, flags, batch_id)
+        before = spark.read.schema(key_schema).parquet(previous) if previous else spark.createDataFrame([], key_schema)
+        same_key = [F.col(f"b.{k}").eqNullSafe(F.col(f"t.{k}")) for k in PERSON_KEY]
+        kept_before = before.alias("b").join(touched.alias("t"), same_key, "left_anti")
+        now = kept_before.unionByName(touched.where("_km").select(*PERSON_KEY))
+        write_table(now, f"{flags}/batch={batch_id}")
+        current = spark.read.schema(key_schema).parquet(f"{flags}/batch={batch_id}")
+        count = current.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("crash_count"))
         write_table(count.coalesce(1), out)
 
-    run_to_end(kept.writeStream.outputMode("complete").foreachBatch(write), f"{folder}/checkpoint")
+    run_to_end(kept.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoint")
     return spark.read.parquet(out)
 
 
