@@ -9,6 +9,8 @@ and the state, so a replayed batch rewrites the same thing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from crashlens.operators.dedup import order_struct
 from crashlens.plans.batch import all_report_rows
 from crashlens.plans.kept import SharedKeptRows
 from crashlens.schema import PERSON_KEY, PERSONS, UNITS, spec
-from crashlens.sources.sink import list_children, output_path, shared_dir, write_table
+from crashlens.sources.sink import list_children, output_path, path_exists, shared_dir, write_table
 from crashlens.sources.tables import Extract
 from crashlens.streaming.sources import read_stream, run_to_end
 
@@ -213,23 +215,25 @@ REFRESH_TABLES = ("persons", "units", "charges", "damages")
 
 
 def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Land each table's batches and republish the eight reports after every batch.
-
-    A batch is landed at `folder/landed/<table>/batch_id=<id>`, replacing what
-    a replay of the same batch wrote, so landed rows are exactly once.  The
-    reports are then recomputed over everything landed (one de-duplication per
-    table, shared by all eight) and `folder/reports` is rewritten.
+    """Land every table's arrivals and republish the eight reports after every batch.
+
+    The four table streams are merged into one stream (each row wrapped in a
+    struct column named after its table, the others NULL), so one micro-batch
+    covers arrivals of all tables and triggers one refresh.  A batch's rows are
+    landed at `folder/landed/<table>/batch_id=<id>`, replacing what a replay of
+    the same batch wrote, so landed rows are exactly once.  The reports are
+    then recomputed over everything landed (one de-duplication per table,
+    shared by all eight) and `folder/reports` is rewritten.
     """
     landed = f"{folder}/landed"
     reports_path = f"{folder}/reports"
+    specs = {n: spec(n) for n in REFRESH_TABLES}
 
     def landed_table(name: str) -> DataFrame:
-        path = f"{landed}/{name}"
-        t = spec(name)
-        try:
-            return spark.read.schema(t.struct).parquet(path).select(*t.names)
-        except Exception:  # nothing landed yet for this table
+        t = specs[name]
+        if not path_exists(spark, f"{landed}/{name}"):
             return spark.createDataFrame([], t.struct)
+        return spark.read.schema(t.struct).parquet(f"{landed}/{name}").select(*t.names)
 
     def refresh() -> None:
         kept = SharedKeptRows(*(landed_table(n) for n in REFRESH_TABLES), folder=shared_dir(spark))
@@ -238,17 +242,25 @@ def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], f
         )
         write_table(rows, reports_path)
 
-    for name in REFRESH_TABLES:
-        def land(batch: DataFrame, batch_id: int, name=name) -> None:
-            batch.write.mode("overwrite").parquet(f"{landed}/{name}/batch_id={batch_id}")
-            refresh()
+    def envelope(name: str) -> DataFrame:
+        cols = [
+            (F.struct(*[F.col(c) for c in specs[n].names]) if n == name else F.lit(None).cast(specs[n].struct)).alias(n)
+            for n in REFRESH_TABLES
+        ]
+        return streams[name].select(*cols)
+
+    merged = reduce(DataFrame.unionByName, [envelope(n) for n in REFRESH_TABLES])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        for name in REFRESH_TABLES:
+            rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+            rows.write.mode("overwrite").parquet(f"{landed}/{name}/batch_id={batch_id}")
+        refresh()
 
-        run_to_end(streams[name].writeStream.foreachBatch(land), f"{folder}/checkpoints/{name}")
-    try:
-        return spark.read.parquet(reports_path)
-    except Exception:  # no table had any batch: publish the reports of empty tables
+    run_to_end(merged.writeStream.foreachBatch(land), f"{folder}/checkpoint")
+    if not path_exists(spark, reports_path):  # no batch at all: publish the reports of empty tables
         refresh()
-        return spark.read.parquet(reports_path)
+    return spark.read.parquet(reports_path)
 
 
 def stream_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -66,3 +66,32 @@ def test_first_versions_and_live_count_over_several_batches(spark, sf_small):
     keys = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
     assert firsts.count() == persons.select(*keys).distinct().count()
     assert count.collect() == male_fatality_crashes(persons).collect()
+
+
+def test_report_refresh_over_batches_and_restart_equals_batch_reports(spark, sf_small):
+    from crashlens.plans.batch import all_report_rows
+    from crashlens.plans.kept import KeptRows
+    from crashlens.schema import spec
+
+    names = ("persons", "units", "charges", "damages")
+    tables = {n: read_table(spark, sf_small, n) for n in names}
+    live = {n: tempfile.mkdtemp(prefix=f"stream-{n}-") for n in names}
+    srcs = {n: staged_copy(spark, tables[n], 2) for n in names}
+    out = tempfile.mkdtemp(prefix="stream-out-")
+
+    def streams_now():
+        return {
+            n: spark.readStream.schema(spec(n).struct).option("maxFilesPerTrigger", 1).parquet(live[n])
+            for n in names
+        }
+
+    for n in names:
+        add_files(srcs[n], live[n], ["p1"])
+    streams.report_refresh_streams(spark, streams_now(), out)
+    for n in names:
+        add_files(srcs[n], live[n], ["p2"])
+    got = streams.report_refresh_streams(spark, streams_now(), out)
+    want = all_report_rows(KeptRows(**tables)).select(
+        F.col("report_id").alias("position"), "report_id", "rank", "group_key", "item", "value"
+    )
+    assert bag(got.collect()) == bag(want.collect())
