@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crashlens.functions.predicates import mentions, utc_date, utc_hour_start
 from crashlens.operators.dedup import order_struct
@@ -110,44 +108,57 @@ def stream_hourly_speed_charges_job(spark: SparkSession, root: str) -> DataFrame
 # First version of every person
 
 
-def _first_version_fn(order_columns: list[str]):
-    """The per-key function of `dedup_persons_stream`.
-
-    Built as a closure so it is shipped to Python workers by value and needs
-    nothing from this package there.
-    """
-
-    def first_version(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            # NULL last in every column; Python compares text by code point.
-            rows = rows.sort_values(by=order_columns, na_position="last", kind="mergesort")
-        state.update((True,))
-        yield rows.iloc[:1]
-
-    return first_version
-
-
 def dedup_persons_stream(spark: SparkSession, persons: DataFrame, folder: str) -> DataFrame:
-    """Write each person key once, as first received (earliest LOAD_TS, then the
-    least row), to `folder/table`.  The set of keys already written is Spark
-    streaming state, looked up per key; nothing rescans the output."""
+    """Write each person key once, as first received, to `folder/table`.
+
+    Spark streaming state keeps, per key, the least row by (LOAD_TS, then the
+    other columns) and the first and last micro-batch times the key was seen
+    (`current_timestamp()` is fixed for a batch and kept on replay).  In update
+    mode a batch yields the keys it touched; those first seen in this batch are
+    new, and their least row in this batch is the version written.  Later rows
+    of a key never rewrite it.  Each batch writes `table/batch_id=<id>`,
+    replacing what a replay of the batch wrote, so rows are written once.
+    """
     order = ["LOAD_TS"] + [c for c in PERSONS.names if c not in PERSON_KEY and c != "LOAD_TS"]
-    firsts = persons.groupBy(*PERSON_KEY).applyInPandasWithState(
-        _first_version_fn(order),
-        outputStructType=PERSONS.struct,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    stamped = persons.withColumn("_seen", F.current_timestamp())
+    state = stamped.groupBy(*PERSON_KEY).agg(
+        F.min(order_struct(order, [])).alias("_first"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
     )
-    run_to_end(firsts.writeStream.format("parquet").option("path", f"{folder}/table").outputMode("append"),
-               f"{folder}/checkpoint")
-    return spark.read.schema(PERSONS.struct).parquet(f"{folder}/table")
+    table = f"{folder}/table"
+    times = f"{folder}/batch_times"
+    columns = {c: F.col(f"_first._v{i}").alias(c) for i, c in enumerate(order)}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Every key a batch touches carries that batch's time as last seen.
+        this_time = batch.agg(F.max("_last_seen")).first()[0]
+        if this_time is None:
+            return
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        rows = new.select(*[F.col(c) if c in PERSON_KEY else columns[c] for c in PERSONS.names])
+        # Batch times have millisecond resolution: keys already written by an
+        # earlier batch with the same time are not new.
+        if path_exists(spark, times):
+            twins = [
+                r.batch_id
+                for r in spark.read.parquet(times)
+                .where((F.col("batch_time") == F.lit(this_time)) & (F.col("batch_id") < batch_id))
+                .select("batch_id").collect()
+            ]
+            if twins:
+                earlier = spark.read.schema(PERSONS.struct).parquet(*[f"{table}/batch_id={b}" for b in twins])
+                same_key = [F.col(f"r.{k}").eqNullSafe(F.col(f"e.{k}")) for k in PERSON_KEY]
+                rows = rows.alias("r").join(earlier.alias("e"), same_key, "left_anti")
+        write_table(rows, f"{table}/batch_id={batch_id}")
+        spark.createDataFrame([(batch_id, this_time)], "batch_id bigint, batch_time timestamp").write.mode(
+            "overwrite"
+        ).parquet(f"{times}/batch={batch_id}")
+
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoint")
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], PERSONS.struct)
+    return spark.read.schema(PERSONS.struct).parquet(table).select(*PERSONS.names)
 
 
 def stream_dedup_persons_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import utc_date
+from crashlens.operators.dedup import first_per_key_by
 from crashlens.plans.reports import male_fatality_crashes
 from crashlens.schema import PERSONS, UNITS
 from crashlens.sources.tables import read_table
@@ -65,6 +66,10 @@ def test_first_versions_and_live_count_over_several_batches(spark, sf_small):
     count = streams.male_fatality_count_stream(spark, stream(), f"{out}/count")
     keys = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
     assert firsts.count() == persons.select(*keys).distinct().count()
+    # Files arrive in load-time order, so the first version is the earliest one.
+    rest = [c for c in PERSONS.names if c not in keys and c != "LOAD_TS"]
+    earliest = first_per_key_by(persons, keys, [F.unix_micros("LOAD_TS")], order=rest)
+    assert bag(firsts.collect()) == bag(earliest.collect())
     assert count.collect() == male_fatality_crashes(persons).collect()
 
 
