@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions.predicates import is_blank, mentions
+from crashlens.operators.joins import join_spreading_hot_keys
 from crashlens.plans import sql_text as q
 from crashlens.plans.kept import KeptRows
 from crashlens.schema import CRASH_TABLES, PERSON_KEY, PROFILE_PLACEHOLDERS, UNIT_KEY
@@ -158,7 +159,7 @@ def late_arrivals(tables: dict[str, DataFrame], hours: int = LATE_AFTER_HOURS) -
     # so a crash with very many copies sends one row per distinct load time.
     stamps = stamped.groupBy("table_name", "CRASH_ID", "LOAD_TS").agg(F.count(F.lit(1)).alias("n"))
     first = stamps.groupBy("CRASH_ID").agg(F.min("LOAD_TS").alias("first_load"))
-    late = stamps.join(first, "CRASH_ID", "inner").where(
+    late = join_spreading_hot_keys(stamps, first, ["CRASH_ID"], "inner").where(
         F.col("LOAD_TS") > F.col("first_load") + F.make_dt_interval(hours=F.lit(hours))
     )
     counts = late.groupBy("table_name").agg(
