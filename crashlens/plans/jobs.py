@@ -8,10 +8,31 @@ Parquet dataset per table.  Jobs whose product is a table write it with
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans import basic, reports
-from crashlens.sources.sink import publish
+from crashlens.plans.driver_profiles import driver_age_severity, licence_label_outcomes
+from crashlens.plans.estimates import (
+    approx_distinct_crashes,
+    approx_distinct_crashes_by_state,
+    approx_top_colors,
+)
+from crashlens.plans.quality import (
+    column_quality_profile,
+    conflicting_duplicates,
+    conflicting_rows,
+    crash_summary,
+    late_arrivals,
+    orphan_flags,
+    orphan_rows,
+)
+from crashlens.plans.vehicles import repeat_vins, vin_crash_components
+from crashlens.schema import CRASH_TABLES, PERSON_KEY, UNIT_KEY
+from crashlens.sources.csv import csv_roundtrip
+from crashlens.sources.sink import output_path, publish, write_table
 from crashlens.sources.tables import Extract, load_named_table
 
 _tag = Extract.source_tag
@@ -99,7 +120,8 @@ def ethnicity_counts_by_body_style_job(spark: SparkSession, root: str) -> DataFr
 # Reports ----------------------------------------------------------------------
 
 def male_fatality_crashes_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish(reports.male_fatality_crashes(Extract(spark, root).persons), "male_fatality_crashes", source=_tag(root))
+    result = reports.male_fatality_crashes(Extract(spark, root).persons)
+    return publish(result, "male_fatality_crashes", source=_tag(root))
 
 
 def two_wheeler_count_job(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +138,8 @@ def casualty_makes_band_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_ethnicity_by_body_style_job(spark: SparkSession, root: str) -> DataFrame:
     x = Extract(spark, root)
-    return publish(reports.top_ethnicity_by_body_style(x.units, x.persons), "top_ethnicity_by_body_style", source=_tag(root))
+    result = reports.top_ethnicity_by_body_style(x.units, x.persons)
+    return publish(result, "top_ethnicity_by_body_style", source=_tag(root))
 
 
 def top_alcohol_zips_job(spark: SparkSession, root: str) -> DataFrame:
@@ -220,9 +243,6 @@ def load_named_table_job(spark: SparkSession, root: str, name: str = "units") ->
 
 def csv_roundtrip_units_job(spark: SparkSession, root: str) -> DataFrame:
     """Write units as headed CSV under the output folder and read them back."""
-    from crashlens.sources.csv import csv_roundtrip
-    from crashlens.sources.sink import output_path
-
     x = Extract(spark, root)
     return csv_roundtrip(x.units, output_path(spark, "units_csv", x.tag), "units")
 
@@ -230,41 +250,27 @@ def csv_roundtrip_units_job(spark: SparkSession, root: str) -> DataFrame:
 # Data quality ---------------------------------------------------------------------
 
 def _crash_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    from crashlens.schema import CRASH_TABLES
-
     x = Extract(spark, root)
     return {n: x.table(n) for n in CRASH_TABLES}
 
 
 def column_quality_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.quality import column_quality_profile
-
     return column_quality_profile(_crash_tables(spark, root))
 
 
 def conflicting_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """List disagreeing keys, and write their raw rows to review tables."""
-    from crashlens.plans.quality import conflicting_duplicates, conflicting_rows
-    from crashlens.schema import PERSON_KEY, UNIT_KEY
-    from crashlens.sources.sink import output_path, write_table
-
     x = Extract(spark, root)
     listed = publish(conflicting_duplicates(x.units, x.persons), "conflicting_duplicates", source=x.tag)
     for name, keys in (("units", UNIT_KEY), ("persons", PERSON_KEY)):
         mine = listed.where(listed.table_name == name)
-        write_table(conflicting_rows(x.table(name), list(keys), mine), output_path(spark, "conflicting_rows", x.tag, name))
+        review = output_path(spark, "conflicting_rows", x.tag, name)
+        write_table(conflicting_rows(x.table(name), list(keys), mine), review)
     return listed
 
 
 def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Count orphan rows per child table, and write them to a quarantine table."""
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
-    from crashlens.plans.quality import orphan_flags, orphan_rows
-    from crashlens.sources.sink import output_path, write_table
-
     tables = _crash_tables(spark, root)
     flagged = orphan_flags(tables)
     rows = [
@@ -283,60 +289,42 @@ def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.quality import late_arrivals
-
     return late_arrivals(_crash_tables(spark, root))
 
 
 def crash_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.quality import crash_summary
-
     x = Extract(spark, root)
     return crash_summary(x.units, x.persons, x.charges, x.damages)
 
 
 def repeat_vins_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.vehicles import repeat_vins
-
     return repeat_vins(Extract(spark, root).units)
 
 
 def vin_crash_components_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.vehicles import vin_crash_components
-
     return vin_crash_components(Extract(spark, root).units)
 
 
 # Estimates ---------------------------------------------------------------------------
 
 def approx_distinct_crashes_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.estimates import approx_distinct_crashes
-
     return approx_distinct_crashes(Extract(spark, root).persons)
 
 
 def approx_distinct_crashes_by_state_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.estimates import approx_distinct_crashes_by_state
-
     return approx_distinct_crashes_by_state(Extract(spark, root).persons)
 
 
 def approx_top_colors_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.estimates import approx_top_colors
-
     return approx_top_colors(Extract(spark, root).units)
 
 
 # Driver profiles ------------------------------------------------------------------------
 
 def driver_age_severity_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.driver_profiles import driver_age_severity
-
     return driver_age_severity(Extract(spark, root).persons)
 
 
 def licence_label_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
-    from crashlens.plans.driver_profiles import licence_label_outcomes
-
     x = Extract(spark, root)
     return licence_label_outcomes(x.units, x.endorsements, x.restrictions)
