@@ -2,26 +2,32 @@
 
 Keeping "any" row per key would make answers change from run to run when
 copies of a key disagree.  Here the kept row is the least one when the non-key
-columns are compared in a fixed order,
-ascending, NULL last, text by code point (Spark compares strings by their UTF-8
-bytes, which orders them by code point).  The choice is therefore the same on
-every run, for every input order and partitioning.
-
-The operator is a grouped `min` over one struct that carries, per ordering
-column, a NULL flag and the value.  Spark plans it as a partial aggregation
-before the shuffle and a final one after, so exact repeats and hot keys (the
-placeholder crash holds a tenth of all persons) collapse map-side: each task
-sends at most one row per key across the network, however many copies it saw.
+columns are compared in a fixed order, ascending, NULL last, text by code point
+(Spark compares strings by their UTF-8 bytes, which orders them by code point).
+The choice is therefore the same on every run, for every input order and
+partitioning.
+
+`least_row_per_key` numbers the rows of each key in that order and keeps
+number 1.  Spark turns the `row_number() = 1` filter into a group limit that
+runs on both sides of the shuffle: each task first keeps one row per key of
+what it read, so exact repeats and hot keys (the placeholder crash holds a
+tenth of all persons) collapse map-side and each task sends at most one row
+per key across the network.
+
+`least_row_per_key_where` computes several filtered de-duplications in one
+pass as a grouped `min` over a struct of (NULL flag, value) pairs; Spark runs
+it as a partial aggregation before the shuffle and a final one after, so it
+also combines map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KEPT = "_kept"
+_RANK = "_least_rank"
 
 
 def order_struct(order: Sequence[str], carry: Sequence[str]) -> Column:
@@ -42,19 +48,14 @@ def least_row_per_key(
     """One row per distinct `keys` (NULLs group together): the least by `order`.
 
     `order` defaults to every other column of `df`, in `df`'s column order.
-    Columns not in `order` ride along with the kept row.  Output columns keep
-    `df`'s order.
+    Columns not in `order` ride along with the kept row and break remaining
+    ties in column order.  Output columns keep `df`'s order.
     """
     keys = list(keys)
     order = [c for c in df.columns if c not in keys] if order is None else list(order)
     carry = [c for c in df.columns if c not in keys and c not in order]
-    picked = df.groupBy(*keys).agg(F.min(order_struct(order, carry)).alias(_KEPT))
-    out: dict[str, Column] = {k: F.col(k) for k in keys}
-    for i, c in enumerate(order):
-        out[c] = F.col(f"{_KEPT}._v{i}").alias(c)
-    for j, c in enumerate(carry):
-        out[c] = F.col(f"{_KEPT}._c{j}").alias(c)
-    return picked.select(*[out[c] for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order + carry])
+    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def least_row_per_key_where(
