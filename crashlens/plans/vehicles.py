@@ -4,8 +4,8 @@
 crashes are linked when kept units of both carry the same well-formed VIN)
 without ever listing crash pairs: the graph is kept bipartite (VIN to crash)
 and labels are propagated along it, each round being two grouped minimums and
-two joins, until no label changes.  Every round's labels are saved with
-`checkpoint()`, which writes to the cluster's checkpoint folder, so the plan
+two joins, until no label changes.  Every round's labels are written as a
+table in a scratch folder under the cluster's checkpoint folder, so the plan
 does not grow with the rounds and a lost executor costs at most one round.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.predicates import well_formed_vin
 from crashlens.plans import sql_text as q
 from crashlens.plans.reports import dedup_units
-from crashlens.sources.sink import shared_dir
+from crashlens.sources.sink import delete_own_folder, scratch_folder
 
 MAX_ROUNDS = 10_000
 
@@ -39,22 +39,37 @@ def repeat_vins(units: DataFrame) -> DataFrame:
 def vin_crash_components(units: DataFrame) -> DataFrame:
     """CRASH_ID, component_id (smallest crash id of its group), component_size,
     for every crash in a group of two or more linked crashes."""
-    shared_dir(units.sparkSession)  # checkpoint() below needs the session's checkpoint folder
+    spark = units.sparkSession
+    scratch = scratch_folder(spark, "vin-components")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        # A written table cuts the lineage; it is computed once, unlike an
+        # eager checkpoint, which runs its plan again to write the files.
+        path = f"{scratch}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     links = vin_links(units)
     # Only VINs seen in two or more crashes can link anything.
     shared = links.groupBy("VIN").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("VIN")
-    edges = links.join(shared, "VIN", "left_semi").checkpoint()
+    edges = save(links.join(shared, "VIN", "left_semi"), "edges")
     # Start: every crash labelled with itself.
-    labels = edges.select("CRASH_ID").distinct().withColumn("label", F.col("CRASH_ID")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    labels = save(edges.select("CRASH_ID").distinct().withColumn("label", F.col("CRASH_ID")), "labels-0")
+    previous = f"{scratch}/labels-0"
+    for step in range(1, MAX_ROUNDS + 1):
         vin_min = edges.join(labels, "CRASH_ID").groupBy("VIN").agg(F.min("label").alias("vlabel"))
         proposed = edges.join(vin_min, "VIN").groupBy("CRASH_ID").agg(F.min("vlabel").alias("new_label"))
-        nxt = labels.join(proposed, "CRASH_ID", "left").select(
-            "CRASH_ID",
-            F.least("label", F.coalesce("new_label", "label")).alias("label"),
-            F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("_changed"),
-        ).checkpoint()
+        nxt = save(
+            labels.join(proposed, "CRASH_ID", "left").select(
+                "CRASH_ID",
+                F.least("label", F.coalesce("new_label", "label")).alias("label"),
+                F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("_changed"),
+            ),
+            f"labels-{step}",
+        )
         labels = nxt.drop("_changed")
+        delete_own_folder(spark, previous)  # the round before is no longer read
+        previous = f"{scratch}/labels-{step}"
         if nxt.where("_changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (scratch data only)."""
+    p, fs = _hadoop_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's intermediate tables, under the shared folder."""
+    return os.path.join(shared_dir(spark), "scratch", f"{name}-{uuid.uuid4().hex}")
+
+
 def output_root(spark: SparkSession) -> str:
     d = spark.conf.get(OUTPUT_DIR_SETTING, None)
     return d if d else os.path.join(shared_dir(spark), "crashlens")
