@@ -14,10 +14,11 @@ what it read, so exact repeats and hot keys (the placeholder crash holds a
 tenth of all persons) collapse map-side and each task sends at most one row
 per key across the network.
 
-`least_row_per_key_where` computes several filtered de-duplications in one
-pass as a grouped `min` over a struct of (NULL flag, value) pairs; Spark runs
-it as a partial aggregation before the shuffle and a final one after, so it
-also combines map-side.
+`least_rows_flagged` computes several filtered de-duplications with one
+shuffle and one sort, after a map-side-combined removal of exact copies.
+
+`order_struct` builds the (NULL flag, value) struct whose `min` is the least
+row; streaming jobs keep it as per-key state, where windows are not available.
 """
 
 from __future__ import annotations
@@ -58,58 +59,45 @@ def least_row_per_key(
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def least_row_per_key_where(
+def least_rows_flagged(
     df: DataFrame,
     keys: Sequence[str],
-    variants: dict[str, Column | None],
+    variants: dict[str, Column],
     order: Sequence[str] | None = None,
-    extra_min: dict[str, Column] | None = None,
+    per_key_min: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Several de-duplications of `df` in one shuffle.
-
-    For each named variant (a row filter applied before choosing, or None for
-    no filter) the result holds a struct column of that name: the least row of
-    the key among the rows passing the filter, or NULL when none passes.  This
-    lets one aggregation serve reports that filter before de-duplicating in
-    different ways.  `extra_min` adds, per named expression, its per-key
-    minimum (NULLs skipped) to the same pass.
-    Use `expand_variant` to turn a variant back into rows.
+    """Several filtered de-duplications of `df` from one shuffle and one sort.
+
+    For every named variant (a row filter applied before choosing) the least
+    row of each key among the rows passing the filter is marked with a boolean
+    column `_in_<name>`; `_in_all` marks the least row with no filter.  The
+    result holds every row kept by at least one variant, so a variant is
+    `where("_in_<name>")`.  `per_key_min` adds, per named expression, its
+    minimum over the key's rows (NULLs skipped) as a column.
+
+    Exact copies are removed first by a hash aggregation, which combines them
+    map-side, so a key with very many copies costs one row per task.  The rows
+    of each key are then numbered once in `order`; a variant's row is the
+    lowest number among the rows passing its filter.
     """
     keys = list(keys)
     order = [c for c in df.columns if c not in keys] if order is None else list(order)
     carry = [c for c in df.columns if c not in keys and c not in order]
-    # Build the row struct and the filter flags once per row, then aggregate;
-    # the sort-based aggregation does not share sub-expressions between the
-    # variants by itself.
-    extra_min = extra_min or {}
-    staged = df.select(
-        *keys,
-        *[e.alias(name) for name, e in extra_min.items()],
-        order_struct(order, carry).alias("_row"),
-        *[(F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))).alias(f"_keep_{name}")
-          for name, pred in variants.items()],
-    )
-    aggs = [
-        F.min(F.when(F.col(f"_keep_{name}"), F.col("_row"))).alias(name)
-        for name in variants
+    distinct = df.dropDuplicates()
+    ordered = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order + carry])
+    whole_key = Window.partitionBy(*keys)
+    numbered = distinct.withColumn(_RANK, F.row_number().over(ordered))
+    lowest = {f"_m_{name}": F.min(F.when(pred, F.col(_RANK))).over(whole_key) for name, pred in variants.items()}
+    extra = {name: F.min(e).over(whole_key) for name, e in (per_key_min or {}).items()}
+    marked = numbered.withColumns({**lowest, **extra})
+    flags = [(F.col(_RANK) == 1).alias("_in_all")] + [
+        F.coalesce(F.col(_RANK) == F.col(f"_m_{name}"), F.lit(False)).alias(f"_in_{name}") for name in variants
     ]
-    return staged.groupBy(*keys).agg(*aggs, *[F.min(name).alias(name) for name in extra_min])
-
-
-def expand_variant(
-    picked: DataFrame, variant: str, columns: Sequence[str], keys: Sequence[str],
-    order: Sequence[str] | None = None,
-) -> DataFrame:
-    """Rows of one variant made by `least_row_per_key_where`, with `columns` as in the source."""
-    keys = list(keys)
-    order = [c for c in columns if c not in keys] if order is None else list(order)
-    carry = [c for c in columns if c not in keys and c not in order]
-    out: dict[str, Column] = {k: F.col(k) for k in keys}
-    for i, c in enumerate(order):
-        out[c] = F.col(f"{variant}._v{i}").alias(c)
-    for j, c in enumerate(carry):
-        out[c] = F.col(f"{variant}._c{j}").alias(c)
-    return picked.where(F.col(variant).isNotNull()).select(*[out[c] for c in columns])
+    out = marked.select(*df.columns, *extra, *flags)
+    keep = F.col("_in_all")
+    for name in variants:
+        keep = keep | F.col(f"_in_{name}")
+    return out.where(keep)
 
 
 def first_per_key_by(

@@ -3,10 +3,10 @@
 Reports filter before de-duplicating in different ways (report 3 drops the
 `NA` state first, report 4 the `NA` make, and so on), so one de-duplicated
 table cannot serve them all.  `KeptRows` de-duplicates on demand, variant by
-variant.  `SharedKeptRows` computes every variant of a table in a single
-aggregation (one shuffle per table), writes it once to the shared folder, and
-serves all variants from that table, so a batch of reports reads and shuffles
-each input table once.
+variant.  `SharedKeptRows` computes every variant of a table at once (one shuffle and
+one sort per table, see `least_rows_flagged`), writes the kept rows with one
+flag per variant to the shared folder, and serves all variants from that
+table, so a batch of reports reads and shuffles each input table once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import not_placeholder
-from crashlens.operators.dedup import expand_variant, least_row_per_key, least_row_per_key_where
+from crashlens.operators.dedup import least_row_per_key, least_rows_flagged
 from crashlens.schema import (
     BODY_STYLE_PLACEHOLDERS,
     ETHNICITY_PLACEHOLDERS,
@@ -90,7 +90,7 @@ class KeptRows:
 
 
 class SharedKeptRows(KeptRows):
-    """Every variant of each table from one aggregation per table, written once.
+    """Every variant of each table from one pass per table, written once.
 
     `folder` must be reachable by every executor (the session's checkpoint
     folder); each instance writes under a fresh sub-folder of it.
@@ -109,54 +109,22 @@ class SharedKeptRows(KeptRows):
             self._tables[name] = self._persons.sparkSession.read.parquet(path)
         return self._tables[name]
 
-    @staticmethod
-    def _compact(picked: DataFrame, keys, filters, extra=()) -> DataFrame:
-        """Store a filtered variant only where it differs from the unfiltered row.
-
-        Usually the least row passes a report's filter, so the variant equals it;
-        keeping a flag plus the differing rows writes about one row per key
-        instead of one per variant.
-        """
-        cols = [*keys, "all", *extra]
-        for name in filters:
-            cols.append(F.col(name).isNotNull().alias(f"_has_{name}"))
-            cols.append(F.when(~F.col(name).eqNullSafe(F.col("all")), F.col(name)).alias(name))
-        return picked.select(*cols)
-
     def _person_variants(self) -> DataFrame:
         def build():
-            filters = person_filters()
             # Lowest known ethnicity of each person key, for the unit pick below.
             eth = F.when(_known_ethnicity(), F.col("PRSN_ETHNICITY_ID"))
-            picked = least_row_per_key_where(
-                self._persons, PERSON_KEY, {"all": None, **filters}, extra_min={"_eth": eth}
-            )
-            return self._compact(picked, PERSON_KEY, filters, extra=["_eth"])
+            return least_rows_flagged(self._persons, PERSON_KEY, person_filters(), per_key_min={"_eth": eth})
 
         return self._table("persons", build)
 
     def _unit_variants(self) -> DataFrame:
-        def build():
-            filters = unit_filters()
-            picked = least_row_per_key_where(self._units, UNIT_KEY, {"all": None, **filters})
-            return self._compact(picked, UNIT_KEY, filters)
-
-        return self._table("units", build)
-
-    @staticmethod
-    def _expand(table: DataFrame, variant: str | None, columns, keys) -> DataFrame:
-        if variant is None:
-            return expand_variant(table, "all", columns, keys)
-        chosen = table.where(F.col(f"_has_{variant}")).select(
-            *keys, F.coalesce(F.col(variant), F.col("all")).alias("_chosen")
-        )
-        return expand_variant(chosen, "_chosen", columns, keys)
+        return self._table("units", lambda: least_rows_flagged(self._units, UNIT_KEY, unit_filters()))
 
     def persons(self, variant: str | None = None) -> DataFrame:
-        return self._expand(self._person_variants(), variant, PERSONS.names, PERSON_KEY)
+        return self._person_variants().where(F.col(f"_in_{variant or 'all'}")).select(*PERSONS.names)
 
     def units(self, variant: str | None = None) -> DataFrame:
-        return self._expand(self._unit_variants(), variant, UNITS.names, UNIT_KEY)
+        return self._unit_variants().where(F.col(f"_in_{variant or 'all'}")).select(*UNITS.names)
 
     def charges(self) -> DataFrame:
         return self._table("charges", super().charges)
@@ -165,7 +133,7 @@ class SharedKeptRows(KeptRows):
         return self._table("notes", super().notes)
 
     def unit_ethnicity(self) -> DataFrame:
-        known = self._person_variants().where(F.col("_eth").isNotNull()).select(
+        known = self._person_variants().where(F.col("_in_all") & F.col("_eth").isNotNull()).select(
             *UNIT_KEY, "PRSN_NBR", F.col("_eth").alias("PRSN_ETHNICITY_ID")
         )
         return least_row_per_key(known, UNIT_KEY, order=["PRSN_NBR", "PRSN_ETHNICITY_ID"])

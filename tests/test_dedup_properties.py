@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from crashlens.operators.dedup import least_row_per_key, least_row_per_key_where, expand_variant
+from crashlens.operators.dedup import least_row_per_key, least_rows_flagged
 from crashlens.schema import PERSON_KEY, PERSONS, UNIT_KEY
 from crashlens.sources.tables import read_table
 from tests.conftest import bag
@@ -50,8 +50,8 @@ def test_null_keys_group_together(spark):
 def test_shared_variants_equal_separate_dedups(spark, odd):
     persons = read_table(spark, odd, "persons")
     pred = F.col("DRVR_ZIP").isNotNull()
-    picked = least_row_per_key_where(persons, PERSON_KEY, {"all": None, "zip": pred})
+    flagged = least_rows_flagged(persons.unionAll(persons), PERSON_KEY, {"zip": pred})
     for name, filt in (("all", None), ("zip", pred)):
         want = least_row_per_key(persons if filt is None else persons.where(filt), PERSON_KEY)
-        got = expand_variant(picked, name, PERSONS.names, PERSON_KEY)
+        got = flagged.where(f"_in_{name}").select(*PERSONS.names)
         assert bag(got.collect()) == bag(want.collect())
