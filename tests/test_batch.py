@@ -29,3 +29,30 @@ def test_requests_are_checked_before_running(spark):
     df = requests(spark, ["2,1,2", "3,9", "", None, "1,,2"])
     got = {r.REQUEST_ID: (r.valid, r.offending_token) for r in request_checks(df).collect()}
     assert got == {1: (True, None), 2: (False, "9"), 3: (False, ""), 4: (False, ""), 5: (False, "")}
+
+
+def test_publishing_twice_replaces_the_tables(spark, sf_small):
+    from crashlens.plans.batch import REPORT_NAMES, publish_report_tables
+    from crashlens.sources.sink import output_path
+    from crashlens.sources.tables import Extract
+
+    x = Extract(spark, sf_small)
+    first = sorted(tuple(r) for r in publish_report_tables(spark, x).collect())
+    second = sorted(tuple(r) for r in publish_report_tables(spark, x).collect())
+    assert first == second and [r[0] for r in first] == list(REPORT_NAMES)
+    for rid, name, rows in second:
+        assert spark.read.parquet(output_path(spark, name, x.tag)).count() == rows
+
+
+def test_batch_lists_rejected_requests_before_answering(spark, sf_small):
+    from crashlens.plans.batch import report_batch
+    from crashlens.sources.sink import output_path
+    from crashlens.sources.tables import Extract
+
+    x = Extract(spark, sf_small)
+    result = report_batch(spark, x)
+    checks = spark.read.parquet(output_path(spark, "report_requests_checked", x.tag))
+    rejected = {r.REQUEST_ID for r in checks.where("NOT valid").collect()}
+    answered = {r.REQUEST_ID for r in result.select("REQUEST_ID").distinct().collect()}
+    assert rejected and not (rejected & answered)
+    assert all(r.offending_token is not None for r in checks.where("NOT valid").collect())
