@@ -150,13 +150,16 @@ def report_batch(spark: SparkSession, extract: Extract) -> DataFrame:
             F.lit(None).cast("string").alias("item"), F.lit(None).cast("bigint").alias("value"),
         ).limit(0)
         return publish(empty, "report_batch", spark, extract.tag)
-    rows = all_report_rows(shared_kept_rows(extract), ids)
+    kept = shared_kept_rows(extract)
+    rows = all_report_rows(kept, ids)
     n_wanted = wanted.count()
     side = F.broadcast(wanted) if n_wanted <= BROADCAST_TOKEN_LIMIT else wanted
     result = side.join(rows, "report_id", "inner").select(
         "REQUEST_ID", "position", "report_id", "rank", "group_key", "item", "value"
     )
-    return publish(result, "report_batch", spark, extract.tag)
+    written = publish(result, "report_batch", spark, extract.tag)
+    kept.release()
+    return written
 
 
 def publish_report_tables(spark: SparkSession, extract: Extract) -> DataFrame:
@@ -167,6 +170,7 @@ def publish_report_tables(spark: SparkSession, extract: Extract) -> DataFrame:
     for rid, name in REPORT_NAMES.items():
         written = publish(REPORT_BUILDERS[rid](kept), name, spark, extract.tag)
         summary.append((rid, name, written.count()))
+    kept.release()
     return spark.createDataFrame(summary, "report_id int, report_name string, row_count bigint")
 
 

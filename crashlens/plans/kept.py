@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import not_placeholder
 from crashlens.operators.dedup import least_row_per_key, least_rows_flagged
+from crashlens.sources.sink import delete_own_folder
 from crashlens.schema import (
     BODY_STYLE_PLACEHOLDERS,
     ETHNICITY_PLACEHOLDERS,
@@ -102,6 +103,11 @@ class SharedKeptRows(KeptRows):
         self._folder = f"{folder.rstrip('/')}/kept-{uuid.uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
 
+    def release(self) -> None:
+        """Delete the tables this instance wrote; call once results that read them are written."""
+        delete_own_folder(self._persons.sparkSession, self._folder)
+        self._tables.clear()
+
     def _table(self, name: str, build) -> DataFrame:
         if name not in self._tables:
             path = f"{self._folder}/{name}"

@@ -252,6 +252,7 @@ def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], f
             F.col("report_id").alias("position"), "report_id", "rank", "group_key", "item", "value"
         )
         write_table(rows, reports_path)
+        kept.release()
 
     def envelope(name: str) -> DataFrame:
         cols = [
