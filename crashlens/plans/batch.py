@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import strip_space
+from crashlens.operators.joins import join_spreading_hot_keys
 from crashlens.plans import reports
 from crashlens.plans.kept import KeptRows, SharedKeptRows
-from crashlens.sources.sink import output_path, publish, shared_dir, write_table
+from crashlens.sources.sink import publish, shared_dir
 from crashlens.sources.tables import Extract
 
 # Report numbers and names, in the order they are listed and published.
@@ -138,11 +139,11 @@ def report_batch(spark: SparkSession, extract: Extract) -> DataFrame:
     wanted = split_request_tokens(extract.report_requests).join(valid, "REQUEST_ID", "left_semi").select(
         "REQUEST_ID", "position", "report_id"
     )
-    wanted_path = output_path(spark, "report_batch_wanted", extract.tag)
-    write_table(wanted, wanted_path)
-    wanted = spark.read.parquet(wanted_path)
-    # At most eight distinct ids: a bounded collect decides which reports run.
-    ids = sorted(r[0] for r in wanted.select("report_id").distinct().collect())
+    # One row per requested report id (at most eight): which reports run, and
+    # how many (request, position) pairs ask for them.
+    counts = wanted.groupBy("report_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_report = {r.report_id: r.n for r in counts}
+    ids = sorted(per_report)
     if not ids:
         empty = wanted.select(
             "REQUEST_ID", "position", "report_id",
@@ -150,13 +151,15 @@ def report_batch(spark: SparkSession, extract: Extract) -> DataFrame:
             F.lit(None).cast("string").alias("item"), F.lit(None).cast("bigint").alias("value"),
         ).limit(0)
         return publish(empty, "report_batch", spark, extract.tag)
+    n_wanted = sum(per_report.values())
     kept = shared_kept_rows(extract)
     rows = all_report_rows(kept, ids)
-    n_wanted = wanted.count()
-    side = F.broadcast(wanted) if n_wanted <= BROADCAST_TOKEN_LIMIT else wanted
-    result = side.join(rows, "report_id", "inner").select(
-        "REQUEST_ID", "position", "report_id", "rank", "group_key", "item", "value"
-    )
+    if n_wanted <= BROADCAST_TOKEN_LIMIT:
+        joined = F.broadcast(wanted).join(rows, "report_id", "inner")
+    else:
+        # Only eight join keys: spread the report rows of each heavy report id.
+        joined = join_spreading_hot_keys(rows, wanted, ["report_id"], "inner")
+    result = joined.select("REQUEST_ID", "position", "report_id", "rank", "group_key", "item", "value")
     written = publish(result, "report_batch", spark, extract.tag)
     kept.release()
     return written
