@@ -50,7 +50,7 @@ def unit_filters() -> dict[str, Column]:
     }
 
 
-def _known_ethnicity() -> Column:
+def known_ethnicity() -> Column:
     return not_placeholder("PRSN_ETHNICITY_ID", ETHNICITY_PLACEHOLDERS)
 
 
@@ -86,11 +86,66 @@ class KeptRows:
         """Per unit key, the person chosen to represent it among raw rows with a
         known ethnicity: lowest PRSN_NBR (NULL last), then lowest ethnicity.
         Columns CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_ETHNICITY_ID."""
-        known = self._persons.where(_known_ethnicity()).select(*UNIT_KEY, "PRSN_NBR", "PRSN_ETHNICITY_ID")
+        known = self._persons.where(known_ethnicity()).select(*UNIT_KEY, "PRSN_NBR", "PRSN_ETHNICITY_ID")
         return least_row_per_key(known, UNIT_KEY, order=["PRSN_NBR", "PRSN_ETHNICITY_ID"])
 
 
-class SharedKeptRows(KeptRows):
+def flag_person_rows(persons: DataFrame, eth_candidate: Column | None = None) -> DataFrame:
+    """Kept person rows with one `_in_<variant>` flag per report filter, plus `_eth`.
+
+    `_eth` is the lowest known ethnicity over the key's rows (for the
+    one-person-per-unit pick); `eth_candidate` overrides the per-row value it
+    is taken from, so a table of earlier kept rows can carry its own minimum.
+    """
+    eth = F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")) if eth_candidate is None else eth_candidate
+    flagged = least_rows_flagged(
+        persons, PERSON_KEY, person_filters(), order=PERSONS.non_key, per_key_min={"_eth": eth}
+    )
+    return flagged.select(*PERSONS.names, "_eth", *[c for c in flagged.columns if c.startswith("_in_")])
+
+
+def flag_unit_rows(units: DataFrame) -> DataFrame:
+    """Kept unit rows with one `_in_<variant>` flag per report filter."""
+    flagged = least_rows_flagged(units, UNIT_KEY, unit_filters(), order=UNITS.non_key)
+    return flagged.select(*UNITS.names, *[c for c in flagged.columns if c.startswith("_in_")])
+
+
+class FlaggedKeptRows(KeptRows):
+    """Serves the reports from kept tables that already exist.
+
+    `persons` and `units` are flagged rows (`flag_person_rows`,
+    `flag_unit_rows`); `charges` and `damages` hold one row per key.
+    """
+
+    def __init__(self, persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame):
+        super().__init__(persons, units, charges, damages)
+
+    def _person_variants(self) -> DataFrame:
+        return self._persons
+
+    def _unit_variants(self) -> DataFrame:
+        return self._units
+
+    def persons(self, variant: str | None = None) -> DataFrame:
+        return self._person_variants().where(F.col(f"_in_{variant or 'all'}")).select(*PERSONS.names)
+
+    def units(self, variant: str | None = None) -> DataFrame:
+        return self._unit_variants().where(F.col(f"_in_{variant or 'all'}")).select(*UNITS.names)
+
+    def charges(self) -> DataFrame:
+        return self._charges.select(*PERSON_KEY, "CHARGE")
+
+    def notes(self) -> DataFrame:
+        return self._damages.select("CRASH_ID", "DAMAGED_PROPERTY")
+
+    def unit_ethnicity(self) -> DataFrame:
+        known = self._person_variants().where(F.col("_in_all") & F.col("_eth").isNotNull()).select(
+            *UNIT_KEY, "PRSN_NBR", F.col("_eth").alias("PRSN_ETHNICITY_ID")
+        )
+        return least_row_per_key(known, UNIT_KEY, order=["PRSN_NBR", "PRSN_ETHNICITY_ID"])
+
+
+class SharedKeptRows(FlaggedKeptRows):
     """Every variant of each table from one pass per table, written once.
 
     `folder` must be reachable by every executor (the session's checkpoint
@@ -100,46 +155,30 @@ class SharedKeptRows(KeptRows):
     def __init__(self, persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame,
                  folder: str):
         super().__init__(persons, units, charges, damages)
+        self._spark = persons.sparkSession
         self._folder = f"{folder.rstrip('/')}/kept-{uuid.uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
 
     def release(self) -> None:
         """Delete the tables this instance wrote; call once results that read them are written."""
-        delete_own_folder(self._persons.sparkSession, self._folder)
+        delete_own_folder(self._spark, self._folder)
         self._tables.clear()
 
     def _table(self, name: str, build) -> DataFrame:
         if name not in self._tables:
             path = f"{self._folder}/{name}"
             build().write.mode("errorifexists").parquet(path)
-            self._tables[name] = self._persons.sparkSession.read.parquet(path)
+            self._tables[name] = self._spark.read.parquet(path)
         return self._tables[name]
 
     def _person_variants(self) -> DataFrame:
-        def build():
-            # Lowest known ethnicity of each person key, for the unit pick below.
-            eth = F.when(_known_ethnicity(), F.col("PRSN_ETHNICITY_ID"))
-            return least_rows_flagged(self._persons, PERSON_KEY, person_filters(), per_key_min={"_eth": eth})
-
-        return self._table("persons", build)
+        return self._table("persons", lambda: flag_person_rows(self._persons))
 
     def _unit_variants(self) -> DataFrame:
-        return self._table("units", lambda: least_rows_flagged(self._units, UNIT_KEY, unit_filters()))
-
-    def persons(self, variant: str | None = None) -> DataFrame:
-        return self._person_variants().where(F.col(f"_in_{variant or 'all'}")).select(*PERSONS.names)
-
-    def units(self, variant: str | None = None) -> DataFrame:
-        return self._unit_variants().where(F.col(f"_in_{variant or 'all'}")).select(*UNITS.names)
+        return self._table("units", lambda: flag_unit_rows(self._units))
 
     def charges(self) -> DataFrame:
-        return self._table("charges", super().charges)
+        return self._table("charges", lambda: KeptRows(charges=self._charges).charges())
 
     def notes(self) -> DataFrame:
-        return self._table("notes", super().notes)
-
-    def unit_ethnicity(self) -> DataFrame:
-        known = self._person_variants().where(F.col("_in_all") & F.col("_eth").isNotNull()).select(
-            *UNIT_KEY, "PRSN_NBR", F.col("_eth").alias("PRSN_ETHNICITY_ID")
-        )
-        return least_row_per_key(known, UNIT_KEY, order=["PRSN_NBR", "PRSN_ETHNICITY_ID"])
+        return self._table("notes", lambda: KeptRows(damages=self._damages).notes())

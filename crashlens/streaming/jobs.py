@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from crashlens.functions.predicates import mentions, utc_date, utc_hour_start
 from crashlens.operators.dedup import order_struct
 from crashlens.plans.batch import all_report_rows
-from crashlens.plans.kept import SharedKeptRows
+from crashlens.operators.dedup import least_row_per_key
+from crashlens.plans.kept import FlaggedKeptRows, known_ethnicity, flag_person_rows, flag_unit_rows
 from crashlens.schema import PERSON_KEY, PERSONS, UNITS, spec
-from crashlens.sources.sink import list_children, output_path, path_exists, shared_dir, write_table
+from crashlens.sources.sink import delete_own_folder, list_children, output_path, path_exists, write_table
 from crashlens.sources.tables import Extract
 from crashlens.streaming.sources import read_stream, run_to_end
 
@@ -225,34 +226,96 @@ def stream_male_fatality_count_job(spark: SparkSession, root: str) -> DataFrame:
 REFRESH_TABLES = ("persons", "units", "charges", "damages")
 
 
+class _KeptState:
+    """Kept rows of one table, updated per stream batch and versioned by batch id.
+
+    A batch recomputes only the keys it touched, from their earlier kept rows
+    and the new rows; kept rows of other keys are carried over.  The new
+    version is written at `batch=<id>` (a replay rewrites the same version),
+    and versions this process wrote that no replay can need any more are
+    deleted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.spark = spark
+        self.folder = folder
+        self.name = name
+        self.table = spec(name)
+        self.keys = list(self.table.key)
+        self.written: list[int] = []
+
+    def _versions(self) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in list_children(self.spark, self.folder) if n.startswith("batch="))
+
+    def latest_before(self, batch_id: int) -> DataFrame | None:
+        earlier = [v for v in self._versions() if v < batch_id]
+        return self.spark.read.parquet(f"{self.folder}/batch={earlier[-1]}") if earlier else None
+
+    def _rebuild(self, earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """Kept rows of the touched keys from their earlier kept rows and the new rows."""
+        names = self.table.names
+        if self.name == "persons":
+            new = rows.select(*names, F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")).alias("_eth_in"))
+            if earlier is not None:
+                new = earlier.select(*names, F.col("_eth").alias("_eth_in")).unionByName(new)
+            return flag_person_rows(new, eth_candidate=F.col("_eth_in"))
+        both = rows.select(*names) if earlier is None else earlier.select(*names).unionByName(rows.select(*names))
+        if self.name == "units":
+            return flag_unit_rows(both)
+        return least_row_per_key(both, self.keys)
+
+    def update(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
+        before = self.latest_before(batch_id)
+        if rows.limit(1).count() == 0:
+            return before
+        if before is None:
+            nxt = self._rebuild(None, rows)
+        else:
+            touched = rows.select(*self.keys).distinct().alias("t")
+            same_key = [F.col(f"o.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
+            old_touched = before.alias("o").join(touched, same_key, "left_semi")
+            untouched = before.alias("o").join(touched, same_key, "left_anti")
+            nxt = untouched.unionByName(self._rebuild(old_touched, rows))
+        path = f"{self.folder}/batch={batch_id}"
+        write_table(nxt, path)
+        # Keep this version and the one it was built from (a replay of this
+        # batch reads that one); older versions written here are not needed.
+        for v in [v for v in self.written if v < batch_id][:-1]:
+            delete_own_folder(self.spark, f"{self.folder}/batch={v}")
+            self.written.remove(v)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        return self.spark.read.parquet(path)
+
+
+def _empty_kept(spark: SparkSession, name: str) -> DataFrame:
+    t = spec(name)
+    if name == "persons":
+        return flag_person_rows(spark.createDataFrame([], t.struct))
+    if name == "units":
+        return flag_unit_rows(spark.createDataFrame([], t.struct))
+    return spark.createDataFrame([], t.struct)
+
+
 def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Land every table's arrivals and republish the eight reports after every batch.
-
-    The four table streams are merged into one stream (each row wrapped in a
-    struct column named after its table, the others NULL), so one micro-batch
-    covers arrivals of all tables and triggers one refresh.  A batch's rows are
-    landed at `folder/landed/<table>/batch_id=<id>`, replacing what a replay of
-    the same batch wrote, so landed rows are exactly once.  The reports are
-    then recomputed over everything landed (one de-duplication per table,
-    shared by all eight) and `folder/reports` is rewritten.
+    """Keep the eight reports current while the four crash tables arrive as streams.
+
+    The table streams are merged into one (each row wrapped in a struct column
+    named after its table, the others NULL), so a micro-batch covers arrivals
+    of all tables.  Per batch, each table's kept rows are updated for the keys
+    the batch touched only (see `_KeptState`), and the eight reports are
+    recomputed from the kept rows and written to `folder/reports`.
     """
-    landed = f"{folder}/landed"
     reports_path = f"{folder}/reports"
     specs = {n: spec(n) for n in REFRESH_TABLES}
+    states = {n: _KeptState(spark, f"{folder}/kept/{n}", n) for n in REFRESH_TABLES}
 
-    def landed_table(name: str) -> DataFrame:
-        t = specs[name]
-        if not path_exists(spark, f"{landed}/{name}"):
-            return spark.createDataFrame([], t.struct)
-        return spark.read.schema(t.struct).parquet(f"{landed}/{name}").select(*t.names)
-
-    def refresh() -> None:
-        kept = SharedKeptRows(*(landed_table(n) for n in REFRESH_TABLES), folder=shared_dir(spark))
+    def publish_reports(kept_tables: dict[str, DataFrame]) -> None:
+        kept = FlaggedKeptRows(*(kept_tables[n] for n in REFRESH_TABLES))
         rows = all_report_rows(kept).select(
             F.col("report_id").alias("position"), "report_id", "rank", "group_key", "item", "value"
         )
         write_table(rows, reports_path)
-        kept.release()
 
     def envelope(name: str) -> DataFrame:
         cols = [
@@ -263,15 +326,17 @@ def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], f
 
     merged = reduce(DataFrame.unionByName, [envelope(n) for n in REFRESH_TABLES])
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        kept_tables = {}
         for name in REFRESH_TABLES:
             rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-            rows.write.mode("overwrite").parquet(f"{landed}/{name}/batch_id={batch_id}")
-        refresh()
+            current = states[name].update(batch_id, rows)
+            kept_tables[name] = current if current is not None else _empty_kept(spark, name)
+        publish_reports(kept_tables)
 
-    run_to_end(merged.writeStream.foreachBatch(land), f"{folder}/checkpoint")
+    run_to_end(merged.writeStream.foreachBatch(refresh), f"{folder}/checkpoint")
     if not path_exists(spark, reports_path):  # no batch at all: publish the reports of empty tables
-        refresh()
+        publish_reports({n: _empty_kept(spark, n) for n in REFRESH_TABLES})
     return spark.read.parquet(reports_path)
 
 

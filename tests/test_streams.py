@@ -100,3 +100,25 @@ def test_report_refresh_over_batches_and_restart_equals_batch_reports(spark, sf_
         F.col("report_id").alias("position"), "report_id", "rank", "group_key", "item", "value"
     )
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_kept_state_updated_per_batch_equals_one_pass(spark, odd):
+    from crashlens.plans.kept import flag_person_rows
+    from crashlens.streaming.jobs import _KeptState
+
+    persons = read_table(spark, odd, "persons")
+    state = _KeptState(spark, tempfile.mkdtemp(prefix="kept-state-"), "persons")
+    day = utc_date("LOAD_TS")
+    cuts = [F.lit(d).cast("date") for d in ("2021-06-01", "2022-01-01", "2022-07-01")]
+    parts = [
+        persons.where(day < cuts[0]),
+        persons.where((day >= cuts[0]) & (day < cuts[1])),
+        persons.where((day >= cuts[1]) & (day < cuts[2])),
+        persons.where(day >= cuts[2]),
+    ]
+    current = None
+    for batch_id, rows in enumerate(parts):
+        current = state.update(batch_id, rows)
+    # A replay of the last batch rewrites the same version.
+    current = state.update(len(parts) - 1, parts[-1])
+    assert bag(current.collect()) == bag(flag_person_rows(persons).collect())
