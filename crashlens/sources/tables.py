@@ -79,7 +79,7 @@ class Extract:
         """A short stable name for an extract folder, for per-source output folders."""
         import hashlib
 
-        norm = os.path.abspath(root).rstrip("/")
+        norm = root.rstrip("/") if "://" in root else os.path.abspath(root).rstrip("/")
         return f"{os.path.basename(norm)}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
 
     @property
