@@ -61,3 +61,29 @@ def join_spreading_hot_keys(
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
     return left.join(right, keys + ["_bucket"], how).drop("_bucket")
+
+
+# Up to this many distinct keys, a key list is broadcast to split a table.
+BROADCAST_KEYS = 2_000_000
+
+
+def split_by_keys(
+    df: DataFrame, key_rows: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(rows of `df` whose key is in `key_rows`, the other rows of `df`).
+
+    The distinct keys are counted first; a list of up to `BROADCAST_KEYS` keys
+    is broadcast, so the large table is split by a map-only filter without a
+    shuffle.  Longer lists are joined by a shuffle.  With `null_safe`, NULL
+    key values match each other.
+    """
+    keys = list(keys)
+    distinct = key_rows.select(*keys).distinct()
+    small = distinct.count() <= BROADCAST_KEYS
+    right = (F.broadcast(distinct) if small else distinct).alias("_k")
+    left = df.alias("_d")
+    if null_safe:
+        cond = [F.col(f"_d.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in keys]
+    else:
+        cond = [F.col(f"_d.{k}") == F.col(f"_k.{k}") for k in keys]
+    return left.join(right, cond, "left_semi"), left.join(right, cond, "left_anti")

@@ -13,7 +13,9 @@ Layout under the target folder:
 
 `merge` takes arriving rows, skips the days already merged (so replaying a
 batch changes nothing), and folds all remaining days into the latest snapshot
-in one aggregation: catching up after a stop costs one pass, not one per day.
+in one pass: catching up after a stop costs one pass, not one per day.  Only
+keys present in the new rows are re-decided; the rest of the snapshot is
+carried over.
 The progress table is written only after the new snapshot, so a stop in
 between leaves those days pending and the next run rebuilds the same snapshot.
 """
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import utc_date
 from crashlens.operators.dedup import first_per_key_by
+from crashlens.operators.joins import split_by_keys
 from crashlens.schema import PERSONS, UNITS, TableSpec
 from crashlens.sources.sink import output_path, path_exists
 from crashlens.sources.tables import Extract
@@ -82,7 +85,13 @@ class UpsertTable:
          .partitionBy("batch_date").parquet(self._path("quarantine")))
         version = 0 if last is None else last + 1
         fresh = pending.where(~bad).select(*self.table.names)
-        merged = latest_per_key(self.current().unionByName(fresh), self.keys)
+        if last is None:
+            merged = latest_per_key(fresh, self.keys)
+        else:
+            # Only keys present in the new rows can change; the others pass
+            # through unshuffled when the key list is small enough to broadcast.
+            touched, untouched = split_by_keys(self.current(), fresh, self.keys)
+            merged = untouched.unionByName(latest_per_key(touched.unionByName(fresh), self.keys))
         merged.write.mode("overwrite").parquet(self._path("snapshots", f"v={version}"))
         # Progress is written last: a stop before this point leaves the days pending.
         record = days.unionByName(pending_days.select("batch_date", F.lit(version).alias("version")))

@@ -18,6 +18,7 @@ from crashlens.functions.predicates import mentions, utc_date, utc_hour_start
 from crashlens.operators.dedup import order_struct
 from crashlens.plans.batch import all_report_rows
 from crashlens.operators.dedup import least_row_per_key
+from crashlens.operators.joins import split_by_keys
 from crashlens.plans.kept import FlaggedKeptRows, known_ethnicity, flag_person_rows, flag_unit_rows
 from crashlens.schema import PERSON_KEY, PERSONS, UNITS, spec
 from crashlens.sources.sink import delete_own_folder, list_children, output_path, path_exists, write_table
@@ -271,10 +272,7 @@ class _KeptState:
         if before is None:
             nxt = self._rebuild(None, rows)
         else:
-            touched = rows.select(*self.keys).distinct().alias("t")
-            same_key = [F.col(f"o.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
-            old_touched = before.alias("o").join(touched, same_key, "left_semi")
-            untouched = before.alias("o").join(touched, same_key, "left_anti")
+            old_touched, untouched = split_by_keys(before, rows, self.keys, null_safe=True)
             nxt = untouched.unionByName(self._rebuild(old_touched, rows))
         path = f"{self.folder}/batch={batch_id}"
         write_table(nxt, path)
