@@ -8,6 +8,7 @@ Parquet dataset per table.  Jobs whose product is a table write it with
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -244,7 +245,7 @@ def load_named_table_job(spark: SparkSession, root: str, name: str = "units") ->
 def csv_roundtrip_units_job(spark: SparkSession, root: str) -> DataFrame:
     """Write units as headed CSV under the output folder and read them back."""
     x = Extract(spark, root)
-    return csv_roundtrip(x.units, output_path(spark, "units_csv", x.tag), "units")
+    return csv_roundtrip(x.units, output_path(spark, "units_csv", x.tag, f"run-{uuid.uuid4().hex}"), "units")
 
 
 # Data quality ---------------------------------------------------------------------

@@ -32,10 +32,14 @@ def read_csv_headerless(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as headed CSV files under `path`, replacing earlier output."""
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write `df` as headed CSV files under `path`.
+
+    An existing folder is an error unless `replace` is set, in which case its
+    contents are replaced.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("overwrite" if replace else "errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

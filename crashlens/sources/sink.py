@@ -89,7 +89,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write `df` as a Parquet table at `path`, replacing what a previous run wrote."""
+    """Write `df` as a Parquet table at `path`, replacing what a previous run wrote.
+
+    Jobs call it only for their own result tables under the output folder,
+    whose contents a rerun is meant to replace.
+    """
     w = df.write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
