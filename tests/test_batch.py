@@ -67,3 +67,34 @@ def test_batch_without_broadcast_gives_the_same_rows(spark, sf_small, monkeypatc
     monkeypatch.setattr(batch_module, "BROADCAST_TOKEN_LIMIT", 0)
     shuffled_rows = sorted(tuple(r) for r in batch_module.report_batch(spark, x).collect())
     assert broadcast_rows == shuffled_rows
+
+
+def python_tokens(request_id, text):
+    """Plain-Python version of the token rules, for comparison."""
+    if text is None or text == "":
+        return []
+    out = []
+    for i, tok in enumerate(text.split(","), start=1):
+        stripped = tok.strip()
+        rid = int(stripped) if stripped in {"1", "2", "3", "4", "5", "6", "7", "8"} else None
+        out.append((request_id, i, tok if tok != "" else None, rid))
+    return out
+
+
+def test_tokens_match_python_on_random_requests(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up request texts from digits, separators and several kinds of space.
+    alphabet = st.sampled_from(list("0123456789,; x") + [" ", "\t", "　", "１"])
+    texts = st.one_of(st.none(), st.text(alphabet, max_size=12))
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(texts, max_size=8))
+    def check(items):
+        df = requests(spark, items)
+        got = sorted((tuple(r) for r in split_request_tokens(df).collect()), key=str)
+        want = sorted((t for i, text in enumerate(items, start=1) for t in python_tokens(i, text)), key=str)
+        assert got == want
+
+    check()
