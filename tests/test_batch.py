@@ -86,7 +86,7 @@ def test_tokens_match_python_on_random_requests(spark):
     from hypothesis import strategies as st
 
     # Made-up request texts from digits, separators and several kinds of space.
-    alphabet = st.sampled_from(list("0123456789,; x") + [" ", "\t", "　", "１"])
+    alphabet = st.sampled_from(list("0123456789,; x") + ["\u00a0", "\t", "\u3000", "\uff11"])
     texts = st.one_of(st.none(), st.text(alphabet, max_size=12))
 
     @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
