@@ -13,12 +13,12 @@ def requests(spark, items):
 
 def test_tokens_are_untrimmed_and_empty_is_null(spark):
     # Made-up request texts covering spaces, empty tokens and odd separators.
-    df = requests(spark, ["1, 2 ,,x", "", None, "1;2", " 5", "１", "08", " "])
+    df = requests(spark, ["1, 2 ,,x", "", None, "1;2", "\u00a05", "１", "08", " "])
     got = sorted(tuple(r) for r in split_request_tokens(df).collect())
     assert got == [
         (1, 1, "1", 1), (1, 2, " 2 ", 2), (1, 3, None, None), (1, 4, "x", None),
         (4, 1, "1;2", None),
-        (5, 1, " 5", 5),
+        (5, 1, "\u00a05", 5),
         (6, 1, "１", None),
         (7, 1, "08", None),
         (8, 1, " ", None),

@@ -26,7 +26,7 @@ def test_utc_date_and_hour_ignore_session_zone(spark, zone):
 
 
 def test_strip_space_removes_unicode_white_space(spark):
-    df = spark.createDataFrame([(" 5 ",), (" 1\t",), ("\u3000\uff18",), (None,)], "t string")
+    df = spark.createDataFrame([("\u00a05 ",), (" 1\t",), ("\u3000\uff18",), (None,)], "t string")
     assert [r[0] for r in df.select(strip_space("t")).collect()] == ["5", "1", "\uff18", None]
 
 

@@ -63,7 +63,7 @@ def test_unparseable_values_become_null(spark):
 
 def test_csv_roundtrip_is_lossless_on_odd_text(spark):
     # Made-up values that CSV writers commonly mangle.
-    texts = [None, "", " ", "  padded  ", 'say "hi", then\nleave', "Ünïcödé\r\nline", "null", "\\N", " "]
+    texts = [None, "", " ", "  padded  ", 'say "hi", then\nleave', "Ünïcödé\r\nline", "null", "\\N", "\u00a0"]
     rows = [(i, i, t) + (None,) * 11 + (None,) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, UNITS.struct).withColumn(
         "LOAD_TS", F.lit("2022-03-04 05:06:07.123456").cast("timestamp")
