@@ -263,9 +263,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         F.min("id").alias("id"), F.first("some").alias("some"), F.first("bands").alias("bands"), F.first("prints").alias("prints")
     )
     distinct = scratch.save(distinct, "distinct")
-    keys = distinct.where("some").select(F.explode("bands").alias("key"), "id", "prints")
-    shared = scratch.save(keys.select("key").groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    keys = distinct.where("some").select(F.explode("bands").alias("key"), "id")
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
     keys = scratch.save(keys.join(shared, "key", "left_semi"), "keys")
+    keys = keys.join(distinct.select("id", "prints"), "id")  # fingerprints move only for shared keys
     spread = keys.repartitionByRange(F.col("key"), F.col("prints"), F.col("id")).sortWithinPartitions("key", "prints", "id")
     found = scratch.save(_candidates(spread), "candidates")
     heads = found.where("b is null").select("key", "a").distinct()
