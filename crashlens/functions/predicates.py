@@ -44,7 +44,7 @@ def mentions(c: str | Column, text: str) -> Column:
 
 # A well-formed vehicle identification number: 17 characters, digits and
 # capital letters except I, O and Q.
-VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}$"
+VIN_PATTERN = r"\A[A-HJ-NPR-Z0-9]{17}\z"
 
 
 def well_formed_vin(c: str | Column = "VIN") -> Column:
@@ -63,7 +63,7 @@ def strip_space(c: str | Column) -> Column:
 
 def is_blank(c: str | Column) -> Column:
     """Text consisting only of spaces, the empty string included."""
-    return col_(c).rlike(r"^ *$")
+    return col_(c).rlike(r"\A *\z")
 
 
 _MICROS_PER_DAY = 86_400_000_000

@@ -1,12 +1,4 @@
-"""Equi-joins that stay balanced when a few keys hold a large share of rows.
-
-A plain shuffle join sends every row of a key to one task; when one crash id
-holds a third of a table, that task does a third of the work.  Here the keys
-of the large side with more than `hot_rows` rows are found first (a partial
-aggregation, cheap); their rows are spread over `spread` buckets, and the
-matching rows of the other side are copied into every bucket.  Other keys join
-as usual.  The result equals the plain join.
-"""
+"""Splitting a table by a list of keys."""
 
 from __future__ import annotations
 
@@ -15,73 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys with more rows than this on the large side are spread.
-HOT_ROWS = 1_000_000
-# Buckets a hot key's rows are spread over.
-SPREAD = 64
-# The hot-key list is broadcast only up to this many keys (it holds at most
-# rows / HOT_ROWS keys); beyond it the join falls back to the plain plan, which
-# adaptive execution still splits.
-MAX_HOT_KEYS = 100_000
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys of `df` with more than `hot_rows` rows."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > hot_rows).select(*keys)
-
-
-def join_spreading_hot_keys(
-    large: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_rows: int = HOT_ROWS,
-    spread: int = SPREAD,
-) -> DataFrame:
-    """`large.join(small, keys, how)` with hot keys of `large` spread over buckets.
-
-    `how` is "inner" or "left" (rows of `large` kept); both keep `large`'s rows
-    whole, so spreading them is safe.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"join type {how!r} cannot spread the large side")
-    keys = list(keys)
-    hot = hot_keys(large, keys, hot_rows)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
-        return large.join(small, keys, how)
-    marks = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    bucket = F.pmod(F.monotonically_increasing_id(), F.lit(spread)).cast("int")
-    left = large.join(marks, keys, "left").withColumn(
-        "_bucket", F.when(F.col("_hot"), bucket).otherwise(F.lit(0))
-    ).drop("_hot")
-    right = small.join(marks, keys, "left").withColumn(
-        "_bucket",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    return left.join(right, keys + ["_bucket"], how).drop("_bucket")
-
-
-# Up to this many distinct keys, a key list is broadcast to split a table.
-BROADCAST_KEYS = 2_000_000
-
 
 def split_by_keys(
     df: DataFrame, key_rows: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(rows of `df` whose key is in `key_rows`, the other rows of `df`).
 
-    The distinct keys are counted first; a list of up to `BROADCAST_KEYS` keys
-    is broadcast, so the large table is split by a map-only filter without a
-    shuffle.  Longer lists are joined by a shuffle.  With `null_safe`, NULL
-    key values match each other.
+    With `null_safe`, NULL key values match each other.  Adaptive execution
+    sends the keys to all tasks when they turn out small.
     """
     keys = list(keys)
-    distinct = key_rows.select(*keys).distinct()
-    small = distinct.count() <= BROADCAST_KEYS
-    right = (F.broadcast(distinct) if small else distinct).alias("_k")
-    left = df.alias("_d")
+    left, right = df.alias("_d"), key_rows.select(*keys).distinct().alias("_k")
     if null_safe:
         cond = [F.col(f"_d.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in keys]
     else:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import equals, mentions, not_placeholder, one_of
-from crashlens.operators.joins import join_spreading_hot_keys
 from crashlens.operators.ranking import top_k, top_per_group
 from crashlens.plans import sql_text as q
 from crashlens.plans.reports import dedup_persons, dedup_units
@@ -106,9 +105,7 @@ def units_with_damage_notes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Every kept unit paired with every damages row of its crash (u x n per crash)."""
     kept = dedup_units(units).select(*UNIT_KEY)
     notes = damages.select("CRASH_ID", "DAMAGED_PROPERTY")
-    # Notes are the side that can pile up on one crash; its hot crashes are spread.
-    joined = join_spreading_hot_keys(notes, kept, ["CRASH_ID"], "inner")
-    return joined.select("CRASH_ID", "UNIT_NBR", "DAMAGED_PROPERTY")
+    return notes.join(kept, "CRASH_ID").select("CRASH_ID", "UNIT_NBR", "DAMAGED_PROPERTY")
 
 
 def persons_with_units(persons: DataFrame, units: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import strip_space
-from crashlens.operators.joins import join_spreading_hot_keys
 from crashlens.plans import reports
 from crashlens.plans.kept import KeptRows, SharedKeptRows
 from crashlens.sources.sink import publish, shared_dir
@@ -43,10 +42,6 @@ REPORT_BUILDERS: dict[int, Callable[[KeptRows], DataFrame]] = {
     8: reports.top_speeding_makes_from,
 }
 
-# Above this many requested (request, position) pairs, the pairs are joined to
-# the report rows by a shuffle instead of being broadcast.
-BROADCAST_TOKEN_LIMIT = 100_000
-
 _VALID_TOKENS = [str(i) for i in REPORT_NAMES]
 
 
@@ -151,15 +146,9 @@ def report_batch(spark: SparkSession, extract: Extract) -> DataFrame:
             F.lit(None).cast("string").alias("item"), F.lit(None).cast("bigint").alias("value"),
         ).limit(0)
         return publish(empty, "report_batch", spark, extract.tag)
-    n_wanted = sum(per_report.values())
     kept = shared_kept_rows(extract)
     rows = all_report_rows(kept, ids)
-    if n_wanted <= BROADCAST_TOKEN_LIMIT:
-        joined = F.broadcast(wanted).join(rows, "report_id", "inner")
-    else:
-        # Only eight join keys: spread the report rows of each heavy report id.
-        joined = join_spreading_hot_keys(rows, wanted, ["report_id"], "inner")
-    result = joined.select("REQUEST_ID", "position", "report_id", "rank", "group_key", "item", "value")
+    result = wanted.join(rows, "report_id").select("REQUEST_ID", "position", "report_id", "rank", "group_key", "item", "value")
     written = publish(result, "report_batch", spark, extract.tag)
     kept.release()
     return written

@@ -41,15 +41,20 @@ def driver_age_severity(persons: DataFrame) -> DataFrame:
     )
 
 
+def _some(count: str):
+    """Whether a count is above zero; NULL is not."""
+    return F.coalesce(F.col(count) > 0, F.lit(False))
+
+
 def licence_label_outcomes(units: DataFrame, endorsements: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Per licence endorsement or restriction label: units carrying it and how many had casualties.
 
     Columns: kind ('endorsement' or 'restriction'), label, unit_count (distinct
     kept units with the label), casualty_units (of those, units whose kept row
-    has injuries plus deaths above zero).
+    has an injury or a death).
     """
     kept = KeptRows(units=units).units().select(
-        *UNIT_KEY, F.coalesce((F.col("TOT_INJRY_CNT") + F.col("DEATH_CNT")) > 0, F.lit(False)).alias("_hurt")
+        *UNIT_KEY, (_some("TOT_INJRY_CNT") | _some("DEATH_CNT")).alias("_hurt")
     )
     labels = reduce(DataFrame.unionByName, [
         endorsements.select(F.lit("endorsement").alias("kind"), *UNIT_KEY, F.col("DRVR_LIC_ENDORS_ID").alias("label")),
@@ -70,6 +75,6 @@ LICENCE_LABEL_OUTCOMES_SQL = (
     "WITH l AS (SELECT DISTINCT 'endorsement' AS kind, CRASH_ID, UNIT_NBR, DRVR_LIC_ENDORS_ID AS label FROM endorsements "
     "UNION SELECT DISTINCT 'restriction', CRASH_ID, UNIT_NBR, DRVR_LIC_RESTRIC_ID FROM restrictions) "
     "SELECT kind, label, count(*) AS unit_count, "
-    "count(*) FILTER (WHERE coalesce(TOT_INJRY_CNT + DEATH_CNT > 0, false)) AS casualty_units "
+    "count(*) FILTER (WHERE coalesce(TOT_INJRY_CNT > 0, false) OR coalesce(DEATH_CNT > 0, false)) AS casualty_units "
     f"FROM l JOIN {q.dedup('units')} u USING (CRASH_ID, UNIT_NBR) GROUP BY kind, label"
 )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.schema import CRASH_TABLES
+from crashlens.sources.csv import TIMESTAMP_FORMAT
 from crashlens.sources.sink import output_path, write_table
 from crashlens.sources.tables import Extract, bind_declared, table_path
 
@@ -49,8 +50,9 @@ def ingest_crash_extract(spark: SparkSession, root: str, fmt: str = "parquet",
     counts = []
     for name, df in bound.items():
         status = F.when(quarantine_condition(name), F.lit("quarantine")).otherwise(F.lit("clean"))
-        write_table(df.withColumn("_status", status), f"{out}/tables/{name}", partition_by=["_status"])
-        written = spark.read.parquet(f"{out}/tables/{name}")
+        marked = df.withColumn("_status", status)
+        write_table(marked, f"{out}/tables/{name}", partition_by=["_status"])
+        written = spark.read.schema(marked.schema).parquet(f"{out}/tables/{name}")
         counts.append(
             written.groupBy().agg(
                 F.count(F.lit(1)).alias("rows_read"),
@@ -64,7 +66,7 @@ def ingest_crash_extract(spark: SparkSession, root: str, fmt: str = "parquet",
                 F.lit(name).alias("table_name"),
                 *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
                   for c, t in (("CRASH_ID", "bigint"), ("UNIT_NBR", "int"), ("PRSN_NBR", "int"))],
-                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
+                F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": TIMESTAMP_FORMAT}).alias("row"),
             )
         )
     write_table(reduce(DataFrame.unionByName, quarantined), f"{out}/quarantine")

@@ -33,6 +33,7 @@ from crashlens.plans.quality import (
 from crashlens.plans.vehicles import repeat_vins, vin_crash_components
 from crashlens.schema import CRASH_TABLES, PERSON_KEY, UNIT_KEY
 from crashlens.sources.csv import csv_roundtrip
+from crashlens.sources.csv import TIMESTAMP_FORMAT
 from crashlens.sources.sink import output_path, publish, write_table
 from crashlens.sources.tables import Extract, load_named_table
 
@@ -280,13 +281,21 @@ def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
             F.col("CRASH_ID"),
             (F.col("UNIT_NBR") if "UNIT_NBR" in df.columns else F.lit(None)).cast("int").alias("UNIT_NBR"),
             (F.col("PRSN_NBR") if "PRSN_NBR" in df.columns else F.lit(None)).cast("int").alias("PRSN_NBR"),
-            F.to_json(F.struct(*[c for c in df.columns if c != "_orphan"])).alias("row"),
+            F.to_json(F.struct(*[c for c in df.columns if c != "_orphan"]), {"timestampFormat": TIMESTAMP_FORMAT}).alias("row"),
         )
         for name, df in flagged.items()
     ]
-    write_table(reduce(DataFrame.unionByName, rows),
-                output_path(spark, "orphan_rows_quarantine", _tag(root)))
-    return orphan_rows(tables)
+    path = output_path(spark, "orphan_rows_quarantine", _tag(root))
+    write_table(reduce(DataFrame.unionByName, rows), path)
+    # The joins ran for the quarantine table; the orphans are counted there.
+    orphans = spark.read.parquet(path).groupBy("table_name").agg(F.count(F.lit(1)).alias("orphan_count"))
+    counts = reduce(DataFrame.unionByName, [
+        tables[name].groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in flagged
+    ])
+    return counts.join(orphans, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("orphan_count", F.lit(0)).cast("bigint").alias("orphan_count")
+    )
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions.predicates import is_blank, mentions
-from crashlens.operators.joins import join_spreading_hot_keys
 from crashlens.plans import sql_text as q
 from crashlens.plans.kept import KeptRows
 from crashlens.schema import CRASH_TABLES, PERSON_KEY, PROFILE_PLACEHOLDERS, UNIT_KEY
@@ -68,8 +67,12 @@ def column_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
             F.coalesce(F.sum(F.when(placeholder, F.col("n"))), F.lit(0)).cast("bigint").alias("placeholder_count"),
             F.count(F.col("value")).alias("distinct_count"),
         )
-        parts.append(per_column.select(F.lit(name).alias("table_name"), "column_name", "row_count",
-                                       "null_count", "placeholder_count", "distinct_count"))
+        measures = ("row_count", "null_count", "placeholder_count", "distinct_count")
+        # Columns of an empty table have no values to count; they get zeros.
+        every = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+        parts.append(every.join(per_column, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures]
+        ))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -159,7 +162,7 @@ def late_arrivals(tables: dict[str, DataFrame], hours: int = LATE_AFTER_HOURS) -
     # so a crash with very many copies sends one row per distinct load time.
     stamps = stamped.groupBy("table_name", "CRASH_ID", "LOAD_TS").agg(F.count(F.lit(1)).alias("n"))
     first = stamps.groupBy("CRASH_ID").agg(F.min("LOAD_TS").alias("first_load"))
-    late = join_spreading_hot_keys(stamps, first, ["CRASH_ID"], "inner").where(
+    late = stamps.join(first, "CRASH_ID").where(
         F.col("LOAD_TS") > F.col("first_load") + F.make_dt_interval(hours=F.lit(hours))
     )
     counts = late.groupBy("table_name").agg(

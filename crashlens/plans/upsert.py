@@ -8,16 +8,15 @@ are split into batches, on their order, or on a batch being merged twice.
 Layout under the target folder:
 
 * `snapshots/v=N/`: the merged table after merge N.
-* `progress/`: one row per merged day with the snapshot that first holds it.
-* `quarantine/batch_date=D/`: rows of day D with a NULL key column.
-
-`merge` takes arriving rows, skips the days already merged (so replaying a
-batch changes nothing), and folds all remaining days into the latest snapshot
-in one pass: catching up after a stop costs one pass, not one per day.  Only
-keys present in the new rows are re-decided; the rest of the snapshot is
-carried over.
-The progress table is written only after the new snapshot, so a stop in
-between leaves those days pending and the next run rebuilds the same snapshot.
+* `quarantine/v=N/`: rows of merge N with a NULL key column.
+* `progress/v=N/`: one row per load day seen so far with the merge that first
+  held it.  It is written last and marks merge N as complete.
+
+`merge` folds all arriving rows into the latest snapshot in one pass, also rows
+of days that were merged before: a day can arrive in parts, and merging a row
+twice changes nothing.  Only keys present in the new rows are re-decided; the
+rest of the snapshot is carried over.  Nothing complete is ever overwritten, so
+after a stop at any point the next merge starts from the last complete one.
 """
 
 from __future__ import annotations
@@ -32,9 +31,11 @@ from crashlens.functions.predicates import utc_date
 from crashlens.operators.dedup import first_per_key_by
 from crashlens.operators.joins import split_by_keys
 from crashlens.schema import PERSONS, UNITS, TableSpec
-from crashlens.sources.sink import output_path, path_exists
+from crashlens.sources.sink import list_children, output_path, path_exists
 from crashlens.sources.tables import Extract
 
+PROGRESS = "batch_date date, version int"
+
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row with the greatest LOAD_TS (NULL last), then the least row."""
@@ -54,50 +55,44 @@ class UpsertTable:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.folder, *parts)
 
+    def last_version(self) -> int | None:
+        """The number of the last complete merge."""
+        names = list_children(self.spark, self._path("progress"))
+        done = [int(n[2:]) for n in names if n.startswith("v=") and path_exists(self.spark, self._path("progress", n, "_SUCCESS"))]
+        return max(done, default=None)
+
     def merged_days(self) -> DataFrame:
         """batch_date, version of every day merged so far (one row per day)."""
-        if not path_exists(self.spark, self._path("progress")):
-            return self.spark.createDataFrame([], "batch_date date, version int")
-        return self.spark.read.parquet(self._path("progress"))
-
-    def _last_version(self):
-        return self.merged_days().agg(F.max("version")).first()[0]
+        last = self.last_version()
+        if last is None:
+            return self.spark.createDataFrame([], PROGRESS)
+        return self.spark.read.schema(PROGRESS).parquet(self._path("progress", f"v={last}"))
 
     def current(self) -> DataFrame:
-        """The target table as of the last completed merge."""
-        last = self._last_version()
+        """The target table as of the last complete merge."""
+        last = self.last_version()
         if last is None:
             return self.spark.createDataFrame([], self.table.struct)
         return self.spark.read.schema(self.table.struct).parquet(self._path("snapshots", f"v={last}"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Merge the days of `rows` not merged yet; return the current table."""
-        days = self.merged_days()
-        last = days.agg(F.max("version")).first()[0]
-        dated = rows.select(*self.table.names).withColumn("batch_date", utc_date("LOAD_TS"))
-        # The merged-day list is bounded by the calendar, so it is broadcast.
-        pending = dated.join(F.broadcast(days.select("batch_date")), "batch_date", "left_anti")
-        pending_days = pending.select("batch_date").distinct()
-        if pending_days.limit(1).count() == 0:
-            return self.current()
-        bad = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.keys])
-        (pending.where(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_date").parquet(self._path("quarantine")))
+        """Merge `rows` into the table; return the current table."""
+        last = self.last_version()
         version = 0 if last is None else last + 1
-        fresh = pending.where(~bad).select(*self.table.names)
+        rows = rows.select(*self.table.names)
+        bad = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.keys])
+        rows.where(bad).write.mode("overwrite").parquet(self._path("quarantine", f"v={version}"))
+        fresh = rows.where(~bad)
         if last is None:
             merged = latest_per_key(fresh, self.keys)
         else:
-            # Only keys present in the new rows can change; the others pass
-            # through unshuffled when the key list is small enough to broadcast.
+            # Only keys present in the new rows can change.
             touched, untouched = split_by_keys(self.current(), fresh, self.keys)
             merged = untouched.unionByName(latest_per_key(touched.unionByName(fresh), self.keys))
         merged.write.mode("overwrite").parquet(self._path("snapshots", f"v={version}"))
-        # Progress is written last: a stop before this point leaves the days pending.
-        record = days.unionByName(pending_days.select("batch_date", F.lit(version).alias("version")))
-        staged = self._path("progress_staged", f"v={version}")
-        record.write.mode("overwrite").parquet(staged)
-        self.spark.read.parquet(staged).write.mode("overwrite").parquet(self._path("progress"))
+        days = rows.select(utc_date("LOAD_TS").alias("batch_date"), F.lit(version).alias("version")).distinct()
+        days = self.merged_days().unionByName(days).groupBy("batch_date").agg(F.min("version").alias("version"))
+        days.write.mode("overwrite").parquet(self._path("progress", f"v={version}"))
         return self.current()
 
 

@@ -11,6 +11,8 @@ does not grow with the rounds and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from crashlens.plans import sql_text as q
 from crashlens.plans.reports import dedup_units
 from crashlens.sources.sink import delete_own_folder, scratch_folder
 
-MAX_ROUNDS = 10_000
-
 
 def vin_links(units: DataFrame) -> DataFrame:
     """Distinct (VIN, CRASH_ID) pairs of kept units with a well-formed VIN."""
@@ -56,7 +56,7 @@ def vin_crash_components(units: DataFrame) -> DataFrame:
     # Start: every crash labelled with itself.
     labels = save(edges.select("CRASH_ID").distinct().withColumn("label", F.col("CRASH_ID")), "labels-0")
     previous = f"{scratch}/labels-0"
-    for step in range(1, MAX_ROUNDS + 1):
+    for step in count(1):
         vin_min = edges.join(labels, "CRASH_ID").groupBy("VIN").agg(F.min("label").alias("vlabel"))
         proposed = edges.join(vin_min, "VIN").groupBy("CRASH_ID").agg(F.min("vlabel").alias("new_label"))
         nxt = save(

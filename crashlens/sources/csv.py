@@ -24,7 +24,7 @@ _NULL_MARK = "\u0000\u0001null"
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV with every column's type inferred from its values."""
-    return spark.read.options(header=True, inferSchema=True).csv(path)
+    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=True).csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str) -> DataFrame:

@@ -80,8 +80,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
+    """Where results and progress stay: the same folder for every application with the same settings.
+
+    Spark gives each application a folder of its own under the checkpoint
+    folder, so the configured folder itself is used.
+    """
     d = spark.conf.get(OUTPUT_DIR_SETTING, None)
-    return d if d else os.path.join(shared_dir(spark), "crashlens")
+    if d:
+        return d
+    return os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark), "crashlens")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.functions.predicates import mentions, utc_date, utc_hour_start
 from crashlens.operators.dedup import order_struct
@@ -26,6 +27,10 @@ from crashlens.sources.tables import Extract
 from crashlens.streaming.sources import read_stream, run_to_end
 
 
+#: Tasks that write one load date of a batch at most.
+SPREAD = 4
+
+
 def _folder(spark: SparkSession, job: str, root: str) -> str:
     return output_path(spark, "streams", job, Extract.source_tag(root))
 
@@ -40,7 +45,8 @@ def ingest_units_stream(spark: SparkSession, units: DataFrame, folder: str) -> D
     bad = F.col("CRASH_ID").isNull() | F.col("UNIT_NBR").isNull()
     dated = units.withColumn("LOAD_DATE", utc_date("LOAD_TS"))
     run_to_end(
-        dated.where(~bad).writeStream.format("parquet").partitionBy("LOAD_DATE")
+        # Few files per day: a day's rows meet in SPREAD tasks at most.
+        dated.where(~bad).repartition(F.col("LOAD_DATE"), F.pmod(F.xxhash64("CRASH_ID", "UNIT_NBR"), F.lit(SPREAD))).writeStream.format("parquet").partitionBy("LOAD_DATE")
         .option("path", f"{folder}/table").outputMode("append"),
         f"{folder}/checkpoints/table",
     )
@@ -48,7 +54,8 @@ def ingest_units_stream(spark: SparkSession, units: DataFrame, folder: str) -> D
         dated.where(bad).writeStream.format("parquet").option("path", f"{folder}/quarantine").outputMode("append"),
         f"{folder}/checkpoints/quarantine",
     )
-    return spark.read.parquet(f"{folder}/table").select(*UNITS.names, "LOAD_DATE")
+    schema = T.StructType([*UNITS.struct.fields, T.StructField("LOAD_DATE", T.DateType())])
+    return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
 def stream_ingest_units_job(spark: SparkSession, root: str) -> DataFrame:

@@ -58,17 +58,6 @@ def test_batch_lists_rejected_requests_before_answering(spark, sf_small):
     assert all(r.offending_token is not None for r in checks.where("NOT valid").collect())
 
 
-def test_batch_without_broadcast_gives_the_same_rows(spark, sf_small, monkeypatch):
-    import crashlens.plans.batch as batch_module
-    from crashlens.sources.tables import Extract
-
-    x = Extract(spark, sf_small)
-    broadcast_rows = sorted(tuple(r) for r in batch_module.report_batch(spark, x).collect())
-    monkeypatch.setattr(batch_module, "BROADCAST_TOKEN_LIMIT", 0)
-    shuffled_rows = sorted(tuple(r) for r in batch_module.report_batch(spark, x).collect())
-    assert broadcast_rows == shuffled_rows
-
-
 def python_tokens(request_id, text):
     """Plain-Python version of the token rules, for comparison."""
     if text is None or text == "":

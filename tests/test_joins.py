@@ -1,38 +1,14 @@
-"""Joins that spread hot keys return exactly the plain join."""
+"""Splitting by keys returns every row exactly once."""
 
 from __future__ import annotations
 
 import pytest
 
-from crashlens.operators.joins import join_spreading_hot_keys
-from tests.conftest import bag
+from crashlens.operators import joins
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_spread_join_equals_plain_join(spark, how):
-    # Made-up rows: crash 1 is hot on the large side, crash 3 has no match, crash NULL never matches.
-    large = spark.createDataFrame(
-        [(1, f"n{i % 3}") for i in range(40)] + [(2, "a"), (3, "b"), (None, "c")], "CRASH_ID bigint, note string"
-    )
-    small = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 0)], "CRASH_ID bigint, unit int")
-    plain = large.join(small, ["CRASH_ID"], how)
-    spread = join_spreading_hot_keys(large, small, ["CRASH_ID"], how, hot_rows=5, spread=4)
-    assert spread.columns == plain.columns
-    assert bag(spread.collect()) == bag(plain.collect())
-
-
-def test_other_join_types_are_refused(spark):
-    df = spark.createDataFrame([(1,)], "k int")
-    with pytest.raises(ValueError):
-        join_spreading_hot_keys(df, df, ["k"], "full_outer")
-
-
-@pytest.mark.parametrize("limit", [0, 1000])
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_split_by_keys_partitions_rows(spark, monkeypatch, limit, null_safe):
-    import crashlens.operators.joins as joins
-
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+def test_split_by_keys_partitions_rows(spark, null_safe):
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, None, "c"), (3, 1, "d"), (None, None, "e")],
                                "k1 int, k2 int, v string")
     keys = spark.createDataFrame([(1, 2), (2, None), (None, None), (9, 9)], "k1 int, k2 int")

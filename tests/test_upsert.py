@@ -27,3 +27,17 @@ def test_batches_replays_and_restarts_give_the_one_shot_answer(spark, sf_small):
     assert bag(target.merge(units).collect()) == want
     assert bag(target.merge(late).collect()) == want
     assert target.merged_days().count() == units.select(day.alias("d")).distinct().count()
+
+
+def test_days_in_parts_and_stops_lose_nothing(spark, sf_small):
+    units = read_table(spark, sf_small, "units")
+    want = bag(latest_per_key(units.where("CRASH_ID IS NOT NULL AND UNIT_NBR IS NOT NULL"), ["CRASH_ID", "UNIT_NBR"]).collect())
+    folder = tempfile.mkdtemp(prefix="upsert-")
+    morning = F.hour("LOAD_TS") < 12
+    UpsertTable(spark, folder, UNITS).merge(units.where(~morning))
+    # What merges leave behind that stopped after the snapshot, and while writing progress.
+    units.limit(3).write.parquet(f"{folder}/snapshots/v=1")
+    units.limit(0).select(F.lit(1).alias("x")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/progress/v=1")
+    again = UpsertTable(spark, folder, UNITS)
+    assert again.last_version() == 0
+    assert bag(again.merge(units.where(morning)).collect()) == want
