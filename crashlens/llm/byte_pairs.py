@@ -16,6 +16,7 @@ import base64
 import gc
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -29,8 +30,8 @@ from crashlens.llm.tables import read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: States kept before the table starts anew, and pieces remembered whole; both only save time.
-MOST_STATES = 600_000
-MOST_PIECES = 200_000
+MOST_STATES = 350_000
+MOST_PIECES = 120_000
 
 _NONE = -1  # before the first token
 _NEVER = 1 << 60
@@ -264,8 +265,12 @@ def token_ids(spark: SparkSession, text: Column, path: str | None = None, patter
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder = _coder(ranks.value, pattern)
-        return pa.array([coder.encode(x.as_py() or "") for x in texts], pa.list_(pa.int32()))
+        coder, flat, ends = _coder(ranks.value, pattern), array("i"), array("i", [0])
+        for x in texts:
+            flat.extend(coder.encode(x.as_py() or ""))
+            ends.append(len(flat))
+        values = pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)])
+        return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), values)
 
     return encode(text)
 
