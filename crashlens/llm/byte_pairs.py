@@ -29,9 +29,8 @@ from crashlens.llm.tables import read
 #: How texts are split for the .tiktoken rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: States kept before the table starts anew, and pieces remembered whole; both only save time.
-MOST_STATES = 350_000
-MOST_PIECES = 120_000
+#: States kept before the table starts anew; fewer take less memory (about 0.7 KB each) and more time.
+MOST_STATES = 600_000
 
 _NONE = -1  # before the first token
 _NEVER = 1 << 60
@@ -47,24 +46,25 @@ class BytePairs:
     and byte, with the tokens emitted on the way if there are any.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, states: int = MOST_STATES):
+        self._most = states
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._longer = {token[:k] for token in ranks for k in range(1, len(token))}
         self._split = regex.compile(pattern).findall
-        self._pairs: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._pieces: dict[str, tuple[int, ...]] = {}
         self._reset()
 
     @classmethod
-    def from_ranks(cls, data: bytes, pattern: str = PATTERN) -> BytePairs:
+    def from_ranks(cls, data: bytes, pattern: str = PATTERN, states: int = MOST_STATES) -> BytePairs:
         """From the contents of a rank file: a token in base64 and its rank on each line."""
         lines = (line.split() for line in data.splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern, states)
 
     def _reset(self) -> None:
         self._known_tails: dict[bytes, tuple] = {}
+        self._pairs: dict[int, bool] = {}
         self._numbers: dict[bytes, int] = {}
         self._keys: list[bytes] = []
         self._cuts: list[tuple[int, ...]] = []
@@ -192,9 +192,9 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; strings of special tokens are ordinary text."""
-        if len(self._keys) > MOST_STATES:
+        if len(self._keys) > self._most:
             self._reset()
-        if len(self._pieces) > MOST_PIECES:
+        if len(self._pieces) > self._most // 3:
             self._pieces.clear()
         known, out = self._pieces, []
         for piece in self._split(text):
@@ -236,14 +236,14 @@ def decode_stream(coder: BytePairs, ids: Iterable[Iterable[int]]) -> Iterator[st
         yield rest.decode("utf-8", "replace")
 
 
-_coders: dict[tuple[bytes, str], BytePairs] = {}
+_coders: dict[tuple[bytes, str, int], BytePairs] = {}
 
 
-def _coder(ranks: bytes, pattern: str) -> BytePairs:
+def _coder(ranks: bytes, pattern: str, states: int = MOST_STATES) -> BytePairs:
     """One coder for each vocabulary and Python process, so that its states serve all tasks."""
-    key = hashlib.sha256(ranks).digest(), pattern
+    key = hashlib.sha256(ranks).digest(), pattern, states
     if key not in _coders:
-        _coders[key] = BytePairs.from_ranks(ranks, pattern)
+        _coders[key] = BytePairs.from_ranks(ranks, pattern, states)
         gc.freeze()  # the tables stay; looking through them for garbage again and again takes a third of the time
         gc.set_threshold(200_000, 50, 50)
     return _coders[key]
@@ -259,13 +259,15 @@ def _shared_ranks(spark: SparkSession, path: str | None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def token_ids(spark: SparkSession, text: Column, path: str | None = None, pattern: str = PATTERN) -> Column:
+def token_ids(
+    spark: SparkSession, text: Column, path: str | None = None, pattern: str = PATTERN, states: int = MOST_STATES
+) -> Column:
     """The token ids of a text as an array; none for a null or empty text.  The driver reads the rank file at `path`."""
     ranks = _shared_ranks(spark, path)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder, flat, ends = _coder(ranks.value, pattern), array("i"), array("i", [0])
+        coder, flat, ends = _coder(ranks.value, pattern, states), array("i"), array("i", [0])
         for x in texts:
             flat.extend(coder.encode(x.as_py() or ""))
             ends.append(len(flat))
