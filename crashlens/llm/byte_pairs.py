@@ -7,7 +7,8 @@ transducer reads one byte at a time.  Its state holds the last token that is
 certain and the bytes after it, which longer tokens could still join; a token
 is emitted once all ways to go on agree on it, at the latest after as many
 bytes as the longest token has.  States and their transitions are worked out
-when they are first needed.
+when they are first needed, and kept from the second time on, since most states
+of rare words are never met again.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ MOST_STATES = 600_000
 _NONE = -1  # before the first token
 _NEVER = 1 << 60
 _LAST_BYTES = 4
+_MARKS = 1 << 22  # for states met once, found by a hash; two that share a mark are kept earlier, nothing else
 
 
 class BytePairs:
@@ -43,7 +45,8 @@ class BytePairs:
     A state is a number.  `_keys` has its last certain token and its pending
     bytes.  `_cuts` has, for each prefix of those bytes, the places where the
     tokens of the prefix end, as bits.  `_steps` has the next state by state
-    and byte, with the tokens emitted on the way if there are any.
+    and byte, with the tokens emitted on the way if there are any.  A state met
+    for the first time has no number and is the list of its key and cuts.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, states: int = MOST_STATES):
@@ -64,17 +67,23 @@ class BytePairs:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern, states)
 
     def _reset(self) -> None:
-        self._known_tails: dict[bytes, tuple] = {}
         self._numbers: dict[bytes, int] = {}
         self._keys: list[bytes] = []
         self._cuts: list[tuple[int, ...]] = []
         self._steps: dict[int, int | tuple[tuple[int, ...], int]] = {}
-        self._number(_NONE, b"", ())
+        self._met = bytearray(_MARKS)
+        for _ in range(2):
+            self._state(_NONE, b"", ())  # number 0
 
-    def _number(self, last: int, pending: bytes, cuts: tuple[int, ...]) -> int:
+    def _state(self, last: int, pending: bytes, cuts: tuple[int, ...]) -> int | list:
         key = (last + 1).to_bytes(_LAST_BYTES) + pending
-        number = self._numbers.setdefault(key, len(self._keys))
-        if number == len(self._keys):
+        number = self._numbers.get(key)
+        if number is None:
+            mark = hash(key) % _MARKS
+            if not self._met[mark]:
+                self._met[mark] = 1
+                return [key, cuts]
+            number = self._numbers[key] = len(self._keys)
             self._keys.append(key)
             self._cuts.append(cuts)
         return number
@@ -140,18 +149,15 @@ class BytePairs:
 
     def _tails(self, pending: bytes) -> tuple[tuple[tuple[int, int], ...], tuple[int, ...]]:
         """Of pending bytes: the tokens at their end with their starts, and where a longer token could go on."""
-        known = self._known_tails.get(pending)
-        if known is None:
-            tails = [(i, pending[i:]) for i in range(len(pending))]
-            known = (
-                tuple((i, self.ranks[x]) for i, x in tails if x in self.ranks and (len(x) == 1 or self._split_token(self.ranks[x]))),
-                tuple(i for i, x in tails if x in self._longer),
-            )
-            self._known_tails[pending] = known
-        return known
-
-    def _grow(self, state: int, byte: int) -> int | tuple[tuple[int, ...], int]:
-        key, cuts = self._keys[state], self._cuts[state]
+        tails = [(i, pending[i:]) for i in range(len(pending))]
+        return (
+            tuple((i, self.ranks[x]) for i, x in tails if x in self.ranks and (len(x) == 1 or self._split_token(self.ranks[x]))),
+            tuple(i for i, x in tails if x in self._longer),
+        )
+
+    def _grow(self, state: int | list, byte: int) -> int | list | tuple[tuple[int, ...], int | list]:
+        numbered = state.__class__ is int
+        key, cuts = (self._keys[state], self._cuts[state]) if numbered else state
         last, pending = int.from_bytes(key[:_LAST_BYTES]) - 1, key[_LAST_BYTES:] + bytes((byte,))
         tokens, open_ = self._tails(pending)
         for start, end in tokens:
@@ -169,16 +175,18 @@ class BytePairs:
         if certain:
             cut = certain.bit_length() - 1
             emitted = self._tokens(pending, cuts[cut - 1])
-            step = emitted, self._number(emitted[-1], pending[cut:], tuple(x >> cut & ~1 for x in cuts[cut:]))
+            after = self._state(emitted[-1], pending[cut:], tuple(x >> cut & ~1 for x in cuts[cut:]))
+            step = emitted, after
         else:
-            step = self._number(last, pending, cuts)
-        self._steps[state << 8 | byte] = step
+            step = after = self._state(last, pending, cuts)
+        if numbered and after.__class__ is int:
+            self._steps[state << 8 | byte] = step
         return step
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         state, out, steps = 0, [], self._steps
         for byte in piece:
-            step = steps.get(state << 8 | byte)
+            step = steps.get(state << 8 | byte) if state.__class__ is int else None
             if step is None:
                 step = self._grow(state, byte)
             if step.__class__ is tuple:
@@ -186,8 +194,9 @@ class BytePairs:
                 state = step[1]
             else:
                 state = step
-        if self._cuts[state]:
-            out += self._tokens(self._keys[state][_LAST_BYTES:], self._cuts[state][-1])
+        key, cuts = (self._keys[state], self._cuts[state]) if state.__class__ is int else state
+        if cuts:
+            out += self._tokens(key[_LAST_BYTES:], cuts[-1])
         return tuple(out)
 
     def encode(self, text: str) -> list[int]:
@@ -196,6 +205,8 @@ class BytePairs:
             self._reset()
         if len(self._pieces) > self._most // 3:
             self._pieces.clear()
+        if len(self._pairs) > self._most:
+            self._pairs.clear()
         known, out = self._pieces, []
         for piece in self._split(text):
             ids = known.get(piece)
