@@ -30,7 +30,7 @@ from crashlens.llm.tables import read
 #: How texts are split for the .tiktoken rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: States kept before the table starts anew; fewer take less memory (about 0.7 KB each) and more time.
+#: States kept; those met after them are worked out each time.  Fewer take less memory (about 0.5 KB each) and more time.
 MOST_STATES = 600_000
 
 _NONE = -1  # before the first token
@@ -45,8 +45,8 @@ class BytePairs:
     A state is a number.  `_keys` has its last certain token and its pending
     bytes.  `_cuts` has, for each prefix of those bytes, the places where the
     tokens of the prefix end, as bits.  `_steps` has the next state by state
-    and byte, with the tokens emitted on the way if there are any.  A state met
-    for the first time has no number and is the list of its key and cuts.
+    and byte, with the tokens emitted on the way if there are any.  A state that
+    is not kept has no number and is the list of its key and cuts.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, states: int = MOST_STATES):
@@ -58,15 +58,6 @@ class BytePairs:
         self._pairs: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._pieces: dict[str, tuple[int, ...]] = {}
-        self._reset()
-
-    @classmethod
-    def from_ranks(cls, data: bytes, pattern: str = PATTERN, states: int = MOST_STATES) -> BytePairs:
-        """From the contents of a rank file: a token in base64 and its rank on each line."""
-        lines = (line.split() for line in data.splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern, states)
-
-    def _reset(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._keys: list[bytes] = []
         self._cuts: list[tuple[int, ...]] = []
@@ -75,12 +66,18 @@ class BytePairs:
         for _ in range(2):
             self._state(_NONE, b"", ())  # number 0
 
+    @classmethod
+    def from_ranks(cls, data: bytes, pattern: str = PATTERN, states: int = MOST_STATES) -> BytePairs:
+        """From the contents of a rank file: a token in base64 and its rank on each line."""
+        lines = (line.split() for line in data.splitlines() if line.strip())
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern, states)
+
     def _state(self, last: int, pending: bytes, cuts: tuple[int, ...]) -> int | list:
         key = (last + 1).to_bytes(_LAST_BYTES) + pending
         number = self._numbers.get(key)
         if number is None:
             mark = hash(key) % _MARKS
-            if not self._met[mark]:
+            if not self._met[mark] or len(self._keys) >= self._most:
                 self._met[mark] = 1
                 return [key, cuts]
             number = self._numbers[key] = len(self._keys)
@@ -201,8 +198,6 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; strings of special tokens are ordinary text."""
-        if len(self._keys) > self._most:
-            self._reset()
         if len(self._pieces) > self._most // 3:
             self._pieces.clear()
         if len(self._pairs) > self._most:
