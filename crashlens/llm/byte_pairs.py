@@ -242,16 +242,21 @@ def decode_stream(coder: BytePairs, ids: Iterable[Iterable[int]]) -> Iterator[st
         yield rest.decode("utf-8", "replace")
 
 
-_coders: dict[tuple[bytes, str, int], BytePairs] = {}
+_coders: dict[tuple[bytes, str], BytePairs] = {}
 
 
-def _coder(ranks: bytes, pattern: str, states: int = MOST_STATES) -> BytePairs:
+def _new_coder(ranks: bytes, pattern: str, states: int) -> BytePairs:
+    coder = BytePairs.from_ranks(ranks, pattern, states)
+    gc.freeze()  # the tables stay; looking through them for garbage again and again takes a third of the time
+    gc.set_threshold(200_000, 50, 50)
+    return coder
+
+
+def _coder(ranks: bytes, pattern: str) -> BytePairs:
     """One coder for each vocabulary and Python process, so that its states serve all tasks."""
-    key = hashlib.sha256(ranks).digest(), pattern, states
+    key = hashlib.sha256(ranks).digest(), pattern
     if key not in _coders:
-        _coders[key] = BytePairs.from_ranks(ranks, pattern, states)
-        gc.freeze()  # the tables stay; looking through them for garbage again and again takes a third of the time
-        gc.set_threshold(200_000, 50, 50)
+        _coders[key] = _new_coder(ranks, pattern, MOST_STATES)
     return _coders[key]
 
 
@@ -268,17 +273,23 @@ def _shared_ranks(spark: SparkSession, path: str | None):
 def token_ids(
     spark: SparkSession, text: Column, path: str | None = None, pattern: str = PATTERN, states: int = MOST_STATES
 ) -> Column:
-    """The token ids of a text as an array; none for a null or empty text.  The driver reads the rank file at `path`."""
+    """The token ids of a text as an array; none for a null or empty text.  The driver reads the rank file at `path`.
+
+    Each task has its own coder, which goes with it: Spark keeps idle Python
+    processes, and their tables would take the memory of the jobs that follow.
+    """
     ranks = _shared_ranks(spark, path)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        coder, flat, ends = _coder(ranks.value, pattern, states), array("i"), array("i", [0])
-        for x in texts:
-            flat.extend(coder.encode(x.as_py() or ""))
-            ends.append(len(flat))
-        values = pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)])
-        return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), values)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _new_coder(ranks.value, pattern, states)
+        for texts in batches:
+            flat, ends = array("i"), array("i", [0])
+            for x in texts:
+                flat.extend(coder.encode(x.as_py() or ""))
+                ends.append(len(flat))
+            values = pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)])
+            yield pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), values)
 
     return encode(text)
 
