@@ -212,6 +212,15 @@ class BytePairs:
             out += ids
         return out
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Token ids of each text; none for a null."""
+        flat, ends = array("i"), array("i", [0])
+        for x in texts:
+            flat.extend(self.encode(x.as_py() or ""))
+            ends.append(len(flat))
+        values = pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)])
+        return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), values)
+
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
@@ -283,13 +292,7 @@ def token_ids(
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _new_coder(ranks.value, pattern, states)
-        for texts in batches:
-            flat, ends = array("i"), array("i", [0])
-            for x in texts:
-                flat.extend(coder.encode(x.as_py() or ""))
-                ends.append(len(flat))
-            values = pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)])
-            yield pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), values)
+        return map(coder.encode_all, batches)  # holds one batch at a time
 
     return encode(text)
 
