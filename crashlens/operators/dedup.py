@@ -14,8 +14,9 @@ what it read, so exact repeats and hot keys (the placeholder crash holds a
 tenth of all persons) collapse map-side and each task sends at most one row
 per key across the network.
 
-`least_rows_flagged` computes several filtered de-duplications with one
-shuffle and one sort, after a map-side-combined removal of exact copies.
+`least_rows_flagged` computes several filtered de-duplications from one read
+and two shuffles: one removes exact copies, combined map-side, and one brings
+the rows of a key together for a single sort.
 
 `order_struct` builds the (NULL flag, value) struct whose `min` is the least
 row; streaming jobs keep it as per-key state, where windows are not available.
@@ -66,7 +67,7 @@ def least_rows_flagged(
     order: Sequence[str] | None = None,
     per_key_min: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Several filtered de-duplications of `df` from one shuffle and one sort.
+    """Several filtered de-duplications of `df` from one read and one sort.
 
     For every named variant (a row filter applied before choosing) the least
     row of each key among the rows passing the filter is marked with a boolean

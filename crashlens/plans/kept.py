@@ -5,10 +5,10 @@ Reports filter before de-duplicating in different ways (report 3 drops the
 table cannot serve them all.
 
 * `KeptRows` de-duplicates on demand, variant by variant.
-* `SharedKeptRows` computes every variant of a table at once (one shuffle and
-  one sort per table, see `least_rows_flagged`), writes the kept rows with one
-  flag per variant to the shared folder and serves all variants from there, so
-  a batch of reports reads and shuffles each input table once.
+* `SharedKeptRows` computes every variant of a table at once (see
+  `least_rows_flagged`), writes the kept rows with one flag per variant to the
+  shared folder and serves all variants from there, so a batch of reports reads
+  each input table once.
 * `FlaggedKeptRows` serves the reports from such flagged tables kept up to
   date elsewhere (the report-refresh stream maintains them per batch).
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +27,10 @@ from crashlens.sources.tables import Extract
 from crashlens.streaming.sources import read_stream, run_to_end
 
 
-#: Tasks that write one load date of a batch at most.
+#: Tasks that write one load date, or one range of crashes, of a batch at most.
 SPREAD = 4
+#: Crash numbers in one range of a kept table.
+RANGE = 100_000
 
 
 def _folder(spark: SparkSession, job: str, root: str) -> str:
@@ -178,10 +180,14 @@ def stream_dedup_persons_job(spark: SparkSession, root: str) -> DataFrame:
 # Killed-male crash count kept current
 
 
+def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers in the names of sub-folders that begin with `prefix`, in order."""
+    return sorted(int(n.removeprefix(prefix)) for n in list_children(spark, folder) if n.startswith(prefix))
+
+
 def _latest_version_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    versions = [int(n.split("=", 1)[1]) for n in list_children(spark, folder) if n.startswith("batch=")]
-    earlier = [v for v in versions if v < batch_id]
-    return f"{folder}/batch={max(earlier)}" if earlier else None
+    earlier = [v for v in _numbers(spark, folder, "batch=") if v < batch_id]
+    return f"{folder}/batch={earlier[-1]}" if earlier else None
 
 
 def male_fatality_count_stream(spark: SparkSession, persons: DataFrame, folder: str) -> DataFrame:
@@ -194,8 +200,10 @@ def male_fatality_count_stream(spark: SparkSession, persons: DataFrame, folder:
     kept row is a killed male: each batch drops its touched keys from the
     previous version, adds back those that qualify, writes the next version
     (`killed_males/batch=N`, so a replayed batch rewrites the same version) and
-    the one-row count of their crashes.
+    the one-row count of their crashes.  Of the versions a run writes, the last
+    two stay.
     """
+    written: list[int] = []
     order = [c for c in PERSONS.names if c not in PERSON_KEY]
     kept = persons.groupBy(*PERSON_KEY).agg(F.min(order_struct(order, [])).alias("_kept"))
     gender_i = order.index("PRSN_GNDR_ID")
@@ -216,6 +224,9 @@ def male_fatality_count_stream(spark: SparkSession, persons: DataFrame, folder:
         current = spark.read.schema(key_schema).parquet(f"{flags}/batch={batch_id}")
         count = current.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("crash_count"))
         write_table(count.coalesce(1), out)
+        written.append(batch_id)
+        if len(written) > 2:
+            delete_own_folder(spark, f"{flags}/batch={written.pop(0)}")
 
     run_to_end(kept.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoint")
     return spark.read.parquet(out)
@@ -234,14 +245,18 @@ def stream_male_fatality_count_job(spark: SparkSession, root: str) -> DataFrame:
 REFRESH_TABLES = ("persons", "units", "charges", "damages")
 
 
+def _crash_range() -> Column:
+    return F.coalesce(F.floor(F.col("CRASH_ID") / RANGE), F.lit(-1)).cast("long")
+
+
 class _KeptState:
-    """Kept rows of one table, updated per stream batch and versioned by batch id.
+    """Kept rows of one table in ranges of CRASH_ID, each versioned by batch id.
 
-    A batch recomputes only the keys it touched, from their earlier kept rows
-    and the new rows; kept rows of other keys are carried over.  The new
-    version is written at `batch=<id>` (a replay rewrites the same version),
-    and versions this process wrote that no replay can need any more are
-    deleted.
+    A batch rewrites only the ranges it touched.  In these it recomputes only
+    the keys it touched, from their earlier kept rows and the new rows.  New
+    versions are written at `batch=<id>/crash_range=<n>` (a replay rewrites the
+    same ones), and versions this process wrote that no replay can need any
+    more are deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
@@ -250,14 +265,24 @@ class _KeptState:
         self.name = name
         self.table = spec(name)
         self.keys = list(self.table.key)
-        self.written: list[int] = []
+        self.schema = _empty_kept(spark, name).schema
+        self.versions = self._listed()
+        self.written: dict[int, list[int]] = {}
+
+    def _listed(self) -> dict[int, list[int]]:
+        """The batches that wrote each range."""
+        versions: dict[int, list[int]] = {}
+        for batch in _numbers(self.spark, self.folder, "batch="):
+            for part in _numbers(self.spark, f"{self.folder}/batch={batch}", "crash_range="):
+                versions.setdefault(part, []).append(batch)
+        return versions
 
-    def _versions(self) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in list_children(self.spark, self.folder) if n.startswith("batch="))
+    def _path(self, part: int, batch_id: int) -> str:
+        return f"{self.folder}/batch={batch_id}/crash_range={part}"
 
-    def latest_before(self, batch_id: int) -> DataFrame | None:
-        earlier = [v for v in self._versions() if v < batch_id]
-        return self.spark.read.parquet(f"{self.folder}/batch={earlier[-1]}") if earlier else None
+    def _read(self, newest: dict[int, int]) -> DataFrame | None:
+        paths = [self._path(part, batch) for part, batch in newest.items()]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
 
     def _rebuild(self, earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
         """Kept rows of the touched keys from their earlier kept rows and the new rows."""
@@ -273,24 +298,33 @@ class _KeptState:
         return least_row_per_key(both, self.keys)
 
     def update(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
-        before = self.latest_before(batch_id)
-        if rows.limit(1).count() == 0:
-            return before
+        """Merge a batch's rows; returns the whole kept table, or None while it has no rows."""
+        newest = {
+            part: max(b for b in batches if b < batch_id) for part, batches in self.versions.items() if min(batches) < batch_id
+        }
+        touched = [r[0] for r in rows.select(_crash_range()).distinct().collect()]
+        if not touched:
+            return self._read(newest)
+        before = self._read({part: newest[part] for part in touched if part in newest})
         if before is None:
             nxt = self._rebuild(None, rows)
         else:
             old_touched, untouched = split_by_keys(before, rows, self.keys, null_safe=True)
             nxt = untouched.unionByName(self._rebuild(old_touched, rows))
-        path = f"{self.folder}/batch={batch_id}"
-        write_table(nxt, path)
-        # Keep this version and the one it was built from (a replay of this
-        # batch reads that one); older versions written here are not needed.
-        for v in [v for v in self.written if v < batch_id][:-1]:
-            delete_own_folder(self.spark, f"{self.folder}/batch={v}")
-            self.written.remove(v)
-        if batch_id not in self.written:
-            self.written.append(batch_id)
-        return self.spark.read.parquet(path)
+        nxt = nxt.withColumn("crash_range", _crash_range())
+        spread = F.pmod(F.xxhash64(*self.keys), F.lit(SPREAD))
+        write_table(nxt.repartition("crash_range", spread), f"{self.folder}/batch={batch_id}", ["crash_range"])
+        for part in touched:
+            newest[part] = batch_id
+            self.versions[part] = sorted({*self.versions.get(part, []), batch_id})
+            self.written[part] = sorted({*self.written.get(part, []), batch_id})
+            # Keep this version and the one it was built from (a replay of this
+            # batch reads that one); older versions written here are not needed.
+            for old in self.written[part][:-2]:
+                delete_own_folder(self.spark, self._path(part, old))
+                self.versions[part].remove(old)
+            self.written[part] = self.written[part][-2:]
+        return self._read(newest)
 
 
 def _empty_kept(spark: SparkSession, name: str) -> DataFrame:
@@ -333,10 +367,12 @@ def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], f
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         kept_tables = {}
+        batch.persist()  # each table reads it several times
         for name in REFRESH_TABLES:
             rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
             current = states[name].update(batch_id, rows)
             kept_tables[name] = current if current is not None else _empty_kept(spark, name)
+        batch.unpersist()
         publish_reports(kept_tables)
 
     run_to_end(merged.writeStream.foreachBatch(refresh), f"{folder}/checkpoint")

@@ -102,6 +102,25 @@ def test_report_refresh_over_batches_and_restart_equals_batch_reports(spark, sf_
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_a_batch_about_one_crash_rewrites_only_its_range(spark, sf_small):
+    persons = read_table(spark, sf_small, "persons")
+    folder = tempfile.mkdtemp(prefix="kept-state-")
+    state = streams._KeptState(spark, folder, "persons")
+
+    def files(batch_id: int) -> dict[str, int]:
+        top = f"{folder}/batch={batch_id}"
+        parts = [n for n in os.listdir(top) if n.startswith("crash_range=")]
+        return {n: sum(f.endswith(".parquet") for f in os.listdir(f"{top}/{n}")) for n in parts}
+
+    before = state.update(0, persons).count()
+    crash = persons.agg(F.max("CRASH_ID")).first()[0]
+    after = state.update(1, persons.where(F.col("CRASH_ID") == crash)).count()
+    assert before == after
+    assert len(files(0)) > 1
+    assert list(files(1)) == [f"crash_range={crash // streams.RANGE}"]
+    assert sum(files(1).values()) <= streams.SPREAD
+
+
 def test_kept_state_updated_per_batch_equals_one_pass(spark, odd):
     from crashlens.plans.kept import flag_person_rows
     from crashlens.streaming.jobs import _KeptState
