@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: States kept; those met after them are worked out each time.  Fewer take less memory (about 0.5 KB each) and more time.
 MOST_STATES = 600_000
-#: Encodings of short pieces kept; all are dropped when there are more (about 0.2 KB each).
+#: Encodings of short pieces kept, or as many as states if those are more; all are dropped beyond that (about 0.2 KB each).
 MOST_PIECES = 200_000
 
 _NONE = -1  # before the first token
@@ -150,21 +150,21 @@ class BytePairs:
         numbered = state.__class__ is int
         key, cuts = (self._keys[state], self._cuts[state]) if numbered else state
         last, pending = int.from_bytes(key[:_LAST_BYTES]) - 1, key[_LAST_BYTES:] + bytes((byte,))
-        size = len(pending)
+        size, ranks, longer = len(pending), self.ranks, self._longer
         for start in range(size):  # the longest token that can end here
-            end = self.ranks.get(pending[start:])
+            end = ranks.get(pending[start:])
             if end is None or (size - start > 1 and not self._split_token(end)):
                 continue
             before = last
             if start:
                 ends = cuts[start - 1] & ~(1 << start)
-                before = self.ranks[pending[max(ends.bit_length() - 1, 0) : start]]
+                before = ranks[pending[max(ends.bit_length() - 1, 0) : start]]
             if self._fits(before, end):
                 break
         own = (cuts[start - 1] if start else 0) | 1 << size
         certain = own  # the next token can start right here, or where a longer one could go on
         for i in range(size):
-            if pending[i:] in self._longer:
+            if pending[i:] in longer:
                 certain &= cuts[i - 1] if i else 0
                 if not certain:
                     break
@@ -198,7 +198,7 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; strings of special tokens are ordinary text."""
-        if len(self._pieces) > MOST_PIECES:
+        if len(self._pieces) > max(MOST_PIECES, self._most):
             self._pieces.clear()
         if len(self._pairs) > self._most:
             self._pairs.clear()
