@@ -17,6 +17,9 @@ Steps, each a Spark job over all texts:
    texts spreads over tasks; within windows of a key, the best agreeing
    partners are chosen as candidates, about one per text and band.
 4. Verify candidates on the whole texts, and label connected texts.
+5. Where texts of different classes still share a band key, let all rows of
+   the key meet, block by block, and compare every likely pair whose classes
+   are still apart on the whole texts.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ SAMPLES = DRAWS * BANDS
 LIKELY = 0.62
 #: Rows of one band key that are compared with each other; windows of a key are linked by their first rows.
 WINDOW = 2048
+#: Texts, and bytes of text, in one block of a key; each block of a key meets each.
+BLOCK, BLOCK_BYTES = 1024, 1 << 23
 
 _FULL_WEIGHT = 2.0
 
@@ -243,6 +248,123 @@ def _verified(pairs: DataFrame, weights) -> DataFrame:
     return pairs.mapInArrow(verify, "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
+def _blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Rows by (key, i, j), in which blocks i and j of a key meet; `blocks` has the number of blocks `n` of each key."""
+    other = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    dealt = rows.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n")).cast("int")).withColumn("other", other)
+    dealt = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("n", "other")
+    return dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+
+
+class _Meeting:
+    """The rows of one (key, i, j)."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows
+        self.ids, self.classes, self.block = (rows[x].to_numpy().copy() for x in ("id", "class", "block"))
+        self.prints = np.frombuffer(b"".join(rows["prints"].to_pylist()), np.uint16).reshape(-1, SAMPLES)
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        self.earlier = bands[:, : int(np.argmax(bands[0] == rows["key"][0].as_py()))]
+        self.across = rows["i"][0] != rows["j"][0]
+
+    def partners(self, at: int) -> np.ndarray:
+        """Later rows of other classes that are likely similar to row `at` and share no earlier key with it."""
+        rest = np.flatnonzero(self.classes[at + 1 :] != self.classes[at]) + at + 1
+        if self.across:
+            rest = rest[self.block[rest] != self.block[at]]
+        rest = rest[np.count_nonzero(self.prints[rest] == self.prints[at], axis=1) >= LIKELY * SAMPLES]
+        return rest[~(self.earlier[rest] == self.earlier[at]).any(axis=1)]
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Meeting]:
+    """Whole meetings, from rows sorted by (key, i, j)."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*rest, batch])
+        new = np.any([np.diff(rows[x].to_numpy()) != 0 for x in ("key", "i", "j")], axis=0)
+        edges = [0, *(np.flatnonzero(new) + 1)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            yield _Meeting(rows.slice(start, end - start))
+        rest = rows.slice(edges[-1]).to_batches()  # the last one may go on in the next batch
+    if rest:
+        yield _Meeting(pa.Table.from_batches(rest))
+
+
+def _with_partners(meetings: DataFrame) -> DataFrame:
+    """The rows (key, id) that have a likely partner of another class."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meeting in _meetings(batches):
+            some = np.zeros(len(meeting.ids), dtype=bool)
+            for at in range(len(some) - 1):
+                partners = meeting.partners(at)
+                some[partners] = True
+                some[at] |= len(partners) > 0
+            if some.any():
+                ids = meeting.ids[some]
+                key = np.full(len(ids), meeting.rows["key"][0].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids)], ["key", "id"])
+
+    return meetings.mapInArrow(find, "key long, id long").distinct()
+
+
+def _joined_classes(meetings: DataFrame, weights) -> DataFrame:
+    """Links (a, b) between classes with similar texts; pairs whose classes are linked already are not compared."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meeting in _meetings(batches):
+            parts = [
+                (text + i, shingle, weight)
+                for i, _, raw, offsets in _texts(pa.record_batch([meeting.rows["text"].combine_chunks()], ["text"]), "text")
+                for text, shingle, weight in [_weighted(raw, offsets, weights.value)]
+            ]
+            text, shingle, weight = (np.concatenate(x) for x in zip(*parts, strict=True))
+            order = np.argsort(text, kind="stable")
+            text, weight = text[order], weight[order]
+            names, shingle = np.unique(shingle[order], return_inverse=True)
+            n, classes = len(meeting.ids), meeting.classes
+            edges = np.searchsorted(text, np.arange(n + 1))
+            total = np.bincount(text, weight, minlength=n)
+            own = np.zeros(len(names))
+            a, b = [], []
+            for at in range(n - 1):
+                partners = meeting.partners(at)
+                if not len(partners):
+                    continue
+                mine = slice(edges[at], edges[at + 1])
+                own[shingle[mine]] = weight[mine]
+                common = np.array([np.minimum(own[shingle[s:e]], weight[s:e]).sum() for s, e in zip(edges[partners], edges[partners + 1], strict=True)])
+                own[shingle[mine]] = 0
+                like = common / np.maximum(total[at] + total[partners] - common, 1e-9)
+                for other in partners[like >= SIMILARITY]:
+                    if classes[other] != classes[at]:
+                        a.append(classes[at])
+                        b.append(classes[other])
+                        classes[classes == classes[other]] = classes[at]
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return meetings.mapInArrow(compare, "a long, b long")
+
+
+def _settled(keys: DataFrame, distinct: DataFrame, classes: DataFrame, texts: DataFrame, weights, scratch: Scratch) -> DataFrame:
+    """`classes` (id, class), joined where texts that share a key (key, id) are similar but still in different classes."""
+    count = F.ceil(F.count("*") / BLOCK).cast("int").alias("n")
+    # The only pair of a key with two texts has been compared.
+    apart = keys.join(classes, "id").groupBy("key").agg(count, F.count("*").alias("texts"), F.min("class").alias("a"), F.max("class").alias("b"))
+    apart = scratch.save(apart.where("texts > 2 and a <> b").select("key", "n"), "apart")
+    rows = distinct.select("id", "prints", "bands").join(classes, "id")
+    likely = scratch.save(_with_partners(_blocks(keys.join(apart.select("key"), "key", "left_semi").join(rows, "id"), apart)), "likely")
+    ids = scratch.save(likely.select("id").distinct(), "likely-ids")
+    whole = scratch.save(with_keys(texts.where("id is not null").select("id", "text"), ids, "id", "left_semi"), "likely-texts")
+    size = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)
+    blocks = likely.join(whole.select("id", F.octet_length("text").alias("size")), "id").groupBy("key").agg(F.ceil(size).cast("int").alias("n"))
+    links = scratch.save(_joined_classes(_blocks(likely.join(rows, "id").join(whole, "id"), blocks), weights), "class-links")
+    joined = components(links, Scratch(scratch.spark, "near-duplicate-classes")).select(F.col("node").alias("class"), "component")
+    return classes.join(joined, "class", "left").select("id", F.coalesce("component", "class").alias("class"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Classes of texts linked by a weighted Jaccard similarity of SIMILARITY or more.
 
@@ -265,8 +387,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     distinct = scratch.save(distinct, "distinct")
     keys = distinct.where("some").select(F.explode("bands").alias("key"), "id")
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    keys = scratch.save(keys.join(shared, "key", "left_semi"), "keys")
-    keys = keys.join(distinct.select("id", "prints"), "id")  # fingerprints move only for shared keys
+    shared_keys = scratch.save(keys.join(shared, "key", "left_semi"), "keys")
+    keys = shared_keys.join(distinct.select("id", "prints"), "id")  # fingerprints move only for shared keys
     spread = keys.repartitionByRange(F.col("key"), F.col("prints"), F.col("id")).sortWithinPartitions("key", "prints", "id")
     found = scratch.save(_candidates(spread), "candidates")
     heads = found.where("b is null").select("key", "a").distinct()
@@ -286,10 +408,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         whole.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
     verified = scratch.save(_verified(pairs, weights), "verified")
-    classes = components(verified.select("a", "b"), scratch)
-    members = distinct.select("same", "id").join(
-        classes.select(F.col("node").alias("id"), "component"), "id", "left"
-    ).select("same", F.coalesce("component", "id").alias("class"))
+    linked_ids = components(verified.select("a", "b"), scratch).select(F.col("node").alias("id"), "component")
+    classes = distinct.select("id").join(linked_ids, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
+    classes = _settled(shared_keys, distinct, scratch.save(classes, "classes"), texts, weights, scratch)
+    members = distinct.select("same", "id").join(classes, "id").select("same", "class")
     own = sampled.select("id", "same").join(members, "same", "left")
     class_id = F.coalesce("class", "id")
     result = own.select(F.col("id").alias(id_column), class_id.alias("class_id"), F.coalesce(F.col("id") == class_id, F.lit(True)).alias("kept"))

@@ -74,6 +74,27 @@ def test_near_duplicates_find_all_similar_pairs(spark):
             assert like > 0.3 or got[i] != got[j]
 
 
+def test_near_duplicates_of_copies_at_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(400)], []
+    for _ in range(200):  # each copy is edited by itself, so that most pairs are just below the limit
+        copy = list(base)
+        for at in rng.sample(range(400), rng.randint(4, 7)):
+            copy[at] = f"n{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    others = [" ".join(f"o{rng.randrange(10**9)}" for _ in range(9)) for _ in range(9000)]  # copies are rare among all texts
+    df = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(df).collect()}
+    sets, want = [_shingles(t) for t in texts], list(range(200))
+    for i in range(200):
+        for j in range(i):
+            if want[i] != want[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if x == high else x for x in want]
+    assert 1 < len(set(want)) < 100 and [got[i] for i in range(200)] == want
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     got = {r.doc_id: (r.class_id, r.kept) for r in near_duplicates.near_duplicate_classes(odd_docs).collect()}
     assert len(got) == len(ODD) and got[11] == (10, False) and got[0] == (0, True) and got[5] == (5, True)
