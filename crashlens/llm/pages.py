@@ -38,7 +38,7 @@ SIDE_WORDS = {
     "comment", "comments", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "header", "related",
     "share", "social", "newsletter", "subscribe", "popup", "modal", "widget", "disqus", "login", "search",
 }
-#: Share of a page's text that its best container must hold; the innermost such container wins.
+#: Share of a page's text that its best container must hold; the innermost such container is where the search starts.
 MOST = 0.8
 
 
@@ -110,8 +110,17 @@ def page_blocks(html: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]
     return page.blocks
 
 
+def _is_clutter(text: str, linked: int) -> bool:
+    return 2 * linked >= len(text) or text.lower().startswith(("©", "(c)", "copyright"))
+
+
 def best_container(blocks: list) -> tuple[str, int]:
-    """The path of the innermost container that holds MOST of the page's text outside links, and that text's length."""
+    """The path of the container of the whole article, and the length of its text outside links.
+
+    The innermost container that holds MOST of the page's text outside links
+    can be a part of the article, so the outermost one around it wins that
+    adds text, such as a title or a lead, and no clutter.
+    """
     held: dict[tuple[str, int], int] = defaultdict(int)
     total = 0
     for containers, text, linked in blocks:
@@ -119,9 +128,17 @@ def best_container(blocks: list) -> tuple[str, int]:
         for container in containers:
             held[container] += len(text) - linked
     # Of containers inside each other the inner one has the longer path.
-    good = [(path.count("/"), chars, path) for (path, _), chars in held.items() if chars >= MOST * total]
-    _, chars, path = max(good, default=(0, total, ""))
-    return path, chars
+    good = [(path.count("/"), chars, path, number) for (path, number), chars in held.items() if chars >= MOST * total]
+    if not good:
+        return "", total
+    best = max(good)[2:]
+    around = next(containers[: containers.index(best)] for containers, _, _ in blocks if best in containers)
+    for outer in reversed(around):
+        added = [_is_clutter(text, linked) for containers, text, linked in blocks if outer in containers and best not in containers]
+        if any(added):
+            break
+        best = outer if added else best
+    return best[0], held[best]
 
 
 def main_text(html: str, path: str | None) -> str:

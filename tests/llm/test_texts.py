@@ -193,6 +193,19 @@ def test_pages_give_the_article(spark):
     assert (got[10], got[11], got[12]) == ("", "", "only <this")
 
 
+# Made-up pages.
+LONG = "Many words of a long text. " * 20
+
+
+@pytest.mark.parametrize("html", [
+    "<body><article><h1>Title</h1><p>Lead.</p><div class='body'><p>{}</p></div></article><div><a href='/'>More</a></div>",
+    "<body><div class='text'><h1>Title</h1><p>Lead.</p><blockquote>{}</blockquote></div><p>Copyright us</p>",
+])
+def test_pages_keep_what_is_around_the_longest_part(html):
+    html = html.format(LONG)
+    assert pages.main_text(html, pages.best_container(pages.page_blocks(html))[0]) == f"Title Lead. {LONG.strip()}"
+
+
 def test_pipeline_keeps_its_columns_and_drops_copies(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
