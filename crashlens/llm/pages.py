@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,82 +33,134 @@ INLINE = {
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class or id that mark what isn't the article.
+#: Words in a class, id or role that mark what isn't the article.
 SIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "notice",
     "comment", "comments", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "header", "related",
     "share", "social", "newsletter", "subscribe", "popup", "modal", "widget", "disqus", "login", "search",
 }
+#: Words before a side word that say what a layout has: "with-sidebar" marks no sidebar.
+LAYOUT_WORDS = {"with", "without", "has", "no", "show", "hide"}
+#: Block elements that end an open paragraph.
+ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer",
+    "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+}
+#: Elements that end when one of these starts, and those around them beyond which none is ended.
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
+} | dict.fromkeys(ENDS_PARAGRAPH, ({"p"}, {"td", "th", "caption", "button", "object", "template"}))
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+TABLE_PARTS = {"caption", "tbody", "thead", "tfoot", "tr", "td", "th"}
 #: Share of a page's text that its best container must hold; the innermost such container is where the search starts.
 MOST = 0.8
 
 
+class _Element(NamedTuple):
+    tag: str
+    container: tuple[str, int] | None  # path and number
+    side: tuple[int, bool] | None  # number, and whether all its names have a side word
+    skipped: bool
+
+
 class _Page(HTMLParser):
-    """Blocks of text in page order, each with the containers it is in."""
+    """Blocks of text in page order, each with the containers and the side elements it is in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = []  # tag, path, number of each open container
-        self.skipping: list[str] = []
+        self.open: list[_Element] = []  # without inline elements
+        self.skipping = False
         self.blocks: list[tuple[tuple[tuple[str, int], ...], str, int]] = []  # containers, text, characters in links
+        self.sides: list[list[tuple[int, bool]]] = []  # of each block
         self.parts: list[str] = []
         self.linked = self.links = self.seen = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((tuple((path, number) for _, path, number in self.open), text, min(self.linked, len(text))))
+            self.blocks.append((tuple(x.container for x in self.open if x.container), text, min(self.linked, len(text))))
+            self.sides.append([x.side for x in self.open if x.side])
         self.parts, self.linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
-            if tag not in INLINE and not self.skipping:
+    def _close(self, tags: set[str], within: set[str]) -> None:
+        """End the innermost open element of `tags`, and all in it, unless one of `within` is in between."""
+        for at in reversed(range(len(self.open))):
+            if self.open[at].tag in tags:
                 self._end_block()
+                del self.open[at:]
+                self.skipping = any(x.skipped for x in self.open)
+                return
+            if self.open[at].tag in within:
+                return
+
+    def _side(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool] | None:
+        if tag in ("html", "body", "main", "article"):
+            return None
+        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split()
+        marked = []
+        for name in names:
+            words = re.split(r"[^a-z]+", name)
+            marked.append(any(x in SIDE_WORDS and before not in LAYOUT_WORDS for before, x in zip(["", *words], words, strict=False)))
+        return (self.seen, all(marked)) if any(marked) else None
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in INLINE:
+            self.links += tag == "a" and not self.skipping
             return
-        if self.skipping:
-            if tag == self.skipping[-1]:
-                self.skipping.append(tag)
+        if tag == "body" or (self.open and self.open[-1].tag == "head" and tag not in IN_HEAD):
+            self._close({"head"}, set())
+        if tag in ENDED_BY:
+            self._close(*ENDED_BY[tag])
+        self._end_block()
+        if tag in VOID:
             return
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
-        if tag in SKIPPED or (tag != "body" and tag not in INLINE and SIDE_WORDS & set(re.split(r"[^a-z]+", names))):
-            if tag not in INLINE:
-                self._end_block()
-            self.skipping.append(tag)
-        elif tag == "a":
-            self.links += 1
-        elif tag not in INLINE:
-            self._end_block()
+        self.seen += 1
+        container = side = None
+        if not self.skipping:
+            side = self._side(tag, attrs)
+            self.skipping = tag in SKIPPED
             if tag in CONTAINERS:
                 classes = next((value or "" for key, value in attrs if key == "class"), "")
                 step = ".".join([tag, *sorted(re.sub(r"[0-9]+", "", classes).lower().split())])
-                self.seen += 1
-                self.open.append((tag, f"{self.open[-1][1]}/{step}" if self.open else step, self.seen))
+                outer = next((x.container[0] for x in reversed(self.open) if x.container), None)
+                container = (f"{outer}/{step}" if outer else step, self.seen)
+        self.open.append(_Element(tag, container, side, tag in SKIPPED))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[-1]:
-                self.skipping.pop()
-            return
         if tag == "a":
-            self.links = max(0, self.links - 1)
+            self.links = max(0, self.links - (not self.skipping))
         elif tag not in INLINE:
             self._end_block()
-            at = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), None)
-            if at is not None:
-                del self.open[at:]
+            # An end tag in a cell ends nothing around the table.
+            around = set() if tag in ("table", "body", "html") else {"table"} if tag in TABLE_PARTS else {"td", "th", "caption"}
+            self._close({tag}, around)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self._close({"head"}, set())
         if not self.skipping:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
 
 
 def page_blocks(html: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]:
+    """The blocks outside side elements.
+
+    An element with MOST of the page's text is none if it also has a name
+    without a side word, or if there is no other text.
+    """
     page = _Page()
     page.feed(html)
     page.close()
     page._end_block()
-    return page.blocks
+    held: dict[tuple[int, bool], int] = defaultdict(int)
+    for (_, text, _), sides in zip(page.blocks, page.sides, strict=True):
+        for side in sides:
+            held[side] += len(text)
+    total = sum(len(text) for _, text, _ in page.blocks)
+    left_out = {side for side, chars in held.items() if chars < (total if side[1] else MOST * total)}
+    return [block for block, sides in zip(page.blocks, page.sides, strict=True) if left_out.isdisjoint(sides)]
 
 
 def _is_clutter(text: str, linked: int) -> bool:

@@ -206,6 +206,18 @@ def test_pages_keep_what_is_around_the_longest_part(html):
     assert pages.main_text(html, pages.best_container(pages.page_blocks(html))[0]) == f"Title Lead. {LONG.strip()}"
 
 
+@pytest.mark.parametrize("html", [
+    "<body><div class='content with-sidebar'><p>{}</p></div>",
+    "<body><div class='content sidebar-left'><p>{}</p></div><p class='notice'>Note</p>",
+    "<body><article class='post comments'><p>{}</p></article>",
+    "<head><title>Title</title><body><div><p>{}</p></div>",
+    "<body><div><p class='notice'>Note<p>{}</p></div>",
+    "<body><div><div><form>Name</div><p>{}</p></div>",
+])
+def test_pages_leave_out_side_elements_only(html):
+    assert pages.main_text(html.format(LONG), None) == LONG.strip()
+
+
 def test_pipeline_keeps_its_columns_and_drops_copies(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
