@@ -5,7 +5,9 @@ again.  All vectors are then sorted into the leaves of every tree.  A query
 visits leaves of all trees in the order of one shared priority queue: the
 leaf whose farthest wrong turn is nearest comes first.  It stops when the
 leaves it has visited hold SEARCH times as many vectors as the table, counted
-for each tree.  Candidates are ranked by their exact cosine.
+for each tree.  In a small table, where these can be few different vectors, it
+visits all leaves of one tree instead, and so every vector once.  Candidates
+are ranked by their exact cosine.
 
 SEARCH is set for vectors without any structure, for which no index can leave
 out much; with clusters, a small part of it gives the same recall.
@@ -25,6 +27,8 @@ from crashlens.llm.vectors import matrix, unit, usable
 TREES, DEPTH = 10, 6
 LEAVES = 1 << DEPTH
 SEARCH = 1.0
+#: Up to so many vectors, or so many for each neighbour asked for, a query visits all; in larger tables it meets a tenth at least.
+FEW, FEW_EACH = 2_000, 100
 #: Vectors that the trees are fitted on at most, about.
 SAMPLE = 10_000
 #: Vectors and queries that one task compares at most, about; larger leaves are divided.
@@ -64,8 +68,12 @@ class Forest:
         """The leaf of each row in every tree."""
         return self.wrong_turns(rows).argmin(axis=2)
 
-    def visits(self, rows: np.ndarray, share: np.ndarray) -> np.ndarray:
-        """Which leaves each query visits, (rows, TREES * LEAVES); `share` has the part of all vectors in each leaf."""
+    def visits(self, rows: np.ndarray, held: np.ndarray, k: int) -> np.ndarray:
+        """Which leaves each query for k vectors visits, (rows, TREES * LEAVES); `held` has the number of vectors in each leaf."""
+        count = held[:LEAVES].sum()
+        if count <= max(FEW, FEW_EACH * k):
+            return np.tile(np.arange(TREES * LEAVES) < LEAVES, (len(rows), 1))
+        share = held / count
         turns = self.wrong_turns(rows).reshape(len(rows), -1)
         order = np.argsort(turns, axis=1, kind="stable")
         before = np.cumsum(share[order], axis=1) - share[order]
@@ -108,7 +116,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
         for batch in batches:
             for i in range(0, batch.num_rows, 1024):
                 part = batch.slice(i, 1024)
-                row, leaf = np.nonzero(forest.value.visits(unit(matrix(part.column("v"))), held / held[:LEAVES].sum()))
+                row, leaf = np.nonzero(forest.value.visits(unit(matrix(part.column("v"))), held, k))
                 yield pa.RecordBatch.from_arrays(
                     [*(c.take(pa.array(row)) for c in part.columns), pa.array(leaf.astype(np.int32))], ["id", "v", "leaf"]
                 )

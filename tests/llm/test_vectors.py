@@ -57,6 +57,15 @@ def test_search_recall(spark, rows):
     assert len(got) == (ids % 50 == 0).sum() and hits / (5 * len(got)) >= 0.9
 
 
+def test_small_tables_give_all_neighbours(spark, rows):
+    for n in (4, 50):
+        df = spark.createDataFrame(rows[:n], SCHEMA)
+        got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(df, df, 5).collect()}
+        like = np.round(_unit(rows[:n]) @ _unit(rows[:n]).T, 11)
+        np.fill_diagonal(like, -9)
+        assert got == {(q, i + 1): v for q in range(n) for i, v in enumerate(np.argsort(-like[q], kind="stable")[: min(5, n - 1)])}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert neighbours.nearest(none, none, 5).count() == 0
