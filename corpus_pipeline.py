@@ -21,8 +21,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as null texts and texts without letters; fill in missing languages."""
-    guess = docs.withColumn("_guess", predict_language(language_model(docs), F.col("text")))
+    """Drop documents whose language can't be told, such as null texts and texts without letters; fill in missing languages.
+
+    Where no document has a language to learn from, missing ones stay null.
+    """
+    model = language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    guess = docs.withColumn("_guess", predict_language(model, F.col("text")))
     kept = guess.where(F.col("_guess.lang") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_guess.lang")).select(*COLUMNS)
 

@@ -218,6 +218,12 @@ def test_pages_leave_out_side_elements_only(html):
     assert pages.main_text(html.format(LONG), None) == LONG.strip()
 
 
+def test_documents_without_any_language_stay(spark, odd_docs):
+    got = corpus_pipeline.known_language(spark, odd_docs, "").collect()
+    assert sorted(r.doc_id for r in got) == [i for i, t in enumerate(ODD) if re.search(r"[^\W\d_]", t or "")]
+    assert all(r.lang is None for r in got)
+
+
 def test_pipeline_keeps_its_columns_and_drops_copies(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
