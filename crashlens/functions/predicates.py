@@ -51,9 +51,10 @@ def well_formed_vin(c: str | Column = "VIN") -> Column:
     return F.coalesce(col_(c).rlike(VIN_PATTERN), F.lit(False))
 
 
-# Leading or trailing white space in the Unicode sense (including the no-break
-# space), as Python's str.strip() removes it.
-_EDGE_SPACE = r"^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
+# White space in the Unicode sense (including the no-break space), as Python's
+# str.strip() removes it.
+_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]+"
+_EDGE_SPACE = f"^{_SPACE}|{_SPACE}$"
 
 
 def strip_space(c: str | Column) -> Column:
@@ -61,6 +62,11 @@ def strip_space(c: str | Column) -> Column:
     return F.regexp_replace(col_(c), _EDGE_SPACE, "")
 
 
+def one_spelling(c: str | Column) -> Column:
+    """The text in upper case, without white space at its ends and with single spaces inside."""
+    return F.upper(F.regexp_replace(strip_space(c), _SPACE, " "))
+
+
 def is_blank(c: str | Column) -> Column:
     """Text consisting only of spaces, the empty string included."""
     return col_(c).rlike(r"\A *\z")

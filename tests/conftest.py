@@ -72,6 +72,8 @@ def duck(folder: str):
 
 
 def norm(v):
+    if isinstance(v, float):
+        return float(f"{v:.9g}")  # sums of doubles depend on their order
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import basic, batch, driver_profiles, ingest, jobs, quality, reports, upsert, vehicles
+from crashlens.plans import (
+    basic, batch, casualties, driver_profiles, history, ingest, jobs, publishing, quality, reports, upsert, vehicles,
+)
 from crashlens.streaming import jobs as streams
 from tests.conftest import assert_same_rows
 
@@ -78,6 +80,13 @@ CASES = [
     ("stream_report_refresh", streams.stream_report_refresh_job,
      "SELECT report_id AS position, report_id, rank, group_key, item, value FROM (" + batch.REPORT_ROWS_SQL + ")"),
     ("driver_age_severity", jobs.driver_age_severity_job, driver_profiles.DRIVER_AGE_SEVERITY_SQL),
+    ("unit_history", history.unit_history_job, history.UNIT_HISTORY_SQL),
+    ("killed_count_restatements", history.killed_count_restatements_job, history.KILLED_COUNT_RESTATEMENTS_SQL),
+    ("crash_severity_by_hour", history.crash_severity_by_hour_job, history.CRASH_SEVERITY_BY_HOUR_SQL),
+    ("casualty_patterns", casualties.casualty_patterns_job, casualties.CASUALTY_PATTERNS_SQL),
+    ("make_casualty_ratio", casualties.make_casualty_ratio_job, casualties.MAKE_CASUALTY_RATIO_SQL),
+    ("public_person_release", publishing.public_person_release_job, publishing.PUBLIC_PERSON_RELEASE_SQL),
+    ("unify_labels", publishing.unify_labels_job, publishing.UNIFY_LABELS_SQL),
     ("licence_label_outcomes", jobs.licence_label_outcomes_job, driver_profiles.LICENCE_LABEL_OUTCOMES_SQL),
 ]
 
