@@ -14,6 +14,7 @@ of rare words are never met again.
 from __future__ import annotations
 
 import base64
+import codecs
 import gc
 import hashlib
 import os
@@ -25,6 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.memory import give_back
 from crashlens.llm.tables import read
 
 #: How texts are split for the .tiktoken rank files.
@@ -32,8 +34,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: States kept; those met after them are worked out each time.  Fewer take less memory (about 0.5 KB each) and more time.
 MOST_STATES = 600_000
-#: Encodings of short pieces kept, or as many as states if those are more; all are dropped beyond that (about 0.2 KB each).
-MOST_PIECES = 200_000
+#: Encodings of short pieces kept; all are dropped beyond that (about 0.2 KB each).
+MOST_PIECES = 600_000
+
+#: Ids decoded at a time to check an encoding.
+GROUP = 4096
 
 _NONE = -1  # before the first token
 _NEVER = 1 << 60
@@ -51,8 +56,8 @@ class BytePairs:
     is not kept has no number and is the list of its key and cuts.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, states: int = MOST_STATES):
-        self._most = states
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, states: int = MOST_STATES, pieces: int = MOST_PIECES):
+        self._most, self._most_pieces = states, pieces
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._longer = {token[:k] for token in ranks for k in range(1, len(token))}
@@ -69,10 +74,10 @@ class BytePairs:
             self._state(_NONE, b"", ())  # number 0
 
     @classmethod
-    def from_ranks(cls, data: bytes, pattern: str = PATTERN, states: int = MOST_STATES) -> BytePairs:
+    def from_ranks(cls, data: bytes, pattern: str = PATTERN, states: int = MOST_STATES, pieces: int = MOST_PIECES) -> BytePairs:
         """From the contents of a rank file: a token in base64 and its rank on each line."""
         lines = (line.split() for line in data.splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern, states)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern, states, pieces)
 
     def _state(self, last: int, pending: bytes, cuts: tuple[int, ...]) -> int | list:
         key = (last + 1).to_bytes(_LAST_BYTES) + pending
@@ -198,7 +203,7 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; strings of special tokens are ordinary text."""
-        if len(self._pieces) > max(MOST_PIECES, self._most):
+        if len(self._pieces) > self._most_pieces:
             self._pieces.clear()
         if len(self._pairs) > self._most:
             self._pairs.clear()
@@ -225,37 +230,25 @@ class BytePairs:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
-def unfinished(data: bytes) -> int:
-    """How many bytes at the end of `data` begin a UTF-8 character that is not complete."""
-    for back in range(1, min(4, len(data) + 1)):
-        byte = data[-back]
-        if byte < 0x80:
-            return 0
-        if byte >= 0xC0:
-            return back if back < (2 if byte < 0xE0 else 3 if byte < 0xF0 else 4) else 0
-    return 0
-
-
 def decode_stream(coder: BytePairs, ids: Iterable[Iterable[int]]) -> Iterator[str]:
     """Text for each group of ids as it arrives; a character cut between groups comes with the later one.
 
+    The UTF-8 decoder's state, the bytes of a character so far, goes on from group to group.
     Bytes that are not UTF-8 become U+FFFD.
     """
-    rest = b""
+    state = codecs.getincrementaldecoder("utf-8")("replace")
     for group in ids:
-        data = rest + coder.decode_bytes(group)
-        keep = len(data) - unfinished(data)
-        rest = data[keep:]
-        yield data[:keep].decode("utf-8", "replace")
+        yield state.decode(coder.decode_bytes(group))
+    rest = state.decode(b"", final=True)
     if rest:
-        yield rest.decode("utf-8", "replace")
+        yield rest
 
 
 _coders: dict[tuple[bytes, str], BytePairs] = {}
 
 
-def _new_coder(ranks: bytes, pattern: str, states: int) -> BytePairs:
-    coder = BytePairs.from_ranks(ranks, pattern, states)
+def _new_coder(ranks: bytes, pattern: str, states: int = MOST_STATES, pieces: int = MOST_PIECES) -> BytePairs:
+    coder = BytePairs.from_ranks(ranks, pattern, states, pieces)
     gc.freeze()  # the tables stay; looking through them for garbage again and again takes a third of the time
     gc.set_threshold(200_000, 50, 50)
     return coder
@@ -265,7 +258,7 @@ def _coder(ranks: bytes, pattern: str) -> BytePairs:
     """One coder for each vocabulary and Python process, so that its states serve all tasks."""
     key = hashlib.sha256(ranks).digest(), pattern
     if key not in _coders:
-        _coders[key] = _new_coder(ranks, pattern, MOST_STATES)
+        _coders[key] = _new_coder(ranks, pattern)
     return _coders[key]
 
 
@@ -280,7 +273,7 @@ def _shared_ranks(spark: SparkSession, path: str | None):
 
 
 def token_ids(
-    spark: SparkSession, text: Column, path: str | None = None, pattern: str = PATTERN, states: int = MOST_STATES
+    spark: SparkSession, text: Column, path: str | None = None, pattern: str = PATTERN, states: int = MOST_STATES, pieces: int = MOST_PIECES
 ) -> Column:
     """The token ids of a text as an array; none for a null or empty text.  The driver reads the rank file at `path`.
 
@@ -291,8 +284,11 @@ def token_ids(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _new_coder(ranks.value, pattern, states)
-        return map(coder.encode_all, batches)  # holds one batch at a time
+        coder = _new_coder(ranks.value, pattern, states, pieces)
+        yield from map(coder.encode_all, batches)  # holds one batch at a time
+        del coder
+        gc.unfreeze()
+        give_back()
 
     return encode(text)
 
@@ -310,7 +306,10 @@ def token_digests(spark: SparkSession, text: Column, path: str | None = None, pa
             ids = coder.encode(text_.as_py() or "")
             counts.append(len(ids))
             ids_hex.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
-            text_hex.append(hashlib.sha256(coder.decode_bytes(ids)).hexdigest())
+            decoded = hashlib.sha256()
+            for part in decode_stream(coder, (ids[i : i + GROUP] for i in range(0, len(ids), GROUP))):
+                decoded.update(part.encode())
+            text_hex.append(decoded.hexdigest())
         columns = pa.array(counts, pa.int64()), pa.array(ids_hex, pa.string()), pa.array(text_hex, pa.string())
         return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -8,11 +8,15 @@ on a bounded sample of labelled texts and applied to all windows of each text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.memory import giving_back
 from crashlens.llm.tables import read
 from crashlens.llm.words import slices, text_bytes
 
@@ -153,8 +157,7 @@ def predict_language(model: ByteNetwork | None, text: Column) -> Column:
     if model is None:
         return unknown
 
-    @F.arrow_udf("lang string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         raw, offsets = text_bytes(texts)
         names, scores = [], []
         for i, j in slices(offsets):
@@ -167,6 +170,10 @@ def predict_language(model: ByteNetwork | None, text: Column) -> Column:
         names = pa.array(model.languages).take(pa.array(np.concatenate([np.zeros(0, int), *names])))
         return pa.StructArray.from_arrays([names, pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang", "score"])
 
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return giving_back(partial(map, of_batch))(batches)
+
     return F.when(text.rlike(r"\p{L}"), predict(F.lower(text))).otherwise(unknown)
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import components
+from crashlens.llm.memory import giving_back
 from crashlens.llm.tables import Scratch, read, with_keys
 from crashlens.llm.words import KEY_BITS, counted_shingles, mix, slices, text_bytes
 
@@ -73,7 +74,7 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
             [pa.array(np.append(used, -1)), pa.array(np.append(cells[used], rows))], ["cell", "n"]
         )
 
-    counts = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInArrow(giving_back(count), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     spark = texts.sparkSession
     scratch = Scratch(spark, "shingle-counts")
     counts = scratch.save(counts, "counts")
@@ -148,7 +149,7 @@ def _sample_texts(texts: DataFrame, weights) -> DataFrame:
                     ["id", "same", "some", "bands", "prints"],
                 )
 
-    return texts.mapInArrow(sample, "id long, same binary, some boolean, bands array<long>, prints binary")
+    return texts.mapInArrow(giving_back(sample), "id long, same binary, some boolean, bands array<long>, prints binary")
 
 
 def _partners(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +220,7 @@ def _candidates(keys: DataFrame) -> DataFrame:
         if len(key):
             yield from pairs(last=True)
 
-    return keys.mapInArrow(windows, "key long, a long, b long")
+    return keys.mapInArrow(giving_back(windows), "key long, a long, b long")
 
 
 def _verified(pairs: DataFrame, weights) -> DataFrame:
@@ -245,7 +246,7 @@ def _verified(pairs: DataFrame, weights) -> DataFrame:
                     ["a", "b", "similarity"],
                 )
 
-    return pairs.mapInArrow(verify, "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY)
+    return pairs.mapInArrow(giving_back(verify), "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
 def _blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -307,7 +308,7 @@ def _with_partners(meetings: DataFrame) -> DataFrame:
                 key = np.full(len(ids), meeting.rows["key"][0].as_py())
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids)], ["key", "id"])
 
-    return meetings.mapInArrow(find, "key long, id long").distinct()
+    return meetings.mapInArrow(giving_back(find), "key long, id long").distinct()
 
 
 def _joined_classes(meetings: DataFrame, weights) -> DataFrame:
@@ -345,7 +346,7 @@ def _joined_classes(meetings: DataFrame, weights) -> DataFrame:
                         classes[classes == classes[other]] = classes[at]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return meetings.mapInArrow(compare, "a long, b long")
+    return meetings.mapInArrow(giving_back(compare), "a long, b long")
 
 
 def _settled(keys: DataFrame, distinct: DataFrame, classes: DataFrame, texts: DataFrame, weights, scratch: Scratch) -> DataFrame:
