@@ -37,6 +37,8 @@ MOST_STATES = 600_000
 #: Encodings of short pieces kept; all are dropped beyond that (about 0.2 KB each).
 MOST_PIECES = 600_000
 
+#: Texts whose ids go back to Spark together.
+TEXTS = 500
 #: Ids decoded at a time to check an encoding.
 GROUP = 4096
 
@@ -285,7 +287,9 @@ def token_ids(
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _new_coder(ranks.value, pattern, states, pieces)
-        yield from map(coder.encode_all, batches)  # holds one batch at a time
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS):  # holds the ids of few texts at a time
+                yield coder.encode_all(batch.slice(i, TEXTS))
         del coder
         gc.unfreeze()
         give_back()

@@ -9,8 +9,8 @@ on its host's winning path, or of its own best one where it has none there.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import BROADCAST_ROWS, Scratch, read
+from crashlens.llm.tables import Scratch, read
 
 #: Elements that can hold an article.
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "table", "center", "blockquote", "figure", "details"}
@@ -41,6 +41,10 @@ SIDE_WORDS = {
 }
 #: Words before a side word that say what a layout has: "with-sidebar" marks no sidebar.
 LAYOUT_WORDS = {"with", "without", "has", "no", "show", "hide"}
+#: Words after a side word that make it part of the content: a share price is no button to share.
+CONTENT_WORDS = {
+    "share": {"price", "prices", "capital"}, "search": {"result", "results"}, "social": {"security", "science", "sciences"}, "ad": {"hoc"},
+}
 #: Block elements that end an open paragraph.
 ENDS_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer",
@@ -59,50 +63,85 @@ MOST = 0.8
 
 class _Element(NamedTuple):
     tag: str
-    container: tuple[str, int] | None  # path and number
-    side: tuple[int, bool] | None  # number, and whether all its names have a side word
+    container: int  # the innermost one, or 0
+    side: int  # the innermost one, or 0
     skipped: bool
 
 
+class _Block(NamedTuple):
+    text: str
+    linked: int  # characters in links
+    container: int
+    side: int
+
+
 class _Page(HTMLParser):
-    """Blocks of text in page order, each with the containers and the side elements it is in."""
+    """Blocks of text in page order, and the trees of containers and of side elements.
+
+    Both trees are lists of parents, which come before their children; number
+    0 stands for none.  A path is a number too: that of the path around it
+    and the step from there have one number on the whole page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []  # without inline elements
-        self.skipping = False
-        self.blocks: list[tuple[tuple[tuple[str, int], ...], str, int]] = []  # containers, text, characters in links
-        self.sides: list[list[tuple[int, bool]]] = []  # of each block
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.skipping = 0  # open elements whose text is left out
+        self.containers, self.paths_of = [0], [0]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.sides, self.side_only = [0], [False]  # whether all its names have a side word
+        self.blocks: list[_Block] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.seen = 0
+        self.linked = self.links = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as <![if ...]> are comments up to the next bracket, as in browsers."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((tuple(x.container for x in self.open if x.container), text, min(self.linked, len(text))))
-            self.sides.append([x.side for x in self.open if x.side])
+            inner = self.open[-1] if self.open else _Element("", 0, 0, False)
+            self.blocks.append(_Block(text, min(self.linked, len(text)), inner.container, inner.side))
         self.parts, self.linked = [], 0
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of `tags`, and all in it, unless one of `within` is in between."""
+        if not any(self.tags[tag] for tag in tags):
+            return
         for at in reversed(range(len(self.open))):
             if self.open[at].tag in tags:
                 self._end_block()
+                for element in self.open[at:]:
+                    self.tags[element.tag] -= 1
+                    self.skipping -= element.skipped
                 del self.open[at:]
-                self.skipping = any(x.skipped for x in self.open)
                 return
             if self.open[at].tag in within:
                 return
 
-    def _side(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool] | None:
+    def _add_side(self, tag: str, attrs: list[tuple[str, str | None]], outer: int) -> int:
         if tag in ("html", "body", "main", "article"):
-            return None
+            return outer
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split()
         marked = []
         for name in names:
             words = re.split(r"[^a-z]+", name)
-            marked.append(any(x in SIDE_WORDS and before not in LAYOUT_WORDS for before, x in zip(["", *words], words, strict=False)))
-        return (self.seen, all(marked)) if any(marked) else None
+            around = zip(["", *words], words, [*words[1:], ""], strict=False)
+            marked.append(any(x in SIDE_WORDS and before not in LAYOUT_WORDS and after not in CONTENT_WORDS.get(x, ()) for before, x, after in around))
+        if not any(marked):
+            return outer
+        self.sides.append(outer)
+        self.side_only.append(all(marked))
+        return len(self.sides) - 1
+
+    def _add_container(self, tag: str, attrs: list[tuple[str, str | None]], outer: int) -> int:
+        classes = next((value or "" for key, value in attrs if key == "class"), "")
+        step = self.paths_of[outer], ".".join([tag, *sorted(re.sub(r"[0-9]+", "", classes).lower().split())])
+        self.containers.append(outer)
+        self.paths_of.append(self.paths.setdefault(step, len(self.paths) + 1))
+        return len(self.containers) - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -115,17 +154,14 @@ class _Page(HTMLParser):
         self._end_block()
         if tag in VOID:
             return
-        self.seen += 1
-        container = side = None
+        container, side = (self.open[-1].container, self.open[-1].side) if self.open else (0, 0)
         if not self.skipping:
-            side = self._side(tag, attrs)
-            self.skipping = tag in SKIPPED
+            side = self._add_side(tag, attrs, side)
             if tag in CONTAINERS:
-                classes = next((value or "" for key, value in attrs if key == "class"), "")
-                step = ".".join([tag, *sorted(re.sub(r"[0-9]+", "", classes).lower().split())])
-                outer = next((x.container[0] for x in reversed(self.open) if x.container), None)
-                container = (f"{outer}/{step}" if outer else step, self.seen)
+                container = self._add_container(tag, attrs, container)
         self.open.append(_Element(tag, container, side, tag in SKIPPED))
+        self.tags[tag] += 1
+        self.skipping += tag in SKIPPED
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -143,64 +179,108 @@ class _Page(HTMLParser):
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
 
-
-def page_blocks(html: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]:
-    """The blocks outside side elements.
-
-    An element with MOST of the page's text is none if it also has a name
-    without a side word, or if there is no other text.
-    """
+    def drop_sides(self) -> None:
+        """Leave out the blocks in side elements.
+
+        An element with MOST of the page's text is none if it also has a name
+        without a side word, or if there is no other text.
+        """
+        held = _held(self.sides, ((x.side, len(x.text)) for x in self.blocks))
+        total, out = held[0], [False]
+        for side in range(1, len(self.sides)):
+            out.append(out[self.sides[side]] or held[side] < (total if self.side_only[side] else MOST * total))
+        self.blocks = [x for x in self.blocks if not out[x.side]]
+
+    def path_text(self, container: int) -> str:
+        """The steps to a container, separated by spaces."""
+        steps, path = [], self.paths_of[container]
+        around = {number: step for step, number in self.paths.items()}
+        while path:
+            path, step = around[path]
+            steps.append(step)
+        return " ".join(reversed(steps))
+
+    def inside(self, path: str) -> list[str]:
+        """The blocks in containers on a path.  Of several such containers, those with nothing but clutter are left out."""
+        number = 0
+        for step in path.split():
+            number = self.paths.get((number, step), -1)
+        on_path = [0]
+        for container in range(1, len(self.containers)):
+            on_path.append(container if self.paths_of[container] == number else on_path[self.containers[container]])
+        useful = {on_path[x.container] for x in self.blocks if not _is_clutter(x)}
+        found = [x for x in self.blocks if on_path[x.container]]
+        return [x.text for x in found if on_path[x.container] in useful] or [x.text for x in found]
+
+
+def _held(parents: list[int], sizes: Iterable[tuple[int, int]]) -> list[int]:
+    """The sum of sizes in each node of a tree and all nodes below it."""
+    held = [0] * len(parents)
+    for node, size in sizes:
+        held[node] += size
+    for node in range(len(parents) - 1, 0, -1):
+        held[parents[node]] += held[node]
+    return held
+
+
+def parse_page(html: str) -> _Page:
+    """The page with its blocks outside side elements."""
     page = _Page()
     page.feed(html)
     page.close()
     page._end_block()
-    held: dict[tuple[int, bool], int] = defaultdict(int)
-    for (_, text, _), sides in zip(page.blocks, page.sides, strict=True):
-        for side in sides:
-            held[side] += len(text)
-    total = sum(len(text) for _, text, _ in page.blocks)
-    left_out = {side for side, chars in held.items() if chars < (total if side[1] else MOST * total)}
-    return [block for block, sides in zip(page.blocks, page.sides, strict=True) if left_out.isdisjoint(sides)]
+    page.drop_sides()
+    return page
 
 
-def _is_clutter(text: str, linked: int) -> bool:
-    return 2 * linked >= len(text) or text.lower().startswith(("©", "(c)", "copyright"))
+def _is_clutter(block: _Block) -> bool:
+    return 2 * block.linked >= len(block.text) or block.text.lower().startswith(("©", "(c)", "copyright"))
 
 
-def best_container(blocks: list) -> tuple[str, int]:
+def best_container(page: _Page) -> tuple[str, int]:
     """The path of the container of the whole article, and the length of its text outside links.
 
     The innermost container that holds MOST of the page's text outside links
     can be a part of the article, so the outermost one around it wins that
     adds text, such as a title or a lead, and no clutter.
     """
-    held: dict[tuple[str, int], int] = defaultdict(int)
-    total = 0
-    for containers, text, linked in blocks:
-        total += len(text) - linked
-        for container in containers:
-            held[container] += len(text) - linked
-    # Of containers inside each other the inner one has the longer path.
-    good = [(path.count("/"), chars, path, number) for (path, number), chars in held.items() if chars >= MOST * total]
+    parents = page.containers
+    held = _held(parents, ((x.container, len(x.text) - x.linked) for x in page.blocks))
+    depth = [0]
+    for node in range(1, len(parents)):
+        depth.append(depth[parents[node]] + 1)
+    used = _held(parents, ((x.container, 1) for x in page.blocks))
+    good = [(depth[node], held[node], node) for node in range(1, len(parents)) if used[node] and held[node] >= MOST * held[0]]
     if not good:
-        return "", total
-    best = max(good)[2:]
-    around = next(containers[: containers.index(best)] for containers, _, _ in blocks if best in containers)
-    for outer in reversed(around):
-        added = [_is_clutter(text, linked) for containers, text, linked in blocks if outer in containers and best not in containers]
-        if any(added):
+        return "", held[0]
+    best = node = max(good)[2]
+    around = []
+    while node:
+        around.append(node)
+        node = parents[node]
+    # Where each container's way up meets the way up from the best one.
+    meets, chain = [0], set(around)
+    for node in range(1, len(parents)):
+        meets.append(node if node in chain and node != best else best if node == best else meets[parents[node]])
+    added = defaultdict(list)
+    for block in page.blocks:
+        added[meets[block.container]].append(_is_clutter(block))
+    for outer in around[1:]:
+        if any(added[outer]):
             break
-        best = outer if added else best
-    return best[0], held[best]
+        best = outer if added[outer] else best
+    return page.path_text(best), held[best]
 
 
 def main_text(html: str, path: str | None) -> str:
-    """The text in containers of `path`, or in the page's own best ones if it has none there; blocks joined by a space."""
-    blocks = page_blocks(html)
-    inside = [text for containers, text, _ in blocks if any(p == path for p, _ in containers)]
+    """The text in containers on `path`, or in the page's own best ones if it has none there; blocks joined by a space."""
+    page = parse_page(html)
+    inside = page.inside(path) if path else []
     if not inside:
-        own = best_container(blocks)[0]
-        inside = [text for containers, text, _ in blocks if not own or any(p == own for p, _ in containers)]
+        own = best_container(page)[0]
+        inside = page.inside(own) if own else [x.text for x in page.blocks]
+    while len(inside) > 1 and inside[-1].lower().startswith(("©", "copyright")):  # a footer without the tag
+        inside.pop()
     return " ".join(inside)
 
 
@@ -213,7 +293,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(page_blocks(x.as_py() or "")) for x in batch.column("html")]
+            best = [best_container(parse_page(x.as_py() or "")) for x in batch.column("html")]
             columns = pa.array([x[0] for x in best], pa.string()), pa.array([x[1].bit_length() for x in best], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("host"), *columns], ["host", "path", "votes"])
 
@@ -227,8 +307,7 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html
     spark = pages.sparkSession
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), _host(F.col(url)).alias("host"), F.col(html).alias("html"))
     paths = Scratch(spark, "pages").save(host_paths(rows), "paths")
-    # Pages stay where they are while the table of hosts is small; beyond that both sides are shuffled.
-    joined = rows.join(paths if paths.count() > BROADCAST_ROWS else F.broadcast(paths), "host", "left")
+    joined = rows.join(paths, "host", "left")  # a small table of hosts goes to the pages
 
     @F.arrow_udf("string")
     def text(htmls: pa.Array, on: pa.Array) -> pa.Array:

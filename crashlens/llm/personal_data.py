@@ -38,6 +38,8 @@ TIGHT = {
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
 SPANS = "array<struct<start:int,end:int,found:string,before:string,after:string>>"
+#: Spans put together at a time.
+CHUNK = 256
 FEATURES = ("length", "digits", "luhn", "plus", "brackets", "dots", "gaps", "before", "after")
 #: Documents with numbers that training reads at most, about.
 TRAIN_DOCUMENTS = 20_000
@@ -63,7 +65,19 @@ def _found(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), m["f"].alias("found"), m["b"].alias("before"), m["a"].alias("after"))
         return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
 
-    all_ = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda done: done["out"])
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        own = F.aggregate(chunk, F.struct(done["at"].alias("at"), empty.alias("out")), add)
+        return F.struct(own["at"].alias("at"), F.concat(done["out"], F.array(own["out"])).alias("out"))
+
+    # Each step copies the spans before it, so only those of one chunk are in its way.
+    def chunks(steps: Column) -> Column:
+        last = F.floor(F.greatest(F.size(steps) - 1, F.lit(0)) / CHUNK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(steps, i * CHUNK + 1, F.lit(CHUNK)))
+
+    # In an array of one, the steps are worked out once and not for each chunk.
+    dealt = F.get(F.transform(F.array(steps), chunks), F.lit(0))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("out"))
+    all_ = F.aggregate(dealt, start, add_chunk, lambda done: F.flatten(done["out"]))
     return F.when(text.rlike(pattern), all_).otherwise(empty)
 
 
@@ -212,16 +226,19 @@ def span_list(spans: Column) -> Column:
 
 
 def with_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", models: dict[str, Trees | None] | None = None) -> DataFrame:
-    """`docs` with `checked_spans` and `spans`; a null text has none.  Columns of these names are replaced."""
+    """`docs` with `checked_spans` and `spans`; a null text has none.
+
+    Columns of these names, and those whose names begin with `_spans_of_` or `_more_spans_of_`, are replaced.
+    """
     models = train_span_models(docs, key, text) if models is None else models
     whole = F.coalesce(F.col(text), F.lit(""))
     # Columns of their own, so that each is worked out once.
-    own = docs.withColumns({f"_{kind}": _checked(whole, kind) for kind in KINDS})
-    more = {f"_more_{kind}": _likely(whole, kind, model, F.col(f"_{kind}")) for kind, model in models.items() if model}
+    own = docs.withColumns({f"_spans_of_{kind}": _checked(whole, kind) for kind in KINDS})
+    more = {f"_more_spans_of_{kind}": _likely(whole, kind, model, F.col(f"_spans_of_{kind}")) for kind, model in models.items() if model}
     own = own.withColumns(more)
-    all_ = [F.array_sort(F.concat(f"_{k}", f"_more_{k}")) if f"_more_{k}" in more else F.col(f"_{k}") for k in KINDS]
-    own = own.withColumns({"checked_spans": F.concat(*(f"_{k}" for k in KINDS)), "spans": F.concat(*all_)})
-    return own.drop(*(f"_{k}" for k in KINDS), *more)
+    all_ = [F.array_sort(F.concat(f"_spans_of_{k}", f"_more_spans_of_{k}")) if f"_more_spans_of_{k}" in more else F.col(f"_spans_of_{k}") for k in KINDS]
+    own = own.withColumns({"checked_spans": F.concat(*(f"_spans_of_{k}" for k in KINDS)), "spans": F.concat(*all_)})
+    return own.drop(*(f"_spans_of_{k}" for k in KINDS), *more)
 
 
 def redact(text: Column, spans: Column) -> Column:
