@@ -54,7 +54,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document: doc_id, source, n_tokens, token_ids."""
-    ids = docs.select("doc_id", "source", token_ids(spark, F.col("text"), states=40_000, pieces=100_000).alias("token_ids"))
+    ids = docs.select("doc_id", "source", token_ids(spark, F.col("text"), states=20_000, pieces=50_000).alias("token_ids"))
     return ids.select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
