@@ -203,7 +203,7 @@ LONG = "Many words of a long text. " * 20
 ])
 def test_pages_keep_what_is_around_the_longest_part(html):
     html = html.format(LONG)
-    assert pages.main_text(html, pages.best_container(pages.page_blocks(html))[0]) == f"Title Lead. {LONG.strip()}"
+    assert pages.main_text(html, pages.best_container(pages.parse_page(html))[0]) == f"Title Lead. {LONG.strip()}"
 
 
 @pytest.mark.parametrize("html", [
