@@ -11,6 +11,7 @@ table cannot serve them all.
   each input table once.
 * `FlaggedKeptRows` serves the reports from such flagged tables kept up to
   date elsewhere (the report-refresh stream maintains them per batch).
+* `WithoutCrash` serves another instance's rows without those of one crash.
 """
 
 from __future__ import annotations
@@ -187,3 +188,31 @@ class SharedKeptRows(FlaggedKeptRows):
 
     def notes(self) -> DataFrame:
         return self._table("notes", lambda: KeptRows(damages=self._damages).notes())
+
+
+class WithoutCrash(KeptRows):
+    """What `kept` serves, without one crash.
+
+    Every key contains the crash, so leaving its rows out after choosing one
+    row per key gives the same as leaving them out before.
+    """
+
+    def __init__(self, kept: KeptRows, crash_id: int):
+        super().__init__()
+        self._kept = kept
+        self._others = F.col("CRASH_ID").isNull() | (F.col("CRASH_ID") != crash_id)
+
+    def persons(self, variant: str | None = None) -> DataFrame:
+        return self._kept.persons(variant).where(self._others)
+
+    def units(self, variant: str | None = None) -> DataFrame:
+        return self._kept.units(variant).where(self._others)
+
+    def charges(self) -> DataFrame:
+        return self._kept.charges().where(self._others)
+
+    def notes(self) -> DataFrame:
+        return self._kept.notes().where(self._others)
+
+    def unit_ethnicity(self) -> DataFrame:
+        return self._kept.unit_ethnicity().where(self._others)

@@ -9,13 +9,14 @@ and the state, so a replayed batch rewrites the same thing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.functions.predicates import mentions, utc_date, utc_hour_start
+from crashlens.functions.predicates import equals, mentions, utc_date, utc_hour_start
 from crashlens.operators.dedup import order_struct
 from crashlens.plans.batch import all_report_rows
 from crashlens.operators.dedup import least_row_per_key
@@ -249,23 +250,21 @@ def _crash_range() -> Column:
     return F.coalesce(F.floor(F.col("CRASH_ID") / RANGE), F.lit(-1)).cast("long")
 
 
-class _KeptState:
-    """Kept rows of one table in ranges of CRASH_ID, each versioned by batch id.
+class _RangedState:
+    """A table with one row or more per key in ranges of CRASH_ID, each versioned by batch id.
 
     A batch rewrites only the ranges it touched.  In these it recomputes only
-    the keys it touched, from their earlier kept rows and the new rows.  New
+    the keys it touched, from their earlier rows and the new rows.  New
     versions are written at `batch=<id>/crash_range=<n>` (a replay rewrites the
     same ones), and versions this process wrote that no replay can need any
     more are deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.folder = folder
-        self.name = name
-        self.table = spec(name)
-        self.keys = list(self.table.key)
-        self.schema = _empty_kept(spark, name).schema
+        self.keys = list(keys)
+        self.schema = schema
         self.versions = self._listed()
         self.written: dict[int, list[int]] = {}
 
@@ -285,20 +284,11 @@ class _KeptState:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
 
     def _rebuild(self, earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
-        """Kept rows of the touched keys from their earlier kept rows and the new rows."""
-        names = self.table.names
-        if self.name == "persons":
-            new = rows.select(*names, F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")).alias("_eth_in"))
-            if earlier is not None:
-                new = earlier.select(*names, F.col("_eth").alias("_eth_in")).unionByName(new)
-            return flag_person_rows(new, eth_candidate=F.col("_eth_in"))
-        both = rows.select(*names) if earlier is None else earlier.select(*names).unionByName(rows.select(*names))
-        if self.name == "units":
-            return flag_unit_rows(both)
-        return least_row_per_key(both, self.keys)
+        """The table's rows for the touched keys from their earlier rows and the new rows."""
+        raise NotImplementedError
 
     def update(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
-        """Merge a batch's rows; returns the whole kept table, or None while it has no rows."""
+        """Merge a batch's rows; returns the whole table, or None while it has no rows."""
         newest = {
             part: max(b for b in batches if b < batch_id) for part, batches in self.versions.items() if min(batches) < batch_id
         }
@@ -327,6 +317,33 @@ class _KeptState:
         return self._read(newest)
 
 
+    def changed(self, batch_id: int) -> DataFrame | None:
+        """The ranges that a batch touched, as it left them; None if it touched none."""
+        return self._read({part: batch_id for part, batches in self.versions.items() if batch_id in batches})
+
+
+class _KeptState(_RangedState):
+    """Kept rows of one crash table."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.name = name
+        self.table = spec(name)
+        super().__init__(spark, folder, self.table.key, _empty_kept(spark, name).schema)
+
+    def _rebuild(self, earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """Kept rows of the touched keys from their earlier kept rows and the new rows."""
+        names = self.table.names
+        if self.name == "persons":
+            new = rows.select(*names, F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")).alias("_eth_in"))
+            if earlier is not None:
+                new = earlier.select(*names, F.col("_eth").alias("_eth_in")).unionByName(new)
+            return flag_person_rows(new, eth_candidate=F.col("_eth_in"))
+        both = rows.select(*names) if earlier is None else earlier.select(*names).unionByName(rows.select(*names))
+        if self.name == "units":
+            return flag_unit_rows(both)
+        return least_row_per_key(both, self.keys)
+
+
 def _empty_kept(spark: SparkSession, name: str) -> DataFrame:
     t = spec(name)
     if name == "persons":
@@ -386,6 +403,71 @@ def stream_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return report_refresh_streams(spark, streams, _folder(spark, "report_refresh", root))
 
 
+# --------------------------------------------------------------------------
+# Crashes with a killed person and a speeding charge
+
+
+class _PersonFacts(_RangedState):
+    """Per person, when they were first on record as killed and as charged with speeding; null if never."""
+
+    SCHEMA = T.StructType([*[f for f in PERSONS.struct if f.name in PERSON_KEY],
+                           T.StructField("killed_at", T.TimestampType()), T.StructField("speeding_at", T.TimestampType())])
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, PERSON_KEY, self.SCHEMA)
+
+    def _rebuild(self, earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
+        both = rows if earlier is None else earlier.unionByName(rows)
+        return both.groupBy(*PERSON_KEY).agg(F.min("killed_at").alias("killed_at"), F.min("speeding_at").alias("speeding_at"))
+
+
+def fatal_speeding_cases(facts: DataFrame) -> DataFrame:
+    """Crashes with both facts on record: CRASH_ID, killed_count, speeding_count, known_at."""
+    crashes = facts.groupBy("CRASH_ID").agg(
+        F.count("killed_at").alias("killed_count"), F.count("speeding_at").alias("speeding_count"),
+        F.min("killed_at").alias("killed_at"), F.min("speeding_at").alias("speeding_at"),
+    )
+    return crashes.where("killed_count > 0 AND speeding_count > 0").select(
+        "CRASH_ID", "killed_count", "speeding_count", F.greatest("killed_at", "speeding_at").alias("known_at")
+    )
+
+
+def fatal_speeding_cases_stream(spark: SparkSession, persons: DataFrame, charges: DataFrame, folder: str) -> DataFrame:
+    """Keep a table of crashes with a killed person and a speeding charge, in whatever order the records arrive.
+
+    Only rows that state one of the facts leave the scan.  Each batch updates
+    the facts of the persons it names and replaces the cases in the ranges of
+    crashes it touched.  Facts are never withdrawn, so a case once written stays
+    and only grows; repeated rows and replayed batches change nothing.
+    """
+    facts = _PersonFacts(spark, f"{folder}/facts")
+    table = f"{folder}/table"
+    never = F.lit(None).cast("timestamp")
+    killed = persons.where(equals("PRSN_INJRY_SEV_ID", "KILLED")).select(*PERSON_KEY, F.col("LOAD_TS").alias("killed_at"), never.alias("speeding_at"))
+    speeding = charges.where(mentions("CHARGE", "SPEED")).select(*PERSON_KEY, never.alias("killed_at"), F.col("LOAD_TS").alias("speeding_at"))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for its ranges, its keys and its facts
+        facts.update(batch_id, batch)
+        batch.unpersist()
+        touched = facts.changed(batch_id)
+        if touched is not None:
+            cases = fatal_speeding_cases(touched).withColumn("crash_range", _crash_range())
+            cases.repartition("crash_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("crash_range").parquet(table)
+
+    run_to_end(killed.unionByName(speeding).writeStream.foreachBatch(record), f"{folder}/checkpoint")
+    schema = fatal_speeding_cases(spark.createDataFrame([], facts.schema)).schema
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
+
+
+def stream_fatal_speeding_cases_job(spark: SparkSession, root: str) -> DataFrame:
+    return fatal_speeding_cases_stream(
+        spark, read_stream(spark, root, "persons"), read_stream(spark, root, "charges"), _folder(spark, "fatal_speeding_cases", root)
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names)
 
@@ -410,3 +492,10 @@ STREAM_DEDUP_PERSONS_SQL = (
     "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR, PRSN_NBR "
     f"ORDER BY {_FIRST_ORDER}) AS _rn FROM persons) WHERE _rn = 1"
 )
+STREAM_FATAL_SPEEDING_CASES_SQL = (
+    "WITH k AS (SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, min(LOAD_TS) AS t FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED' GROUP BY ALL), "
+    "s AS (SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, min(LOAD_TS) AS t FROM charges WHERE contains(CHARGE, 'SPEED') GROUP BY ALL) "
+    "SELECT CRASH_ID, killed_count, speeding_count, greatest(k.t, s.t) AS known_at "
+    "FROM (SELECT CRASH_ID, count(*) AS killed_count, min(t) AS t FROM k GROUP BY ALL) k "
+    "JOIN (SELECT CRASH_ID, count(*) AS speeding_count, min(t) AS t FROM s GROUP BY ALL) s USING (CRASH_ID)"
+)

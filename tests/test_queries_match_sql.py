@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens.plans import (
-    basic, batch, casualties, driver_profiles, history, ingest, jobs, publishing, quality, reports, upsert, vehicles,
+    basic, batch, casualties, driver_profiles, history, influence, ingest, jobs, publishing, quality, reports, upsert, vehicles,
 )
 from crashlens.streaming import jobs as streams
 from tests.conftest import assert_same_rows
@@ -87,6 +87,10 @@ CASES = [
     ("make_casualty_ratio", casualties.make_casualty_ratio_job, casualties.MAKE_CASUALTY_RATIO_SQL),
     ("public_person_release", publishing.public_person_release_job, publishing.PUBLIC_PERSON_RELEASE_SQL),
     ("unify_labels", publishing.unify_labels_job, publishing.UNIFY_LABELS_SQL),
+    ("fill_vehicle_gaps", vehicles.fill_vehicle_gaps_job, vehicles.FILL_VEHICLE_GAPS_SQL),
+    ("collision_partner_casualties", vehicles.collision_partner_casualties_job, vehicles.COLLISION_PARTNER_CASUALTIES_SQL),
+    ("reports_without_largest_crash", influence.reports_without_largest_crash_job, influence.REPORTS_WITHOUT_LARGEST_CRASH_SQL),
+    ("stream_fatal_speeding_cases", streams.stream_fatal_speeding_cases_job, streams.STREAM_FATAL_SPEEDING_CASES_SQL),
     ("licence_label_outcomes", jobs.licence_label_outcomes_job, driver_profiles.LICENCE_LABEL_OUTCOMES_SQL),
 ]
 
