@@ -1,14 +1,16 @@
 """Mixing sources to target weights by a temperature.
 
-A source's share of all words, raised to an exponent between 0 and 1 and
-normalised, is its weight: 1 keeps the corpus as it is, 0 gives all sources
-the same.  The exponent is found by bisection, so that the weights reach a
-target entropy or so that no source is repeated more than a limit allows.
+A source's share of all text, in UTF-8 bytes, raised to an exponent between 0
+and 1 and normalised, is its weight: 1 keeps the corpus as it is, 0 gives all
+sources the same.  Bytes stand for tokens: they need no vocabulary and, unlike
+words, also measure text written without spaces.  The exponent is found by
+bisection, so that the weights reach a target entropy or so that no source is
+repeated more than a limit allows.
 The weights are realised in blocks: each block of a source is a permutation of
 its documents, and the last block is cut off where the source's budget of
-words ends.  The largest source is shown once, so no document is left out.
+bytes ends.  The largest source is shown once, so no document is left out.
 
-Everything is DataFrame work: word counts and cut-offs are found on partial
+Everything is DataFrame work: sizes and cut-offs are found on partial
 sums over hash ranges, so a source that holds a third of all rows never meets
 in one task.
 """
@@ -25,7 +27,7 @@ from crashlens.llm.tables import BROADCAST_ROWS, Scratch, read
 
 #: How often the most repeated source may be shown.
 REPEATS = 2.0
-#: Ranges of the permutation in which words are summed before the exact cut-off is looked for.
+#: Ranges of the permutation in which sizes are summed before the exact cut-off is looked for.
 RANGES = 1024
 #: Exponents tried at once, and how often the interval between two of them is divided again.
 STEPS, ROUNDS = 32, 5
@@ -34,9 +36,9 @@ SEED = 11
 _HASHES = 1 << 62
 
 
-def words_of(text: Column) -> Column:
-    """Words of a text, one at least, so that empty texts also have a place in the mix."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")
+def size_of(text: Column) -> Column:
+    """UTF-8 bytes of a text, one at least, so that empty texts also have a place in the mix."""
+    return F.greatest(F.coalesce(F.octet_length(text), F.lit(0)), F.lit(1)).cast("long")
 
 
 def source_name(source: Column) -> Column:
@@ -50,21 +52,21 @@ def place(key: Column, block: Column | None = None) -> Column:
 
 
 def mixing_exponent(sources: DataFrame, repeats: float | None = REPEATS, entropy: float | None = None) -> float:
-    """The exponent for a table of sources (`words`), by bisection in steps of STEPS parts.
+    """The exponent for a table of sources (`size`), by bisection in steps of STEPS parts.
 
     With `entropy` (from 0 to 1, of the most that so many sources can have):
     the largest exponent whose weights reach it.  Otherwise the smallest one
     that repeats no source more than `repeats` times as often as the largest.
     """
-    total = sources.agg(F.sum("words").alias("t"), F.max("words").alias("m"), F.count("*").alias("n")).first()
+    total = sources.agg(F.sum("size").alias("t"), F.max("size").alias("m"), F.count("*").alias("n")).first()
     if total["n"] < 2:
         return 1.0
     low, high = 0.0, 1.0
     for _ in range(ROUNDS):
         tried = [low + (high - low) * i / STEPS for i in range(STEPS + 1)]
-        share = F.col("words") / F.lit(float(total["t"]))
+        share = F.col("size") / F.lit(float(total["t"]))
         if entropy is None:
-            most = [F.max(F.pow(F.lit(float(total["m"])) / F.col("words"), F.lit(1 - x))) for x in tried]
+            most = [F.max(F.pow(F.lit(float(total["m"])) / F.col("size"), F.lit(1 - x))) for x in tried]
             fits = [v <= repeats for v in sources.agg(*most).first()]
             first = fits.index(True) if True in fits else STEPS
             low, high = tried[max(first - 1, 0)], tried[first]
@@ -80,7 +82,7 @@ def mixing_exponent(sources: DataFrame, repeats: float | None = REPEATS, entropy
 
 
 def source_budgets(slim: DataFrame, scratch: Scratch, repeats: float | None = REPEATS, entropy: float | None = None) -> DataFrame:
-    """For rows (key, source, words): each source's words, weight, times shown, whole blocks and last cut-off.
+    """For rows (key, source, size): each source's size, weight, times shown, whole blocks and last cut-off.
 
     A document is shown in all `blocks` whole blocks, and once more if its place
     in the block after them is at most `cut`.
@@ -88,26 +90,26 @@ def source_budgets(slim: DataFrame, scratch: Scratch, repeats: float | None = RE
     ranges = scratch.save(
         slim.withColumn("place", place(F.col("key")))
         .groupBy("source", F.floor(F.col("place") * RANGES).alias("range"))
-        .agg(F.sum("words").alias("words")),
+        .agg(F.sum("size").alias("size")),
         "ranges",
     )
-    sources = scratch.save(ranges.groupBy("source").agg(F.sum("words").alias("words")), "sources")
+    sources = scratch.save(ranges.groupBy("source").agg(F.sum("size").alias("size")), "sources")
     exponent = mixing_exponent(sources, repeats, entropy)
-    most = sources.agg(F.max("words")).first()[0] or 1
-    whole = sources.agg(F.sum(F.pow(F.col("words") / F.lit(float(most)), F.lit(exponent)))).first()[0] or 1.0
-    shown = F.pow(F.lit(float(most)) / F.col("words"), F.lit(1 - exponent))
+    most = sources.agg(F.max("size")).first()[0] or 1
+    whole = sources.agg(F.sum(F.pow(F.col("size") / F.lit(float(most)), F.lit(exponent)))).first()[0] or 1.0
+    shown = F.pow(F.lit(float(most)) / F.col("size"), F.lit(1 - exponent))
     budgets = sources.select(
         "source",
-        "words",
-        (F.pow(F.col("words") / F.lit(float(most)), F.lit(exponent)) / F.lit(float(whole))).alias("weight"),
+        "size",
+        (F.pow(F.col("size") / F.lit(float(most)), F.lit(exponent)) / F.lit(float(whole))).alias("weight"),
         shown.alias("shown"),
         F.floor(shown + 1e-9).alias("blocks"),
-    ).withColumn("rest", F.greatest((F.col("shown") - F.col("blocks")) * F.col("words"), F.lit(0.0)))
+    ).withColumn("rest", F.greatest((F.col("shown") - F.col("blocks")) * F.col("size"), F.lit(0.0)))
     # The range in which the last block's budget ends, then the document in that range.
     order = Window.partitionBy("source").orderBy("range")
     ends = (
-        ranges.withColumn("before", F.sum("words").over(order) - F.col("words"))
-        .withColumnRenamed("words", "in_range")
+        ranges.withColumn("before", F.sum("size").over(order) - F.col("size"))
+        .withColumnRenamed("size", "in_range")
         .join(budgets.select("source", "rest"), "source")
         .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("in_range") >= F.col("rest")))
         .select("source", "range", "before", "rest")
@@ -120,8 +122,8 @@ def source_budgets(slim: DataFrame, scratch: Scratch, repeats: float | None = RE
     )
     within = Window.partitionBy("source").orderBy("place", "key")
     cuts = (
-        inside.withColumn("filled", F.col("before") + F.sum("words").over(within) - F.col("words"))
-        .where(F.col("filled") + F.col("words") / 2 <= F.col("rest"))
+        inside.withColumn("filled", F.col("before") + F.sum("size").over(within) - F.col("size"))
+        .where(F.col("filled") + F.col("size") / 2 <= F.col("rest"))
         .groupBy("source")
         .agg(F.max("place").alias("in_place"))
     )
@@ -146,8 +148,8 @@ def mix_sources(
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "mixing")
-    slim = docs.select(F.col(key).alias("key"), source_name(F.col(source)).alias("source"), words_of(F.col(text)).alias("words"))
-    slim = scratch.save(slim, "words")
+    slim = docs.select(F.col(key).alias("key"), source_name(F.col(source)).alias("source"), size_of(F.col(text)).alias("size"))
+    slim = scratch.save(slim, "sizes")
     budgets = source_budgets(slim, scratch, repeats, entropy)
     budgets = budgets.select(F.struct("source", "shown", "blocks", "cut").alias("_mix"))
     same = source_name(docs[source]) == budgets["_mix.source"]

@@ -167,12 +167,18 @@ def test_mixing_shows_all_documents_and_meets_the_limit(spark):
     got = mixing.mix_sources(docs, repeats=3.0).groupBy("source").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("d")).collect()
     got = {r.source: (r.n, r.d) for r in got}
     assert got["big"] == (1800, 1800) and got["small"][1] == 200 and 200 < got["small"][0] <= 602 and got[None][1] == 1
-    sources = spark.createDataFrame([("a", 900), ("b", 100)], "source string, words long")
+    sources = spark.createDataFrame([("a", 900), ("b", 100)], "source string, size long")
     assert mixing.mixing_exponent(sources, repeats=3.0) == pytest.approx(0.5, abs=1e-4)
     assert mixing.mixing_exponent(sources, entropy=1.0) == pytest.approx(0.0, abs=1e-3)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sources_are_weighed_by_text_with_or_without_spaces(spark):
+    rows = [(i, "天气很好我们去公园散步", "zh", "plain", None) for i in range(300)] + [(1000 + i, "nice day so we walked to the park", "en", "spaced", None) for i in range(300)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), repeats=3.0)
+    assert got.count() == 600 and got.where("mix_block > 0").count() == 0
+
+
 def test_shards_hold_copies_together_and_equal_bytes(spark, odd_docs):
     rows = [(i, f"text {i % 700} " * (1 + i % 40)) for i in range(3000)] + [(9000 + i, "copy") for i in range(300)]
     got = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=8)
