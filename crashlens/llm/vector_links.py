@@ -1,7 +1,8 @@
 """Near-duplicate vectors by cover trees: all pairs with a cosine of COSINE or more, exactly.
 
 On unit vectors a cosine is a distance, so the triangle inequality holds.  The
-vectors of a label are sorted into cells around some of them.  Two cells meet
+vectors of a label are one cell, or, in the few largest labels, are sorted into
+cells around some of them, at most about CENTRES in all.  Two cells meet
 only if their centres are no farther apart than both covering radii and the
 distance looked for, and a vector goes to another cell only if that cell could
 hold a partner.  Where two cells meet, each is a tree of nested balls whose
@@ -28,11 +29,15 @@ from crashlens.llm.vectors import matrix, unit, usable
 COSINE = 0.98
 #: Vectors in a cell, about; a cell with more is divided.
 CELL = 4096
+#: Vectors that all executors are sent as centres of cells, about; in larger tables cells are larger instead.
+CENTRES = 2048
 #: Vectors in a ball that is not divided further, and balls that one is divided into.
 LEAF, SPLIT = 128, 16
 
 #: Bounds leave room for rounding; pairs are decided by their cosine alone.
 _REACH = float(np.sqrt(2 - 2 * COSINE)) + 1e-6
+#: Rows that a comparison gives: links a, b, and numbers n of links of vector a.
+FOUND = "a long, b long, n long"
 
 
 class Ball:
@@ -116,27 +121,27 @@ def _compare(pair: pa.Table) -> pa.Table:
     return pa.table([pa.concat_arrays(x) for x in columns], names=["a", "b", "n"])
 
 
-def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
-    """One row per vector: the key, `n_links`, `component_id` (the least key reachable by links) and `kept`.
+def _found_in_labels(distinct: DataFrame) -> DataFrame:
+    """Links within labels of `size` vectors that need no centres: parts of a label meet each other, two at a time."""
+    parts = F.ceil(F.col("size") / (2 * CELL))
+    meetings = distinct.withColumn("cell", F.pmod("id", parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    meetings = meetings.select("label", "id", "v", "copies", "cell", F.least("cell", "other").alias("one"), F.greatest("cell", "other").alias("two"))
+    return meetings.groupBy("label", "one", "two").applyInArrow(_compare, FOUND)
 
-    Only vectors with the same label are compared.  A vector that is null,
-    zero or not finite, or that has no label, has no links.
-    """
-    spark = vectors.sparkSession
-    scratch = Scratch(spark, "vector-links")
-    rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), F.col(label).alias("label"))
-    good = rows.where(usable(F.col("v")) & F.col("label").isNotNull())
-    distinct = scratch.save(good.groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
-    # Centres are picked by a hash, one for CELL vectors of a label, and one at least.
+
+def _found_by_cells(distinct: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Links within large labels, whose vectors are sorted into cells of about `size` around centres."""
+    spark = distinct.sparkSession
+    # Centres are picked by a hash, one for `size` vectors of a label, and one at least.
     first = distinct.groupBy("label").agg(F.min_by("id", F.xxhash64("id")).alias("id"))
-    picked = distinct.where(F.pmod(F.xxhash64("id"), F.lit(CELL)) == 0).select("label", "id").union(first).distinct()
+    picked = distinct.where(F.pmod(F.xxhash64("id"), F.lit(size)) == 0).select("label", "id").union(first).distinct()
     centres = sorted((str(r["label"]), r["id"], r["v"]) for r in distinct.join(F.broadcast(picked), ["label", "id"]).collect())
     groups: dict[str, list[int]] = {}
     for i, (name, _, _) in enumerate(centres):
         groups.setdefault(name, []).append(i)
-    at = unit(np.array([c[2] for c in centres], dtype=np.float64)) if centres else np.zeros((0, 1))
+    at = unit(np.array([c[2] for c in centres], dtype=np.float64))
     shared = spark.sparkContext.broadcast((groups, at))
-    kind = rows.schema["v"].dataType.simpleString()
+    kind = distinct.schema["v"].dataType.simpleString()
 
     def place(batches):
         groups, at = shared.value
@@ -177,7 +182,25 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embed
             yield pa.RecordBatch.from_arrays([*taken, *(pa.array(out[:, k]) for k in (1, 2, 3))], ["id", "v", "copies", "cell", "one", "two"])
 
     meetings = placed.mapInArrow(meet, f"id long, v {kind}, copies long, cell long, one long, two long")
-    found = scratch.save(meetings.groupBy("one", "two").applyInArrow(_compare, "a long, b long, n long"), "found")
+    return scratch.save(meetings.groupBy("one", "two").applyInArrow(_compare, FOUND), "found-by-cells")
+
+
+def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
+    """One row per vector: the key, `n_links`, `component_id` (the least key reachable by links) and `kept`.
+
+    Only vectors with the same label are compared.  A vector that is null,
+    zero or not finite, or that has no label, has no links.
+    """
+    scratch = Scratch(vectors.sparkSession, "vector-links")
+    rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), F.col(label).alias("label"))
+    good = rows.where(usable(F.col("v")) & F.col("label").isNotNull())
+    distinct = scratch.save(good.groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
+    most = max(CELL, -(-distinct.count() // CENTRES))
+    sizes = scratch.save(distinct.groupBy("label").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
+    found = scratch.save(_found_in_labels(distinct.join(sizes.where(F.col("size") <= most), "label")), "found")
+    large = sizes.where(F.col("size") > most).select("label")  # fewer than CENTRES
+    if not large.isEmpty():
+        found = found.unionByName(_found_by_cells(distinct.join(F.broadcast(large), "label"), most, scratch))
     counts = found.where("n is not null").groupBy("a").agg(F.sum("n").alias("n"))
     groups_ = components(found.where("b is not null").select("a", "b"), scratch)
     known = (

@@ -25,8 +25,10 @@ def _unit(rows):
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def test_links_equal_all_pairs(spark, rows, monkeypatch):
-    monkeypatch.setattr(vector_links, "CELL", 100)
+@pytest.mark.parametrize(("cell", "centres"), [(4096, 2048), (100, 2048), (100, 1)], ids=["labels", "cells", "parts of labels"])
+def test_links_equal_all_pairs(spark, rows, monkeypatch, cell, centres):
+    monkeypatch.setattr(vector_links, "CELL", cell)
+    monkeypatch.setattr(vector_links, "CENTRES", centres)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_links.linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
     good = rows[:1500]
     x, labels, ids = _unit(good), np.array([r[2] for r in good]), np.array([r[0] for r in good])
@@ -42,6 +44,11 @@ def test_links_equal_all_pairs(spark, rows, monkeypatch):
     assert all(got[i] == (0, i, True) for i in (2000, 2001, 2002, 2003, 2004, 3000))
 
 
+def test_a_label_for_each_vector_gives_no_links(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("label", F.col("vec_id"))
+    assert vector_links.linked_vectors(df).where("n_links = 0 AND kept").count() == len(rows)
+
+
 def test_search_recall(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {}
