@@ -37,43 +37,33 @@ def _as_text(field: T.StructField):
 def column_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: row_count, null_count, placeholder_count, distinct_count.
 
-    Every table is unpivoted to (column, value) pairs in one projection; a
-    first aggregation counts each distinct value per column (partial on the map
-    side, so placeholder and NULL values collapse early), a second folds those
-    into the four measures per column.
+    Columns are numbered over all tables, and every table is unpivoted to
+    (column number, value) pairs in one projection.  One aggregation counts
+    each distinct value per column (partial on the map side, so placeholder and
+    NULL values collapse early), a second folds those into the four measures.
     """
-    parts = []
-    for name, df in tables.items():
+    columns = [(name, field) for name, df in tables.items() for field in df.schema.fields]
+    parts, first = [], 0
+    for df in tables.values():
         fields = df.schema.fields
-        pairs = F.explode(F.array(*[
-            F.struct(
-                F.lit(i).alias("ord"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
-                _as_text(f).alias("value"),
-            )
-            for i, f in enumerate(fields)
-        ])).alias("p")
-        per_value = (
-            df.select(pairs)
-            .select("p.*")
-            .groupBy("ord", "column_name", "is_text", "value")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        placeholder = F.col("is_text") & (F.col("value").isin(list(PROFILE_PLACEHOLDERS)) | is_blank("value"))
-        per_column = per_value.groupBy("ord", "column_name").agg(
-            F.sum("n").cast("bigint").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-            F.coalesce(F.sum(F.when(placeholder, F.col("n"))), F.lit(0)).cast("bigint").alias("placeholder_count"),
-            F.count(F.col("value")).alias("distinct_count"),
-        )
-        measures = ("row_count", "null_count", "placeholder_count", "distinct_count")
-        # Columns of an empty table have no values to count; they get zeros.
-        every = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
-        parts.append(every.join(per_column, "column_name", "left").select(
-            F.lit(name).alias("table_name"), "column_name", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures]
-        ))
-    return reduce(DataFrame.unionByName, parts)
+        pairs = [F.struct(F.lit(first + i).alias("column"), _as_text(f).alias("value")) for i, f in enumerate(fields)]
+        parts.append(df.select(F.inline(F.array(*pairs))))
+        first += len(fields)
+    per_value = reduce(DataFrame.unionByName, parts).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Columns of an empty table have no values to count; a count of zero makes them appear.
+    spark = per_value.sparkSession
+    every = spark.range(0, len(columns), 1, 1).select(F.col("id").cast("int").alias("column"), F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    placeholder = F.col("value").isin(list(PROFILE_PLACEHOLDERS)) | is_blank("value")  # no number or time looks like one
+    per_column = per_value.unionByName(every).groupBy("column").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(placeholder, F.col("n")).otherwise(0)).alias("placeholder_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    names = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name")) for name, field in columns])
+    return per_column.withColumn("names", F.get(names, F.col("column"))).select(
+        "names.*", "row_count", "null_count", "placeholder_count", "distinct_count"
+    )
 
 
 # --------------------------------------------------------------------------

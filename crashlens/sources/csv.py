@@ -7,6 +7,9 @@
   commas, doubled quotes, line breaks and non-ASCII text survive; timestamps
   keep microseconds and their UTC offset.  Reading binds columns by header name
   and converts to the declared types.
+
+A field in quotes may hold line breaks, so headed files are read whole, one task
+each.  Where no field does, `line_breaks=False` lets many tasks share a file.
 """
 
 from __future__ import annotations
@@ -22,9 +25,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _NULL_MARK = "\u0000\u0001null"
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Headed CSV with every column's type inferred from its values."""
-    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=True).csv(path)
+    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=line_breaks).csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str) -> DataFrame:
@@ -49,22 +52,22 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     )
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Headed CSV written by `write_csv`, every column as text."""
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("nullValue", _NULL_MARK)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
 
 
-def read_csv_declared(spark: SparkSession, path: str, table: TableSpec | str) -> DataFrame:
+def read_csv_declared(spark: SparkSession, path: str, table: TableSpec | str, line_breaks: bool = True) -> DataFrame:
     """Headed CSV bound to the declared columns of `table` by header name."""
     t = spec(table) if isinstance(table, str) else table
-    return bind_declared(read_csv_strings(spark, path), t)
+    return bind_declared(read_csv_strings(spark, path, line_breaks), t)
 
 
 def csv_roundtrip(df: DataFrame, path: str, table: TableSpec | str) -> DataFrame:

@@ -80,6 +80,18 @@ def test_inferred_scan_turns_zip_like_text_into_numbers(spark):
     assert sorted(r[0] for r in inferred.collect()) == [1234, 75001]
 
 
+def test_tasks_share_a_csv_file_without_line_breaks(spark):
+    path = os.path.join(fresh_dir(), "long")
+    write_csv(spark.range(20_000).coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        shared, whole = (read_csv_inferred(spark, path, line_breaks=x) for x in (False, True))
+        assert shared.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
+        assert shared.agg(F.sum("id"), F.count("id")).first() == whole.agg(F.sum("id"), F.count("id")).first() == (199_990_000, 20_000)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_headerless_scan_keeps_spaces(spark):
     path = os.path.join(fresh_dir(), "c.csv")
     with open(path, "w") as f:
