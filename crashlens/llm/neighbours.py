@@ -3,14 +3,14 @@
 Each tree halves a sample of the vectors by random directions, again and
 again.  All vectors are then sorted into the leaves of every tree.  A query
 visits leaves of all trees in the order of one shared priority queue: the
-leaf whose farthest wrong turn is nearest comes first.  It stops when the
-leaves it has visited hold SEARCH times as many vectors as the table, counted
-for each tree.  In a small table, where these can be few different vectors, it
-visits all leaves of one tree instead, and so every vector once.  Candidates
-are ranked by their exact cosine.
-
-SEARCH is set for vectors without any structure, for which no index can leave
-out much; with clusters, a small part of it gives the same recall.
+leaf whose farthest wrong turn is nearest comes first.  How far it goes on is
+found on the sample: until RECALL of the neighbours that sampled vectors have
+among themselves would be met.  Clustered vectors need a small part of the
+table for that.  For vectors without any structure no index can leave out much,
+and a query stops when the leaves it has visited hold SEARCH times as many
+vectors as the table, counted for each tree.  In a small table, where these can
+be few different vectors, it visits all leaves of one tree instead, and so every
+vector once.  Candidates are ranked by their exact cosine.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ from crashlens.llm.vectors import matrix, unit, usable
 TREES, DEPTH = 10, 6
 LEAVES = 1 << DEPTH
 SEARCH = 1.0
-#: Up to so many vectors, or so many for each neighbour asked for, a query visits all; in larger tables it meets a tenth at least.
+#: Share of neighbours within the sample that a search must meet, and sampled vectors whose neighbours are looked at.
+RECALL, PROBES = 0.97, 500
+#: Up to so many vectors, or so many for each neighbour asked for, a query visits all.
 FEW, FEW_EACH = 2_000, 100
+#: Different vectors that a query meets at least, for each neighbour asked for.
+LEAST_EACH = 4
 #: Vectors that the trees are fitted on at most, about.
 SAMPLE = 10_000
 #: Vectors and queries that one task compares at most, about; larger leaves are divided.
@@ -68,19 +72,36 @@ class Forest:
         """The leaf of each row in every tree."""
         return self.wrong_turns(rows).argmin(axis=2)
 
-    def visits(self, rows: np.ndarray, held: np.ndarray, k: int) -> np.ndarray:
-        """Which leaves each query for k vectors visits, (rows, TREES * LEAVES); `held` has the number of vectors in each leaf."""
-        count = held[:LEAVES].sum()
-        if count <= max(FEW, FEW_EACH * k):
-            return np.tile(np.arange(TREES * LEAVES) < LEAVES, (len(rows), 1))
-        share = held / count
+    def visited_before(self, rows: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """For each row and leaf of all trees, the share of the table in the leaves that the queue puts before it."""
         turns = self.wrong_turns(rows).reshape(len(rows), -1)
         order = np.argsort(turns, axis=1, kind="stable")
-        before = np.cumsum(share[order], axis=1) - share[order]
-        out = np.zeros(turns.shape, dtype=bool)
-        np.put_along_axis(out, order, before < SEARCH, axis=1)
+        out = np.zeros(turns.shape)
+        np.put_along_axis(out, order, np.cumsum(share[order], axis=1) - share[order], axis=1)
         return out
 
+    def search_share(self, sample: np.ndarray, held: np.ndarray, k: int) -> float:
+        """How much of the table, counted for each tree, a query for k vectors visits; `held` has the number of vectors in each leaf."""
+        count = held[:LEAVES].sum()
+        probes = np.arange(0, len(sample), -(-len(sample) // PROBES))
+        like = sample[probes] @ sample.T
+        like[np.arange(len(probes)), probes] = -np.inf
+        near = np.argsort(-like, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
+        if not near.size:
+            return SEARCH
+        before = self.visited_before(sample[probes], held / count)
+        leaves = self.leaves(sample) + np.arange(TREES) * LEAVES
+        met = np.take_along_axis(before, leaves[near].reshape(len(probes), -1), axis=1).reshape(*near.shape, TREES).min(axis=2)
+        enough = np.nextafter(np.quantile(met, RECALL, method="higher"), np.inf)
+        return float(min(max(enough, TREES * LEAST_EACH * k / count), SEARCH))
+
+    def visits(self, rows: np.ndarray, held: np.ndarray, k: int, search: float) -> np.ndarray:
+        """Which leaves each query for k vectors visits, (rows, TREES * LEAVES), up to the share `search` of the table."""
+        count = held[:LEAVES].sum()
+        if count <= max(FEW, FEW_EACH * k):
+            return np.tile(np.arange(TREES * LEAVES) < LEAVES, (len(rows), 1))
+        return self.visited_before(rows, held / count) < search
+
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The k nearest vectors found for each query: `query_id`, `rank`, `vec_id`, `score` (cosine).
@@ -98,7 +119,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
     sample = sorted(tuple(r) for r in rows.where(dice < min(1.0, SAMPLE / max(count, 1))).collect())
     if not sample:
         return empty
-    forest = spark.sparkContext.broadcast(Forest(unit(np.array([r[1] for r in sample], dtype=np.float64))))
+    sample = unit(np.array([r[1] for r in sample], dtype=np.float64))
+    forest = spark.sparkContext.broadcast(Forest(sample))
 
     def index(batches):
         for batch in batches:
@@ -111,12 +133,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
     held = np.zeros(TREES * LEAVES)
     for leaf, n in indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
         held[leaf] = n
+    search = forest.value.search_share(sample, held, k)
 
     def visit(batches):
         for batch in batches:
             for i in range(0, batch.num_rows, 1024):
                 part = batch.slice(i, 1024)
-                row, leaf = np.nonzero(forest.value.visits(unit(matrix(part.column("v"))), held, k))
+                row, leaf = np.nonzero(forest.value.visits(unit(matrix(part.column("v"))), held, k, search))
                 yield pa.RecordBatch.from_arrays(
                     [*(c.take(pa.array(row)) for c in part.columns), pa.array(leaf.astype(np.int32))], ["id", "v", "leaf"]
                 )

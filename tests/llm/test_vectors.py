@@ -64,6 +64,25 @@ def test_search_recall(spark, rows):
     assert len(got) == (ids % 50 == 0).sum() and hits / (5 * len(got)) >= 0.9
 
 
+def test_clustered_vectors_are_found_in_a_small_part_of_the_table(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(200, 16))
+    x = np.float32(centres[np.arange(4000) % 200] + rng.normal(size=(4000, 16)) * 0.1)
+    df = spark.createDataFrame([(i, [float(c) for c in v], 0) for i, v in enumerate(x)], SCHEMA)
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(df, df.where("vec_id % 20 = 0"), 5).collect()}
+    x = x / np.linalg.norm(x, axis=1, keepdims=True).astype(np.float64)
+    like = x[::20] @ x.T
+    like[np.arange(200), np.arange(0, 4000, 20)] = -9
+    want = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-like, axis=1)[:, :5]) for v in row}
+    assert len(got) == 1000 and len(got & want) >= 900
+    forest = neighbours.Forest(x)
+    leaves = forest.leaves(x) + np.arange(neighbours.TREES) * neighbours.LEAVES
+    held = np.bincount(leaves.ravel(), minlength=neighbours.TREES * neighbours.LEAVES)
+    visits = forest.visits(x[::20], held, 5, forest.search_share(x, held, 5))
+    compared = np.stack([row[leaves].any(axis=1) for row in visits])
+    assert compared.mean() < 0.15
+
+
 def test_small_tables_give_all_neighbours(spark, rows):
     for n in (4, 50):
         df = spark.createDataFrame(rows[:n], SCHEMA)
