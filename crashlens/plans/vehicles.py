@@ -7,6 +7,8 @@ and labels are propagated along it, each round being two grouped minimums and
 two joins, until no label changes.  Every round's labels are written as a
 table in a scratch folder under the cluster's checkpoint folder, so the plan
 does not grow with the rounds and a lost executor costs at most one round.
+Both sides of every join grow with the crashes, so all are shuffled and none
+is broadcast, which would send it through the driver in each round.
 """
 
 from __future__ import annotations
@@ -44,6 +46,31 @@ def repeat_vins(units: DataFrame) -> DataFrame:
     return per_vin.where(F.col("crash_count") >= 2)
 
 
+def shared_vin_links(links: DataFrame) -> DataFrame:
+    """The (VIN, CRASH_ID) pairs whose VIN is in two or more crashes; no other can link anything."""
+    shared = links.groupBy("VIN").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("VIN")
+    return links.join(shared.hint("merge"), "VIN", "left_semi")
+
+
+def next_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: every crash takes the least label among the crashes it shares a VIN with; `_changed` tells whether it is new."""
+    vin_min = edges.join(labels.hint("merge"), "CRASH_ID").groupBy("VIN").agg(F.min("label").alias("vlabel"))
+    proposed = edges.join(vin_min.hint("merge"), "VIN").groupBy("CRASH_ID").agg(F.min("vlabel").alias("new_label"))
+    return labels.join(proposed.hint("merge"), "CRASH_ID", "left").select(
+        "CRASH_ID",
+        F.least("label", F.coalesce("new_label", "label")).alias("label"),
+        F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("_changed"),
+    )
+
+
+def component_sizes(labels: DataFrame) -> DataFrame:
+    """CRASH_ID, component_id, component_size of the crashes in groups of two or more."""
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes.hint("merge"), "label").select(
+        "CRASH_ID", F.col("label").alias("component_id"), F.col("component_size").cast("bigint")
+    ).where(F.col("component_size") >= 2)
+
+
 def vin_crash_components(units: DataFrame) -> DataFrame:
     """CRASH_ID, component_id (smallest crash id of its group), component_size,
     for every crash in a group of two or more linked crashes."""
@@ -57,33 +84,18 @@ def vin_crash_components(units: DataFrame) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    links = vin_links(units)
-    # Only VINs seen in two or more crashes can link anything.
-    shared = links.groupBy("VIN").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("VIN")
-    edges = save(links.join(shared, "VIN", "left_semi"), "edges")
+    edges = save(shared_vin_links(vin_links(units)), "edges")
     # Start: every crash labelled with itself.
     labels = save(edges.select("CRASH_ID").distinct().withColumn("label", F.col("CRASH_ID")), "labels-0")
     previous = f"{scratch}/labels-0"
     for step in count(1):
-        vin_min = edges.join(labels, "CRASH_ID").groupBy("VIN").agg(F.min("label").alias("vlabel"))
-        proposed = edges.join(vin_min, "VIN").groupBy("CRASH_ID").agg(F.min("vlabel").alias("new_label"))
-        nxt = save(
-            labels.join(proposed, "CRASH_ID", "left").select(
-                "CRASH_ID",
-                F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("_changed"),
-            ),
-            f"labels-{step}",
-        )
+        nxt = save(next_labels(edges, labels), f"labels-{step}")
         labels = nxt.drop("_changed")
         delete_own_folder(spark, previous)  # the round before is no longer read
         previous = f"{scratch}/labels-{step}"
         if nxt.where("_changed").limit(1).count() == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "CRASH_ID", F.col("label").alias("component_id"), F.col("component_size").cast("bigint")
-    ).where(F.col("component_size") >= 2)
+    return component_sizes(labels)
 
 
 # --------------------------------------------------------------------------

@@ -83,3 +83,15 @@ def test_color_estimates_within_bounds(spark, odd):
         assert abs(est - exact[color]) <= 0.02 * exact[color]
         assert exact[color] >= 0.98 * tenth
     assert all(c in got for c, n in exact.items() if n > 1.02 * tenth)
+
+
+def test_no_join_of_the_crash_graph_is_broadcast(spark):
+    edges = spark.createDataFrame([("A", 1), ("A", 2), ("B", 2), ("B", 3), ("C", 4)], "VIN string, CRASH_ID bigint")
+    shared = vehicles.shared_vin_links(edges)
+    labels = edges.select("CRASH_ID", edges.CRASH_ID.alias("label")).distinct()
+    first = vehicles.next_labels(edges, labels)
+    sizes = vehicles.component_sizes(first.drop("_changed"))
+    for df in (shared, first, sizes):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, first.collect())) == [(1, 1, False), (2, 1, True), (3, 2, True), (4, 4, False)]
