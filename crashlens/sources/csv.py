@@ -8,13 +8,17 @@
   keep microseconds and their UTC offset.  Reading binds columns by header name
   and converts to the declared types.
 
-A field in quotes may hold line breaks, so headed files are read whole, one task
-each.  Where no field does, `line_breaks=False` lets many tasks share a file.
+A field in quotes may hold line breaks; a task that starts in the middle of a
+file could not tell them from the ends of records.  Headed files are therefore
+searched first, by many tasks: where every line is a record, many tasks share a
+file, else each file is read whole by one.  `line_breaks` says it beforehand.
+`write_csv` starts a new file after so many rows, so that either way is bounded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.schema import TableSpec, spec
 from crashlens.sources.tables import bind_declared
@@ -23,11 +27,33 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Read-side marker for NULL.  Unquoted empty fields become it inside the
 # parser; a quoted empty field stays the empty string.
 _NULL_MARK = "\u0000\u0001null"
+#: Rows in one written file at most.
+FILE_ROWS = 250_000
+# A field in quotes from its start to its end, quotes inside it doubled.
+_QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|\r?$)'
 
 
-def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Some line of the CSV at `path` is not one record on its own.
+
+    Such a line has a quote besides those of whole quoted fields, a carriage
+    return before its end, or nothing but spaces.
+    """
+    line = F.col("value")
+    text = spark.read.text(path, lineSep="\n").select(line)
+    odd_quote = line.contains('"') & F.regexp_replace(line, _QUOTED_FIELD, "").contains('"')
+    early_return = line.contains("\r") & line.rlike(r"(?s)\r.")
+    blank = (line < "!") & line.rlike(r"^\s+$") & (line != "\r")  # few lines start with a space, so few are matched
+    return bool(text.agg(F.bool_or(odd_quote | early_return | blank)).first()[0])
+
+
+def _whole_files(spark: SparkSession, path: str, line_breaks: bool | None) -> bool:
+    return has_line_breaks(spark, path) if line_breaks is None else line_breaks
+
+
+def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Headed CSV with every column's type inferred from its values."""
-    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=line_breaks).csv(path)
+    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=_whole_files(spark, path, line_breaks)).csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str) -> DataFrame:
@@ -48,23 +74,24 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("maxRecordsPerFile", FILE_ROWS)
         .csv(path)
     )
 
 
-def read_csv_strings(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Headed CSV written by `write_csv`, every column as text."""
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", line_breaks)
+        .option("multiLine", _whole_files(spark, path, line_breaks))
         .option("nullValue", _NULL_MARK)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
 
 
-def read_csv_declared(spark: SparkSession, path: str, table: TableSpec | str, line_breaks: bool = True) -> DataFrame:
+def read_csv_declared(spark: SparkSession, path: str, table: TableSpec | str, line_breaks: bool | None = None) -> DataFrame:
     """Headed CSV bound to the declared columns of `table` by header name."""
     t = spec(table) if isinstance(table, str) else table
     return bind_declared(read_csv_strings(spark, path, line_breaks), t)

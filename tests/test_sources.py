@@ -92,6 +92,22 @@ def test_tasks_share_a_csv_file_without_line_breaks(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_a_csv_file_is_shared_unless_a_field_holds_a_line_break(spark):
+    # Made-up texts: quotes and commas alone leave every line a record.
+    plain = spark.range(5_000).select("id", F.lit('say "hi", then leave').alias("t"), F.lit("").alias("e"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        for text, breaks in ((',"', False), ('"', False), ('""x', False), ('x\ny', True), (',"\n",', True), ("x\ry", True)):
+            df = plain.withColumn("t", F.when(F.col("id") == 4_000, text).otherwise(F.col("t")))
+            path = os.path.join(fresh_dir(), "t")
+            write_csv(df.coalesce(1), path)
+            back = read_csv_inferred(spark, path)
+            assert (back.rdd.getNumPartitions() == 1) == breaks
+            assert bag(back.select("id", "t").collect()) == bag(df.select(F.col("id").cast("int"), "t").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_headerless_scan_keeps_spaces(spark):
     path = os.path.join(fresh_dir(), "c.csv")
     with open(path, "w") as f:
