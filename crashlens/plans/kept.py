@@ -8,7 +8,7 @@ table cannot serve them all.
 * `SharedKeptRows` computes every variant of a table at once (see
   `least_rows_flagged`), writes the kept rows with one flag per variant to the
   shared folder and serves all variants from there, so a batch of reports reads
-  each input table once.
+  each input table once.  Only the columns that the reports need are moved.
 * `FlaggedKeptRows` serves the reports from such flagged tables kept up to
   date elsewhere (the report-refresh stream maintains them per batch).
 * `WithoutCrash` serves another instance's rows without those of one crash.
@@ -26,6 +26,8 @@ from crashlens.operators.dedup import least_row_per_key, least_rows_flagged
 from crashlens.sources.sink import delete_own_folder
 from crashlens.schema import (
     BODY_STYLE_PLACEHOLDERS,
+    CHARGES,
+    DAMAGES,
     ETHNICITY_PLACEHOLDERS,
     MAKE_PLACEHOLDERS,
     PERSON_KEY,
@@ -34,9 +36,24 @@ from crashlens.schema import (
     STATE_PLACEHOLDERS_TOP_FEMALE,
     UNIT_KEY,
     UNITS,
+    TableSpec,
 )
 
 
+def columns_to(table: TableSpec, last: str) -> list[str]:
+    """The columns of `table` up to `last`.
+
+    The least row's values in its first columns don't depend on the columns
+    after them, so rows can be cut here before one per key is chosen.
+    """
+    return table.names[: table.names.index(last) + 1]
+
+
+#: What the reports read of persons and units, with all columns that decide about it.
+REPORT_PERSONS = columns_to(PERSONS, "DRVR_ZIP")
+REPORT_UNITS = columns_to(UNITS, "DEATH_CNT")
+
+
 def person_filters() -> dict[str, Column]:
     """Row filters some reports apply to persons before de-duplicating."""
     return {
@@ -82,11 +99,11 @@ class KeptRows:
 
     def charges(self) -> DataFrame:
         """One charge per person key: CRASH_ID, UNIT_NBR, PRSN_NBR, CHARGE."""
-        return least_row_per_key(self._charges, PERSON_KEY).select(*PERSON_KEY, "CHARGE")
+        return least_row_per_key(self._charges.select(*columns_to(CHARGES, "CHARGE")), PERSON_KEY)
 
     def notes(self) -> DataFrame:
         """One damage note per crash: CRASH_ID, DAMAGED_PROPERTY."""
-        return least_row_per_key(self._damages, ["CRASH_ID"]).select("CRASH_ID", "DAMAGED_PROPERTY")
+        return least_row_per_key(self._damages.select(*columns_to(DAMAGES, "DAMAGED_PROPERTY")), ["CRASH_ID"])
 
     def unit_ethnicity(self) -> DataFrame:
         """Per unit key, the person chosen to represent it among raw rows with a
@@ -102,18 +119,21 @@ def flag_person_rows(persons: DataFrame, eth_candidate: Column | None = None) ->
     `_eth` is the lowest known ethnicity over the key's rows (for the
     one-person-per-unit pick); `eth_candidate` overrides the per-row value it
     is taken from, so a table of earlier kept rows can carry its own minimum.
+    `persons` may lack the last columns of the table (see `columns_to`).
     """
+    names = [c for c in PERSONS.names if c in persons.columns]
     eth = F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")) if eth_candidate is None else eth_candidate
     flagged = least_rows_flagged(
-        persons, PERSON_KEY, person_filters(), order=PERSONS.non_key, per_key_min={"_eth": eth}
+        persons, PERSON_KEY, person_filters(), order=[c for c in names if c not in PERSON_KEY], per_key_min={"_eth": eth}
     )
-    return flagged.select(*PERSONS.names, "_eth", *[c for c in flagged.columns if c.startswith("_in_")])
+    return flagged.select(*names, "_eth", *[c for c in flagged.columns if c.startswith("_in_")])
 
 
 def flag_unit_rows(units: DataFrame) -> DataFrame:
-    """Kept unit rows with one `_in_<variant>` flag per report filter."""
-    flagged = least_rows_flagged(units, UNIT_KEY, unit_filters(), order=UNITS.non_key)
-    return flagged.select(*UNITS.names, *[c for c in flagged.columns if c.startswith("_in_")])
+    """Kept unit rows with one `_in_<variant>` flag per report filter; the last columns may be missing (see `columns_to`)."""
+    names = [c for c in UNITS.names if c in units.columns]
+    flagged = least_rows_flagged(units, UNIT_KEY, unit_filters(), order=[c for c in names if c not in UNIT_KEY])
+    return flagged.select(*names, *[c for c in flagged.columns if c.startswith("_in_")])
 
 
 class FlaggedKeptRows(KeptRows):
@@ -133,10 +153,10 @@ class FlaggedKeptRows(KeptRows):
         return self._units
 
     def persons(self, variant: str | None = None) -> DataFrame:
-        return self._person_variants().where(F.col(f"_in_{variant or 'all'}")).select(*PERSONS.names)
+        return self._person_variants().where(F.col(f"_in_{variant or 'all'}")).select(*REPORT_PERSONS)
 
     def units(self, variant: str | None = None) -> DataFrame:
-        return self._unit_variants().where(F.col(f"_in_{variant or 'all'}")).select(*UNITS.names)
+        return self._unit_variants().where(F.col(f"_in_{variant or 'all'}")).select(*REPORT_UNITS)
 
     def charges(self) -> DataFrame:
         return self._charges.select(*PERSON_KEY, "CHARGE")
@@ -178,10 +198,10 @@ class SharedKeptRows(FlaggedKeptRows):
         return self._tables[name]
 
     def _person_variants(self) -> DataFrame:
-        return self._table("persons", lambda: flag_person_rows(self._persons))
+        return self._table("persons", lambda: flag_person_rows(self._persons.select(*REPORT_PERSONS)))
 
     def _unit_variants(self) -> DataFrame:
-        return self._table("units", lambda: flag_unit_rows(self._units))
+        return self._table("units", lambda: flag_unit_rows(self._units.select(*REPORT_UNITS)))
 
     def charges(self) -> DataFrame:
         return self._table("charges", lambda: KeptRows(charges=self._charges).charges())

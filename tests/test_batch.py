@@ -87,3 +87,20 @@ def test_tokens_match_python_on_random_requests(spark):
         assert got == want
 
     check()
+
+
+def test_shared_rows_hold_the_reports_columns_of_the_least_rows(spark, odd):
+    from crashlens.plans import kept
+    from crashlens.plans.batch import shared_kept_rows
+    from crashlens.sources.tables import Extract
+    from tests.conftest import bag
+
+    x = Extract(spark, odd)
+    shared, alone = shared_kept_rows(x), kept.KeptRows(x.persons, x.units, x.charges, x.damages)
+    for variant in (None, *kept.person_filters()):
+        rows = shared.persons(variant)
+        assert rows.columns[-1] == "DRVR_ZIP" and bag(rows.collect()) == bag(alone.persons(variant).select(*rows.columns).collect())
+    for variant in (None, *kept.unit_filters()):
+        rows = shared.units(variant)
+        assert rows.columns[-1] == "DEATH_CNT" and bag(rows.collect()) == bag(alone.units(variant).select(*rows.columns).collect())
+    shared.release()
