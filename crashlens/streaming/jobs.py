@@ -21,14 +21,14 @@ from crashlens.operators.dedup import order_struct
 from crashlens.plans.batch import all_report_rows
 from crashlens.operators.dedup import least_row_per_key
 from crashlens.operators.joins import split_by_keys
-from crashlens.plans.kept import FlaggedKeptRows, known_ethnicity, flag_person_rows, flag_unit_rows
-from crashlens.schema import PERSON_KEY, PERSONS, UNITS, spec
-from crashlens.sources.sink import delete_own_folder, list_children, output_path, path_exists, write_table
+from crashlens.plans.kept import REPORT_PERSONS, REPORT_UNITS, FlaggedKeptRows, columns_to, flag_person_rows, flag_unit_rows, known_ethnicity
+from crashlens.schema import CHARGES, DAMAGES, PERSON_KEY, PERSONS, UNITS, spec
+from crashlens.sources.sink import delete_own_folder, list_children, output_path, path_exists, scratch_folder, write_table
 from crashlens.sources.tables import Extract
 from crashlens.streaming.sources import read_stream, run_to_end
 
 
-#: Tasks that write one load date, or one range of crashes, of a batch at most.
+#: Tasks that write one load date of a batch at most.
 SPREAD = 4
 #: Crash numbers in one range of a kept table.
 RANGE = 100_000
@@ -243,7 +243,10 @@ def stream_male_fatality_count_job(spark: SparkSession, root: str) -> DataFrame:
 # All eight reports kept current
 
 
-REFRESH_TABLES = ("persons", "units", "charges", "damages")
+#: The tables that the reports read, each with the columns that decide about them.
+REFRESH_TABLES = {
+    "persons": REPORT_PERSONS, "units": REPORT_UNITS, "charges": columns_to(CHARGES, "CHARGE"), "damages": columns_to(DAMAGES, "DAMAGED_PROPERTY"),
+}
 
 
 def _crash_range() -> Column:
@@ -301,9 +304,9 @@ class _RangedState:
         else:
             old_touched, untouched = split_by_keys(before, rows, self.keys, null_safe=True)
             nxt = untouched.unionByName(self._rebuild(old_touched, rows))
-        nxt = nxt.withColumn("crash_range", _crash_range())
-        spread = F.pmod(F.xxhash64(*self.keys), F.lit(SPREAD))
-        write_table(nxt.repartition("crash_range", spread), f"{self.folder}/batch={batch_id}", ["crash_range"])
+        # Small ranges share a task; one that holds much of the table, as the placeholder crash's does, is split by size.
+        nxt = nxt.withColumn("crash_range", _crash_range()).hint("rebalance", "crash_range")
+        write_table(nxt, f"{self.folder}/batch={batch_id}", ["crash_range"])
         for part in touched:
             newest[part] = batch_id
             self.versions[part] = sorted({*self.versions.get(part, []), batch_id})
@@ -323,34 +326,44 @@ class _RangedState:
 
 
 class _KeptState(_RangedState):
-    """Kept rows of one crash table."""
+    """Kept rows of one crash table, with its first columns or all of them (see `columns_to`)."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None):
         self.name = name
-        self.table = spec(name)
-        super().__init__(spark, folder, self.table.key, _empty_kept(spark, name).schema)
+        self.names = list(columns or spec(name).names)
+        super().__init__(spark, folder, spec(name).key, _empty_kept(spark, name, self.names).schema)
 
     def _rebuild(self, earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
         """Kept rows of the touched keys from their earlier kept rows and the new rows."""
-        names = self.table.names
         if self.name == "persons":
-            new = rows.select(*names, F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")).alias("_eth_in"))
+            new = rows.select(*self.names, F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")).alias("_eth_in"))
             if earlier is not None:
-                new = earlier.select(*names, F.col("_eth").alias("_eth_in")).unionByName(new)
+                new = earlier.select(*self.names, F.col("_eth").alias("_eth_in")).unionByName(new)
             return flag_person_rows(new, eth_candidate=F.col("_eth_in"))
-        both = rows.select(*names) if earlier is None else earlier.select(*names).unionByName(rows.select(*names))
+        both = rows.select(*self.names) if earlier is None else earlier.select(*self.names).unionByName(rows.select(*self.names))
         if self.name == "units":
             return flag_unit_rows(both)
         return least_row_per_key(both, self.keys)
 
 
-def _empty_kept(spark: SparkSession, name: str) -> DataFrame:
-    t = spec(name)
+def _empty_kept(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFrame:
+    empty = spark.createDataFrame([], spec(name).struct).select(*columns)
     if name == "persons":
-        return flag_person_rows(spark.createDataFrame([], t.struct))
+        return flag_person_rows(empty)
     if name == "units":
-        return flag_unit_rows(spark.createDataFrame([], t.struct))
-    return spark.createDataFrame([], t.struct)
+        return flag_unit_rows(empty)
+    return empty
+
+
+def written_batch(batch: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Write a batch of merged table streams to `path`; return each table's rows, read from there.
+
+    A table's readers open its own columns only and share large files, whereas
+    a batch held in memory keeps whole rows of all tables in the input's partitions.
+    """
+    batch.write.parquet(path)
+    saved = batch.sparkSession.read.schema(batch.schema).parquet(path)
+    return {name: saved.where(F.col(name).isNotNull()).select(f"{name}.*") for name in batch.columns}
 
 
 def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -363,8 +376,8 @@ def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], f
     recomputed from the kept rows and written to `folder/reports`.
     """
     reports_path = f"{folder}/reports"
-    specs = {n: spec(n) for n in REFRESH_TABLES}
-    states = {n: _KeptState(spark, f"{folder}/kept/{n}", n) for n in REFRESH_TABLES}
+    structs = {n: T.StructType([f for f in spec(n).struct if f.name in columns]) for n, columns in REFRESH_TABLES.items()}
+    states = {n: _KeptState(spark, f"{folder}/kept/{n}", n, columns) for n, columns in REFRESH_TABLES.items()}
 
     def publish_reports(kept_tables: dict[str, DataFrame]) -> None:
         kept = FlaggedKeptRows(*(kept_tables[n] for n in REFRESH_TABLES))
@@ -375,7 +388,7 @@ def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], f
 
     def envelope(name: str) -> DataFrame:
         cols = [
-            (F.struct(*[F.col(c) for c in specs[n].names]) if n == name else F.lit(None).cast(specs[n].struct)).alias(n)
+            (F.struct(*structs[n].names) if n == name else F.lit(None).cast(structs[n])).alias(n)
             for n in REFRESH_TABLES
         ]
         return streams[name].select(*cols)
@@ -384,17 +397,16 @@ def report_refresh_streams(spark: SparkSession, streams: dict[str, DataFrame], f
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         kept_tables = {}
-        batch.persist()  # each table reads it several times
-        for name in REFRESH_TABLES:
-            rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+        scratch = scratch_folder(spark, "report-refresh")
+        for name, rows in written_batch(batch, scratch).items():  # each table reads its rows several times
             current = states[name].update(batch_id, rows)
-            kept_tables[name] = current if current is not None else _empty_kept(spark, name)
-        batch.unpersist()
+            kept_tables[name] = current if current is not None else _empty_kept(spark, name, REFRESH_TABLES[name])
+        delete_own_folder(spark, scratch)
         publish_reports(kept_tables)
 
     run_to_end(merged.writeStream.foreachBatch(refresh), f"{folder}/checkpoint")
     if not path_exists(spark, reports_path):  # no batch at all: publish the reports of empty tables
-        publish_reports({n: _empty_kept(spark, n) for n in REFRESH_TABLES})
+        publish_reports({n: _empty_kept(spark, n, columns) for n, columns in REFRESH_TABLES.items()})
     return spark.read.parquet(reports_path)
 
 

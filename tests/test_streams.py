@@ -141,3 +141,27 @@ def test_kept_state_updated_per_batch_equals_one_pass(spark, odd):
     # A replay of the last batch rewrites the same version.
     current = state.update(len(parts) - 1, parts[-1])
     assert bag(current.collect()) == bag(flag_person_rows(persons).collect())
+
+
+def test_large_batches_and_large_ranges_are_shared_by_tasks(spark):
+    # Made-up charges of one crash, each of another person.
+    charges = spark.range(20_000).select(
+        F.lit(1).cast("long").alias("CRASH_ID"), F.lit(1).alias("UNIT_NBR"), F.col("id").cast("int").alias("PRSN_NBR"),
+        F.sha2(F.col("id").cast("string"), 256).alias("CHARGE"), F.lit("").alias("CITATION_NBR"), F.lit(None).cast("timestamp").alias("LOAD_TS"),
+    )
+    batch = charges.coalesce(1).select(F.struct("*").alias("charges"), F.lit(None).cast("struct<n:int>").alias("notes"))
+    out = tempfile.mkdtemp(prefix="ranges-")
+    small = {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        tables = streams.written_batch(batch, f"{out}/batch")
+        assert tables["charges"].rdd.getNumPartitions() > 4 and tables["notes"].count() == 0
+        kept = streams._KeptState(spark, f"{out}/kept", "charges").update(0, tables["charges"])
+        files = [f for f in os.listdir(f"{out}/kept/batch=0/crash_range=0") if f.endswith(".parquet")]
+        assert len(files) > 4 and bag(kept.collect()) == bag(charges.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
