stream_report_refresh: the first batch moves persons and units once instead of three times

Symptom: the refresh stream wrote and read 9.8 times its input in shuffles when it took in a table for the first time.
Evidence: on 0.10 GB it shuffled 984 MB. Persons and units made up 824 MB: each was moved to remove copies, to choose one row per key, and to gather rows by range of crash number for writing.
Fix: rows are moved by range of crash number and key, so the task that chooses the kept rows also writes them. Only keys with over a thousandth of the rows lose their exact copies before that. Later batches are still gathered by range before writing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1991 -> 1697 s, shuffle 9.90 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 4.11 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 1476 -> 503 MB; at 6 GB of input CPU 8538 -> 6625 s, shuffle 53.84 -> 22.84 GB, spill 4.11 -> 0.34 GB, read 15.30 -> 24.84 GB, longest task 132 -> 31 s, peak JVM execution memory of a task 3053 -> 1174 MB; with hot keys, at 1 GB of input CPU 1720 -> 1694 s, shuffle 9.07 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 4.40 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 1409 -> 839 MB.

@@ -14,9 +14,10 @@ what it read, so exact repeats and hot keys (the placeholder crash holds a
 tenth of all persons) collapse map-side and each task sends at most one row
 per key across the network.
 
-`least_rows_flagged` computes several filtered de-duplications from one read
-and two shuffles: one removes exact copies, combined map-side, and one brings
-the rows of a key together for a single sort.
+`least_rows_flagged` computes several filtered de-duplications from one shuffle,
+which brings all rows of a key together for a single sort.  Where a key may
+have very many copies, remove these first: `dropDuplicates` reads the input once
+and moves all rows, `without_frequent_copies` reads it several times and moves few.
 
 `order_struct` builds the (NULL flag, value) struct whose `min` is the least
 row; streaming jobs keep it as per-key state, where windows are not available.
@@ -30,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "_least_rank"
+#: A key with more than this share of the rows is frequent.  So at most 1 / FREQUENT keys are.
+FREQUENT = 0.001
 
 
 def order_struct(order: Sequence[str], carry: Sequence[str]) -> Column:
@@ -60,6 +63,19 @@ def least_row_per_key(
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def without_frequent_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`df` without the exact copies of rows whose key is frequent; other copies stay.
+
+    Copies of such a key would all meet in one task.  Removing copies combines
+    them before they are moved, but moves every row that it looks at, so it
+    looks at the frequent keys only.  These are found first, in a pass over the
+    key columns; they are few, however many rows there are.
+    """
+    key = F.xxhash64(*keys)
+    frequent = key.isin(df.select(key.alias("key")).freqItems(["key"], FREQUENT).first()[0])
+    return df.where(~frequent).unionByName(df.where(frequent).dropDuplicates())
+
+
 def least_rows_flagged(
     df: DataFrame,
     keys: Sequence[str],
@@ -67,7 +83,7 @@ def least_rows_flagged(
     order: Sequence[str] | None = None,
     per_key_min: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Several filtered de-duplications of `df` from one read and one sort.
+    """Several filtered de-duplications of `df` from one shuffle and one sort.
 
     For every named variant (a row filter applied before choosing) the least
     row of each key among the rows passing the filter is marked with a boolean
@@ -76,18 +92,16 @@ def least_rows_flagged(
     `where("_in_<name>")`.  `per_key_min` adds, per named expression, its
     minimum over the key's rows (NULLs skipped) as a column.
 
-    Exact copies are removed first by a hash aggregation, which combines them
-    map-side, so a key with very many copies costs one row per task.  The rows
-    of each key are then numbered once in `order`; a variant's row is the
-    lowest number among the rows passing its filter.
+    The rows of each key are numbered once in `order`; a variant's row is the
+    lowest number among the rows passing its filter, so exact copies make no
+    difference.
     """
     keys = list(keys)
     order = [c for c in df.columns if c not in keys] if order is None else list(order)
     carry = [c for c in df.columns if c not in keys and c not in order]
-    distinct = df.dropDuplicates()
     ordered = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order + carry])
     whole_key = Window.partitionBy(*keys)
-    numbered = distinct.withColumn(_RANK, F.row_number().over(ordered))
+    numbered = df.withColumn(_RANK, F.row_number().over(ordered))
     lowest = {f"_m_{name}": F.min(F.when(pred, F.col(_RANK))).over(whole_key) for name, pred in variants.items()}
     extra = {name: F.min(e).over(whole_key) for name, e in (per_key_min or {}).items()}
     marked = numbered.withColumns({**lowest, **extra})

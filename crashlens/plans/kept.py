@@ -17,6 +17,7 @@ table cannot serve them all.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,27 +114,32 @@ class KeptRows:
         return least_row_per_key(known, UNIT_KEY, order=["PRSN_NBR", "PRSN_ETHNICITY_ID"])
 
 
-def flag_person_rows(persons: DataFrame, eth_candidate: Column | None = None) -> DataFrame:
+def flag_person_rows(persons: DataFrame, eth_candidate: Column | None = None, groups: Sequence[str] = ()) -> DataFrame:
     """Kept person rows with one `_in_<variant>` flag per report filter, plus `_eth`.
 
     `_eth` is the lowest known ethnicity over the key's rows (for the
     one-person-per-unit pick); `eth_candidate` overrides the per-row value it
     is taken from, so a table of earlier kept rows can carry its own minimum.
     `persons` may lack the last columns of the table (see `columns_to`).
+    `groups` names further columns, which follow from the key: the result has
+    them, and each task's rows are sorted by them first.
     """
     names = [c for c in PERSONS.names if c in persons.columns]
     eth = F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")) if eth_candidate is None else eth_candidate
     flagged = least_rows_flagged(
-        persons, PERSON_KEY, person_filters(), order=[c for c in names if c not in PERSON_KEY], per_key_min={"_eth": eth}
+        persons, [*groups, *PERSON_KEY], person_filters(), order=[c for c in names if c not in PERSON_KEY], per_key_min={"_eth": eth}
     )
-    return flagged.select(*names, "_eth", *[c for c in flagged.columns if c.startswith("_in_")])
+    return flagged.select(*names, *groups, "_eth", *[c for c in flagged.columns if c.startswith("_in_")])
 
 
-def flag_unit_rows(units: DataFrame) -> DataFrame:
-    """Kept unit rows with one `_in_<variant>` flag per report filter; the last columns may be missing (see `columns_to`)."""
+def flag_unit_rows(units: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Kept unit rows with one `_in_<variant>` flag per report filter; the last columns may be missing (see `columns_to`).
+
+    `groups` is as in `flag_person_rows`.
+    """
     names = [c for c in UNITS.names if c in units.columns]
-    flagged = least_rows_flagged(units, UNIT_KEY, unit_filters(), order=[c for c in names if c not in UNIT_KEY])
-    return flagged.select(*names, *[c for c in flagged.columns if c.startswith("_in_")])
+    flagged = least_rows_flagged(units, [*groups, *UNIT_KEY], unit_filters(), order=[c for c in names if c not in UNIT_KEY])
+    return flagged.select(*names, *groups, *[c for c in flagged.columns if c.startswith("_in_")])
 
 
 class FlaggedKeptRows(KeptRows):
@@ -175,7 +181,8 @@ class SharedKeptRows(FlaggedKeptRows):
     """Every variant of each table from one pass per table, written once.
 
     `folder` must be reachable by every executor (the session's checkpoint
-    folder); each instance writes under a fresh sub-folder of it.
+    folder); each instance writes under a fresh sub-folder of it.  Exact copies
+    of persons and units are removed first, without a second look at the input.
     """
 
     def __init__(self, persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame,
@@ -198,10 +205,10 @@ class SharedKeptRows(FlaggedKeptRows):
         return self._tables[name]
 
     def _person_variants(self) -> DataFrame:
-        return self._table("persons", lambda: flag_person_rows(self._persons.select(*REPORT_PERSONS)))
+        return self._table("persons", lambda: flag_person_rows(self._persons.select(*REPORT_PERSONS).dropDuplicates()))
 
     def _unit_variants(self) -> DataFrame:
-        return self._table("units", lambda: flag_unit_rows(self._units.select(*REPORT_UNITS)))
+        return self._table("units", lambda: flag_unit_rows(self._units.select(*REPORT_UNITS).dropDuplicates()))
 
     def charges(self) -> DataFrame:
         return self._table("charges", lambda: KeptRows(charges=self._charges).charges())

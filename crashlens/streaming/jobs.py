@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions.predicates import equals, mentions, utc_date, utc_hour_start
-from crashlens.operators.dedup import order_struct
+from crashlens.operators.dedup import least_row_per_key, order_struct, without_frequent_copies
 from crashlens.plans.batch import all_report_rows
-from crashlens.operators.dedup import least_row_per_key
 from crashlens.operators.joins import split_by_keys
 from crashlens.plans.kept import REPORT_PERSONS, REPORT_UNITS, FlaggedKeptRows, columns_to, flag_person_rows, flag_unit_rows, known_ethnicity
 from crashlens.schema import CHARGES, DAMAGES, PERSON_KEY, PERSONS, UNITS, spec
@@ -290,6 +289,18 @@ class _RangedState:
         """The table's rows for the touched keys from their earlier rows and the new rows."""
         raise NotImplementedError
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their `crash_range`, moved so that few tasks write each range.
+
+        Small ranges share a task; one that holds much of the table, as the
+        placeholder crash's does, is split by size.
+        """
+        return rows.withColumn("crash_range", _crash_range()).hint("rebalance", "crash_range")
+
+    def _begin(self, rows: DataFrame) -> DataFrame:
+        """What `_in_ranges` gives for new rows in ranges that have no earlier rows."""
+        return self._in_ranges(self._rebuild(None, rows))
+
     def update(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
         """Merge a batch's rows; returns the whole table, or None while it has no rows."""
         newest = {
@@ -300,12 +311,10 @@ class _RangedState:
             return self._read(newest)
         before = self._read({part: newest[part] for part in touched if part in newest})
         if before is None:
-            nxt = self._rebuild(None, rows)
+            nxt = self._begin(rows)
         else:
             old_touched, untouched = split_by_keys(before, rows, self.keys, null_safe=True)
-            nxt = untouched.unionByName(self._rebuild(old_touched, rows))
-        # Small ranges share a task; one that holds much of the table, as the placeholder crash's does, is split by size.
-        nxt = nxt.withColumn("crash_range", _crash_range()).hint("rebalance", "crash_range")
+            nxt = self._in_ranges(untouched.unionByName(self._rebuild(old_touched, rows)))
         write_table(nxt, f"{self.folder}/batch={batch_id}", ["crash_range"])
         for part in touched:
             newest[part] = batch_id
@@ -335,16 +344,27 @@ class _KeptState(_RangedState):
 
     def _rebuild(self, earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
         """Kept rows of the touched keys from their earlier kept rows and the new rows."""
+        rows = rows.select(*self.names)
+        if self.name in ("persons", "units"):
+            rows = without_frequent_copies(rows, self.keys)
         if self.name == "persons":
             new = rows.select(*self.names, F.when(known_ethnicity(), F.col("PRSN_ETHNICITY_ID")).alias("_eth_in"))
             if earlier is not None:
                 new = earlier.select(*self.names, F.col("_eth").alias("_eth_in")).unionByName(new)
             return flag_person_rows(new, eth_candidate=F.col("_eth_in"))
-        both = rows.select(*self.names) if earlier is None else earlier.select(*self.names).unionByName(rows.select(*self.names))
+        both = rows if earlier is None else earlier.select(*self.names).unionByName(rows)
         if self.name == "units":
             return flag_unit_rows(both)
         return least_row_per_key(both, self.keys)
 
+    def _begin(self, rows: DataFrame) -> DataFrame:
+        """Persons and units are moved once: a task that has all rows of the keys in a part of a range can write it too."""
+        if self.name not in ("persons", "units"):
+            return super()._begin(rows)
+        new = without_frequent_copies(rows.select(*self.names), self.keys).withColumn("crash_range", _crash_range())
+        flag = flag_person_rows if self.name == "persons" else flag_unit_rows
+        return flag(new.repartitionByRange("crash_range", *self.keys), groups=["crash_range"])
+
 
 def _empty_kept(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFrame:
     empty = spark.createDataFrame([], spec(name).struct).select(*columns)

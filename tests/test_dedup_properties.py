@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from crashlens.operators.dedup import least_row_per_key, least_rows_flagged
+from crashlens.operators.dedup import least_row_per_key, least_rows_flagged, without_frequent_copies
 from crashlens.schema import PERSON_KEY, PERSONS, UNIT_KEY
 from crashlens.sources.tables import read_table
 from tests.conftest import bag
@@ -55,3 +55,21 @@ def test_shared_variants_equal_separate_dedups(spark, odd):
         want = least_row_per_key(persons if filt is None else persons.where(filt), PERSON_KEY)
         got = flagged.where(f"_in_{name}").select(*PERSONS.names)
         assert bag(got.collect()) == bag(want.collect())
+
+
+def test_shared_variants_move_rows_once(spark, odd):
+    persons = read_table(spark, odd, "persons")
+    flagged = least_rows_flagged(persons, PERSON_KEY, {"zip": F.col("DRVR_ZIP").isNotNull()})
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_only_frequent_keys_lose_their_copies(spark):
+    # Made-up rows: a null key with many copies and one other row, and 5,000 keys with two copies each.
+    often = spark.range(3_000).select(F.lit(None).cast("long").alias("k"), F.when(F.col("id") == 7, "a").alias("s"))
+    twice = spark.range(10_000).select((F.col("id") % 5_000).alias("k"), F.lit("b").alias("s"))
+    left = without_frequent_copies(often.unionByName(twice), ["k"])
+    assert sorted(left.where("k IS NULL").collect(), key=str) == sorted([(None, None), (None, "a")], key=str)
+    assert left.where("k IS NOT NULL").distinct().count() == 5_000
+    assert left.count() > 9_000
+    assert without_frequent_copies(twice.limit(0), ["k"]).count() == 0

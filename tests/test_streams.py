@@ -143,6 +143,15 @@ def test_kept_state_updated_per_batch_equals_one_pass(spark, odd):
     assert bag(current.collect()) == bag(flag_person_rows(persons).collect())
 
 
+def test_first_persons_and_units_are_moved_and_sorted_once(spark, sf_small):
+    for name in ("persons", "units"):
+        state = streams._KeptState(spark, tempfile.mkdtemp(prefix="kept-state-"), name)
+        plan = state._begin(read_table(spark, sf_small, name))._jdf.queryExecution().executedPlan().toString()
+        copies = 1  # the exchange of frequent keys' rows, whose copies are removed
+        assert plan.count("Exchange rangepartitioning(crash_range") == 1 and plan.count("Exchange") == 1 + copies
+        assert plan.count("Sort [crash_range") == 1
+
+
 def test_large_batches_and_large_ranges_are_shared_by_tasks(spark):
     # Made-up charges of one crash, each of another person.
     charges = spark.range(20_000).select(
