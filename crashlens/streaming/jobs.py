@@ -190,6 +190,16 @@ def _latest_version_before(spark: SparkSession, folder: str, batch_id: int) -> s
     return f"{folder}/batch={earlier[-1]}" if earlier else None
 
 
+#: What decides which row of a person is kept, up to the last column that the count needs (see `columns_to`).
+KILLED_MALE_ORDER = [c for c in columns_to(PERSONS, "PRSN_GNDR_ID") if c not in PERSON_KEY]
+
+
+def killed_male_state(persons: DataFrame) -> DataFrame:
+    """Per person key, the first columns of its least row, and whether any of its rows is a killed male."""
+    killed_male = F.coalesce(equals("PRSN_INJRY_SEV_ID", "KILLED") & equals("PRSN_GNDR_ID", "MALE"), F.lit(False))
+    return persons.groupBy(*PERSON_KEY).agg(F.min(order_struct(KILLED_MALE_ORDER, [])).alias("_kept"), F.max(killed_male).alias("_any"))
+
+
 def male_fatality_count_stream(spark: SparkSession, persons: DataFrame, folder: str) -> DataFrame:
     """Count of crashes with a killed male among kept persons, after every batch.
 
@@ -197,30 +207,28 @@ def male_fatality_count_stream(spark: SparkSession, persons: DataFrame, folder:
     minimum over the ordering struct), so an amended row replaces the kept one
     only when it sorts lower.  In update mode each batch yields just the keys it
     touched, with their kept row.  A small versioned table holds the keys whose
-    kept row is a killed male: each batch drops its touched keys from the
-    previous version, adds back those that qualify, writes the next version
+    kept row is a killed male.  Only keys with a killed male among all their rows
+    can be in it or enter it, so of the touched keys these alone are merged with
+    the previous version.  Each batch writes the next version
     (`killed_males/batch=N`, so a replayed batch rewrites the same version) and
     the one-row count of their crashes.  Of the versions a run writes, the last
     two stay.
     """
     written: list[int] = []
-    order = [c for c in PERSONS.names if c not in PERSON_KEY]
-    kept = persons.groupBy(*PERSON_KEY).agg(F.min(order_struct(order, [])).alias("_kept"))
-    gender_i = order.index("PRSN_GNDR_ID")
-    injury_i = order.index("PRSN_INJRY_SEV_ID")
+    gender_i = KILLED_MALE_ORDER.index("PRSN_GNDR_ID")
+    injury_i = KILLED_MALE_ORDER.index("PRSN_INJRY_SEV_ID")
     flags = f"{folder}/killed_males"
     out = f"{folder}/table"
     key_schema = "CRASH_ID bigint, UNIT_NBR int, PRSN_NBR int"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        killed_male = (F.col(f"_kept._v{injury_i}") == "KILLED") & (F.col(f"_kept._v{gender_i}") == "MALE")
-        touched = batch.select(*PERSON_KEY, F.coalesce(killed_male, F.lit(False)).alias("_km"))
+        killed_male = equals(f"_kept._v{injury_i}", "KILLED") & equals(f"_kept._v{gender_i}", "MALE")
+        touched = batch.where("_any").select(*PERSON_KEY, F.coalesce(killed_male, F.lit(False)).alias("_km"), F.lit(True).alias("_new"))
         previous = _latest_version_before(spark, flags, batch_id)
         before = spark.read.schema(key_schema).parquet(previous) if previous else spark.createDataFrame([], key_schema)
-        same_key = [F.col(f"b.{k}").eqNullSafe(F.col(f"t.{k}")) for k in PERSON_KEY]
-        kept_before = before.alias("b").join(touched.alias("t"), same_key, "left_anti")
-        now = kept_before.unionByName(touched.where("_km").select(*PERSON_KEY))
-        write_table(now, f"{flags}/batch={batch_id}")
+        both = before.select("*", F.lit(True).alias("_km"), F.lit(False).alias("_new")).unionByName(touched)
+        now = both.groupBy(*PERSON_KEY).agg(F.max_by("_km", "_new").alias("_km"))
+        write_table(now.where("_km").select(*PERSON_KEY), f"{flags}/batch={batch_id}")
         current = spark.read.schema(key_schema).parquet(f"{flags}/batch={batch_id}")
         count = current.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("crash_count"))
         write_table(count.coalesce(1), out)
@@ -228,7 +236,7 @@ def male_fatality_count_stream(spark: SparkSession, persons: DataFrame, folder:
         if len(written) > 2:
             delete_own_folder(spark, f"{flags}/batch={written.pop(0)}")
 
-    run_to_end(kept.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoint")
+    run_to_end(killed_male_state(persons).writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoint")
     return spark.read.parquet(out)
 
 

@@ -73,6 +73,29 @@ def test_first_versions_and_live_count_over_several_batches(spark, sf_small):
     assert count.collect() == male_fatality_crashes(persons).collect()
 
 
+def test_live_count_follows_amended_rows(spark):
+    # Made-up persons; of a key's rows the one with the lowest type counts.
+    key = "CRASH_ID bigint, UNIT_NBR int, PRSN_NBR int, PRSN_TYPE_ID string, PRSN_INJRY_SEV_ID string, PRSN_GNDR_ID string"
+    batches = [
+        [(1, 1, 1, "DRIVER", "KILLED", "MALE"), (2, None, 1, "DRIVER", "KILLED", "MALE"), (3, 1, 1, "DRIVER", None, "MALE"), (4, 1, 1, None, "KILLED", "MALE")],
+        [(1, 1, 1, "CYCLIST", "KILLED", "FEMALE"), (3, 1, 1, "PASSENGER", "KILLED", "MALE"), (4, 1, 1, None, "KILLED", "MALE")],
+        [(1, 1, 1, "BYSTANDER", "KILLED", "MALE"), (2, None, 1, "CYCLIST", "KILLED", None), (5, 1, 1, "DRIVER", "KILLED", "MALE"), (6, 1, 1, "DRIVER", "KILLED", "MALE")],
+    ]
+    live, out = tempfile.mkdtemp(prefix="stream-live-"), tempfile.mkdtemp(prefix="stream-out-")
+    counts = []
+    for rows in batches:
+        spark.createDataFrame(rows, key).coalesce(1).write.mode("append").parquet(live)
+        persons = spark.readStream.schema(PERSONS.struct).parquet(live)
+        counts.append(streams.male_fatality_count_stream(spark, persons, out).first()[0])
+    assert counts == [3, 2, 4]
+
+
+def test_live_count_moves_only_the_columns_it_needs(spark, sf_small):
+    state = streams.killed_male_state(read_table(spark, sf_small, "persons"))
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "PRSN_GNDR_ID" in plan and "PRSN_ETHNICITY_ID" not in plan and "LOAD_TS" not in plan
+
+
 def test_report_refresh_over_batches_and_restart_equals_batch_reports(spark, sf_small):
     from crashlens.plans.batch import all_report_rows
     from crashlens.plans.kept import KeptRows
