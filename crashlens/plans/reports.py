@@ -319,16 +319,20 @@ def speeding_match_factors_from(kept: KeptRows, n_colors: int = 10, n_states: in
         top_states_from(kept, n_states).select("DRVR_LIC_STATE_ID", F.lit(1).alias("_top_state"))
     )
     charged = kept.charges().where(mentions("CHARGE", "SPEED")).select(*PERSON_KEY, F.lit(1).alias("_speeding"))
-    flags = (
+    # Persons are reduced to numbers, and those that add to no factor are dropped, before they are moved to their charges.
+    counted = (
         kept_persons.where(F.col("UNIT_NBR").isNotNull())
-        .join(charged, list(PERSON_KEY), "left")
         .join(states, "DRVR_LIC_STATE_ID", "left")
         .select(
-            *UNIT_KEY,
+            *PERSON_KEY,
             F.coalesce(F.col("_top_state"), F.lit(0)).alias("s"),
-            F.when(mentions("PRSN_TYPE_ID", "DRIVER") & F.col("_speeding").isNotNull(), 1).otherwise(0).alias("d"),
+            F.when(mentions("PRSN_TYPE_ID", "DRIVER"), 1).otherwise(0).alias("_driver"),
             F.when(not_placeholder("DRVR_LIC_CLS_ID", LICENCE_CLASS_PLACEHOLDERS), 1).otherwise(0).alias("l"),
         )
+        .where("s + _driver + l > 0")
+    )
+    flags = counted.join(charged, list(PERSON_KEY), "left").select(
+        *UNIT_KEY, "s", F.when(F.col("_speeding").isNotNull(), F.col("_driver")).otherwise(0).alias("d"), "l"
     )
     per_unit = (
         flags.groupBy(*UNIT_KEY)
